@@ -58,3 +58,20 @@ def data_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
         if s.isFile() and not name.startswith(("_", ".")) and name.endswith(suffix):
             out.append(s.getPath().toString())
     return sorted(out)
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()
+
+
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst``, replacing a file already at ``dst`` in one rename."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    dst_path = jvm.org.apache.hadoop.fs.Path(dst)
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst_path.toUri(), conf)
+    opts = sc._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    fc.rename(jvm.org.apache.hadoop.fs.Path(src), dst_path, opts)
