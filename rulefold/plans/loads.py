@@ -88,7 +88,3 @@ def write_partitioned_by_date(loads: DataFrame, table_root: str) -> None:
     """
     loads.sortWithinPartitions("calendar_date").write.mode("error").partitionBy("calendar_date").parquet(table_root)
 
-
-TRAILER_PARTITION_COUNT_SQL = """
-SELECT calendar_date, count(*) AS n_rows FROM trailer_loads WHERE calendar_date = DATE '2021-05-14' GROUP BY 1
-"""

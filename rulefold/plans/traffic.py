@@ -8,15 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rulefold.operators import rulesets as rs
 from rulefold.operators.rules import TRACE_COL, apply_rules, explode_change_log, fire_totals, split_valid
 from rulefold.operators.shape import flatten, lookup_with_default, pack
 from rulefold.session import work_dir
+from rulefold.sources.sinks import ROUND_TRIP_OPTIONS, read_csv_round_trip, write_single_csv
 from rulefold.sources.tables import CITIES, TRAFFIC_OBS, read_table
+from rulefold.streaming.topics import publish
 
 UNKNOWN_CITY = "Unknown City"
 DECISION_COLUMNS = ["obs_id", "cid", "light", "style", "action"]
+DECISION_SCHEMA = StructType.fromDDL("obs_id BIGINT, cid INT, light STRING, style STRING, action STRING")
 
 
 def _obs(spark: SparkSession, root: str) -> DataFrame:
@@ -270,17 +274,39 @@ def traffic_preview_limit(spark: SparkSession, root: str, n: int = 20) -> DataFr
 TRAFFIC_PREVIEW_LIMIT_SQL = "SELECT * FROM traffic_obs ORDER BY observed_at, obs_id LIMIT 20"
 
 
-def traffic_decisions_single_csv(obs: DataFrame, output: str) -> None:
-    """Write decisions as one CSV part file with a header, replacing ``output``.
+def write_decisions_single_csv(obs: DataFrame, output: str) -> str:
+    """Replace ``output`` with decisions in one CSV part file with a header; return the file.
 
-    NULL is written as an unquoted empty field and the empty string as ``""``; leading
-    and trailing spaces are kept, so the file reads back to the same values.
+    Values round-trip exactly: spaces are kept, ``''`` is written quoted and NULL as ``\\N``.
     """
-    (
-        decisions(obs)
-        .repartition(1)
-        .write.mode("overwrite")
-        .options(header=True, nullValue=None, emptyValue='""', ignoreLeadingWhiteSpace=False,
-                 ignoreTrailingWhiteSpace=False)
-        .csv(output)
-    )
+    return write_single_csv(decisions(obs), output, **ROUND_TRIP_OPTIONS)
+
+
+def traffic_decisions_single_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write decisions as one CSV file and return its rows read back with the same options."""
+    output = work_dir(spark, "decisions_csv")
+    write_decisions_single_csv(_obs(spark, root), output)
+    return read_csv_round_trip(spark, output, DECISION_SCHEMA)
+
+
+def decision_records(decided: DataFrame) -> DataFrame:
+    """Decisions as string records: key ``obs_id``, value ``cid,light,style,action`` (NULL as empty)."""
+    value = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("cid", "light", "style", "action")])
+    return decided.select(F.col("obs_id").cast("string").alias("key"), value.alias("value"))
+
+
+def decision_publish(spark: SparkSession, root: str, topic: str = "traffic-decisions") -> DataFrame:
+    """Publish every decision to an outgoing topic and return the published records.
+
+    Without a broker the topic is a recorded-topic folder under the shared work folder.
+    """
+    folder = work_dir(spark, "published")
+    publish(decision_records(decisions(_obs(spark, root))), topic, folder=folder)
+    return spark.read.parquet(folder).where(F.col("topic") == topic).select("key", "value")
+
+
+DECISION_PUBLISH_SQL = f"""
+SELECT obs_id::VARCHAR AS key,
+       concat_ws(',', coalesce(cid::VARCHAR, ''), coalesce(light, ''), coalesce(style, ''), coalesce(action, '')) AS value
+FROM ({TRAFFIC_DECISION_SQL})
+"""
