@@ -18,7 +18,7 @@ from rulefold.operators.merge import latest_per_key, upsert_latest
 from rulefold.operators.rules import apply_rules, conform_to, repeat_rules, select_groups, split_valid
 from rulefold.operators.shape import audit_columns, conform_schema
 from rulefold.session import work_dir
-from rulefold.sources.tables import PERSON_RECORD, PERSONS, read_table
+from rulefold.sources.tables import PERSON_RECORD, PERSONS, read_table, schema
 
 
 def _persons(spark: SparkSession, root: str, schema: StructType = PERSONS) -> DataFrame:
@@ -169,7 +169,7 @@ FROM d
 
 def persons_conform(spark: SparkSession, root: str) -> DataFrame:
     """Bind the feed by name to the (name, age, classification) record; fail early if a field is missing."""
-    record = StructType.fromDDL("name STRING, age INT, classification STRING")
+    record = schema("name STRING, age INT, classification STRING")
     return conform_schema(_persons(spark, root), record)
 
 
@@ -177,7 +177,7 @@ PERSONS_CONFORM_SQL = "SELECT name, age, classification FROM persons"
 
 # ---------------------------------------------------------------- validation routing
 
-VALID_SCHEMA = StructType.fromDDL(
+VALID_SCHEMA = schema(
     "person_id BIGINT, name STRING, age INT, classification STRING, row_start_dt TIMESTAMP, "
     "row_end_dt TIMESTAMP, source_file STRING, error_type STRING, error_message STRING"
 )

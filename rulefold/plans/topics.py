@@ -16,12 +16,12 @@ from rulefold.operators.analytics import approx_distinct, tokens, word_count, wo
 from rulefold.operators.rules import apply_rules
 from rulefold.session import work_dir
 from rulefold.sources.sinks import ROUND_TRIP_OPTIONS, read_csv_round_trip, write_single_csv
-from rulefold.sources.tables import DOCUMENTS, TOPIC_MESSAGES, TRAFFIC_OBS, read_table
+from rulefold.sources.tables import DOCUMENTS, TOPIC_MESSAGES, TRAFFIC_OBS, read_table, schema
 
 CHATTER = "chatter"
 PEOPLE_UPDATES = "people-updates"
 TRAFFIC_SIGNALS = "traffic-signals"
-WORD_COUNT_SCHEMA = StructType.fromDDL("word STRING, count BIGINT")
+WORD_COUNT_SCHEMA = schema("word STRING, count BIGINT")
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:

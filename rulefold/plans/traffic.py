@@ -15,12 +15,12 @@ from rulefold.operators.rules import TRACE_COL, apply_rules, explode_change_log,
 from rulefold.operators.shape import flatten, lookup_with_default, pack
 from rulefold.session import work_dir
 from rulefold.sources.sinks import ROUND_TRIP_OPTIONS, read_csv_round_trip, write_single_csv
-from rulefold.sources.tables import CITIES, TRAFFIC_OBS, read_table
+from rulefold.sources.tables import CITIES, TRAFFIC_OBS, read_table, schema
 from rulefold.streaming.topics import publish
 
 UNKNOWN_CITY = "Unknown City"
 DECISION_COLUMNS = ["obs_id", "cid", "light", "style", "action"]
-DECISION_SCHEMA = StructType.fromDDL("obs_id BIGINT, cid INT, light STRING, style STRING, action STRING")
+DECISION_SCHEMA = schema("obs_id BIGINT, cid INT, light STRING, style STRING, action STRING")
 
 
 def _obs(spark: SparkSession, root: str) -> DataFrame:

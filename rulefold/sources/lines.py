@@ -46,7 +46,8 @@ def scan_lines(spark: SparkSession, root: str, glob_filter: str | None = None) -
         reader = reader.option("pathGlobFilter", glob_filter)
     raw = reader.text(root)
     prefix = _root_path(spark, root) + "/"
-    full = F.col("_metadata.file_path")
+    # The metadata path is a URI: decode it (a literal '+' must stay a plus sign).
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     rel = F.substring(full, F.instr(full, F.lit(prefix)) + F.lit(len(prefix)), 1 << 30)
     return raw.select(
         rel.alias("file_path"),
