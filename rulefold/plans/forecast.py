@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulefold.operators.merge import latest_per_key
-from rulefold.session import broadcast_if_bounded
+from rulefold.session import broadcast_if_bounded, reliable_checkpoint
 from rulefold.sources.tables import CASE_REPORTS, read_table
 
 REGION = ["Country_Region", "Province_State", "County", "target_key"]
@@ -66,9 +66,12 @@ def ratio_model(train: DataFrame, history_days: int = HISTORY_DAYS, max_h: int =
 
 def forecast(cases: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     """Three quantile forecasts (Id, q, prediction) for every report on or after ``cutoff``."""
-    rows = with_day(deduplicated(cases), cutoff)
+    # The deduplicated rows feed the model, the last values and the rows to score:
+    # written once, they are not deduplicated three times.
+    rows = reliable_checkpoint(with_day(deduplicated(cases), cutoff))
     train, test = rows.where(F.col("day") < 0), rows.where(F.col("day") >= 0)
-    model = broadcast_if_bounded(ratio_model(train))
+    # One row per target and horizon: written once, then counted and broadcast.
+    model = broadcast_if_bounded(reliable_checkpoint(ratio_model(train)))
     last = latest_per_key(
         train.where(F.col("TargetValue").isNotNull()).select(*REGION, "day", F.col("TargetValue").alias("last")),
         REGION, ["day"],

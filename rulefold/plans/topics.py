@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from rulefold.operators import rulesets as rs
 from rulefold.operators.analytics import approx_distinct, tokens, word_count, words
 from rulefold.operators.rules import apply_rules
-from rulefold.session import work_dir
+from rulefold.session import spread_for_cpu_work, work_dir
 from rulefold.sources.sinks import ROUND_TRIP_OPTIONS, read_csv_round_trip, write_single_csv
 from rulefold.sources.tables import DOCUMENTS, TOPIC_MESSAGES, TRAFFIC_OBS, read_table, schema
 
@@ -32,6 +32,11 @@ def topic_values(spark: SparkSession, root: str, topic: str) -> DataFrame:
     return _messages(spark, root).where(F.col("topic") == topic)
 
 
+def _chatter_text(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    """Chatter messages' columns, spread over all task slots for tokenizing."""
+    return spread_for_cpu_work(topic_values(spark, root, CHATTER).select(*cols))
+
+
 # ---------------------------------------------------------------- delivery metrics
 
 
@@ -82,7 +87,7 @@ t AS (SELECT kpartition, koffset, line_no, regexp_split_to_array(stripped, '\\W'
 
 def chatter_tokens(spark: SparkSession, root: str) -> DataFrame:
     """One row per token of every chatter message, with its line and position."""
-    msgs = topic_values(spark, root, CHATTER).select("kpartition", "koffset", "msg_value")
+    msgs = _chatter_text(spark, root, "kpartition", "koffset", "msg_value")
     t = tokens(msgs, "msg_value", keep=["kpartition", "koffset"])
     return t.select("kpartition", "koffset", F.col("line_no").cast("int"), F.col("pos").cast("int"), "token")
 
@@ -99,7 +104,7 @@ SELECT token AS word, count(*) AS count FROM (SELECT unnest(toks) AS token FROM
 
 def chatter_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Token frequencies over every chatter message, redeliveries counted each time."""
-    return word_count(topic_values(spark, root, CHATTER), "msg_value")
+    return word_count(_chatter_text(spark, root, "msg_value"), "msg_value")
 
 
 def chatter_word_count_export(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -127,12 +132,13 @@ SELECT row_number() OVER (ORDER BY count DESC, word)::INTEGER AS rank, word, cou
 
 def chatter_distinct_words_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct chatter tokens (HyperLogLog++, 1 % relative standard deviation)."""
-    return words(topic_values(spark, root, CHATTER), "msg_value").agg(approx_distinct("word", 0.01).alias("n_distinct"))
+    return words(_chatter_text(spark, root, "msg_value"), "msg_value").agg(approx_distinct("word", 0.01).alias("n_distinct"))
 
 
 def documents_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Token frequencies over the whole document table."""
-    return word_count(read_table(spark, root, "documents", DOCUMENTS).select("text"), "text")
+    docs = read_table(spark, root, "documents", DOCUMENTS).select("text")
+    return word_count(spread_for_cpu_work(docs), "text")
 
 
 DOCUMENTS_WORD_COUNT_SQL = """

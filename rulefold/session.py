@@ -58,3 +58,16 @@ def broadcast_if_bounded(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -
     """
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
+
+
+def spread_for_cpu_work(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over every task slot when it arrives as fewer partitions than slots.
+
+    Use before CPU-heavy per-row work such as tokenizing long texts. A scan of a
+    small table (one Parquet row group, one file) yields one busy task however many
+    cores there are. A large input already has far more partitions than slots and
+    passes through untouched, so the shuffle only ever moves an input smaller than
+    one split per slot.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
