@@ -91,3 +91,25 @@ def test_hourly_actions_drop_late_rows(spark, tmp):
     run()
     got = {(r.hour_start.hour, r.action, r.n) for r in sinks.latest_updates(spark, sink, ["hour_start", "action"]).collect()}
     assert got == {(10, "proceed", 2)}
+
+
+def test_decisions_published_as_a_stream_survive_a_restart(spark, tmp):
+    from rulefold.streaming.jobs import signal_decisions
+    from rulefold.streaming.topics import start_publish
+
+    source, out, ckpt = f"{tmp}/src", f"{tmp}/out", f"{tmp}/ckpt"
+    signal = lambda o, v, k: msg(o, v, k, topic="traffic-signals")
+    arrive(spark, source, [signal(0, "0,yellow,sane", "s1"), signal(1, "3,red,crazy", "s2")])
+
+    def run():
+        recs = decode(read_recorded_topic_stream(spark, source, "traffic-signals"))
+        kv = signal_decisions(recs).select(
+            F.col("koffset").cast("string").alias("key"), F.coalesce("action", F.lit("none")).alias("value")
+        )
+        start_publish(kv, "decisions", ckpt, folder=out, available_now=True).awaitTermination()
+
+    run()
+    arrive(spark, source, [signal(2, "5,green,sane", "s3")])
+    run()
+    got = sorted((r.topic, r.key, r.value) for r in spark.read.parquet(out).collect())
+    assert got == [("decisions", "0", "accelerate"), ("decisions", "1", "stop"), ("decisions", "2", "proceed")]
