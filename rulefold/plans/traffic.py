@@ -173,6 +173,39 @@ FROM ({TRAFFIC_DECISION_SQL}) d LEFT JOIN cities c ON d.cid = c.city_id
 GROUP BY 1, 2
 """
 
+def traffic_style_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Per city id: observations, those with a reported driving style, and those whose
+    reported style contradicts the style the city rule derives.
+
+    The decision never uses the sensor's reported style, so a high contradiction rate
+    points at a miscalibrated sensor or a stale city table rather than at a changed
+    decision. Reported styles are compared after trimming spaces and lower-casing;
+    empty ones count as not reported. One partial/final aggregate per city id.
+    """
+    obs = _obs(spark, root).where(F.col("cid").isNotNull()).select(
+        "cid", F.col("traffic_light").alias("light"), "driving_style"
+    )
+    staged = obs.withColumns({"city_style": F.lit(None).cast("string"), "action": F.lit(None).cast("string")})
+    derived = apply_rules(staged, rs.traffic_stages("light", "cid"))
+    reported = F.nullif(F.lower(F.trim("driving_style")), F.lit(""))
+    contradicts = F.when(reported != F.col("city_style"), 1).otherwise(0)
+    return derived.groupBy("cid", F.col("city_style").alias("derived_style")).agg(
+        F.count("*").alias("n_obs"),
+        F.count(reported).alias("n_reported"),
+        F.sum(contradicts).cast("long").alias("n_contradict"),
+    )
+
+
+TRAFFIC_STYLE_MISMATCH_SQL = """
+WITH o AS (
+  SELECT cid, CASE WHEN cid = 0 THEN 'crazy' ELSE 'sane' END AS derived_style,
+         nullif(lower(trim(driving_style)), '') AS reported
+  FROM traffic_obs WHERE cid IS NOT NULL)
+SELECT cid, derived_style, count(*) AS n_obs, count(reported) AS n_reported,
+       sum(CASE WHEN reported <> derived_style THEN 1 ELSE 0 END)::BIGINT AS n_contradict
+FROM o GROUP BY 1, 2
+"""
+
 # ---------------------------------------------------------------- validation before the rules
 
 KNOWN_LIGHTS = ["green", "red", "yellow"]
