@@ -66,7 +66,7 @@ SELECT dc_id, calendar_date, count(*) AS n_loads, sum(planned_cases)::BIGINT AS
 FROM trailer_loads GROUP BY 1, 2
 """
 
-# The business day the reference job reads.
+# The business day read when no day is given.
 DEFAULT_PARTITION_DATE = date(2021, 5, 14)
 
 

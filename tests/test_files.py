@@ -17,7 +17,7 @@ from rulefold.sources.tables import LANDED_FILES
 
 
 def body_lines(body: str) -> list[str]:
-    """Reference model: split at LF, a final LF adds no line, one trailing CR removed."""
+    """Plain-Python model: split at LF, a final LF adds no line, one trailing CR removed."""
     if body == "":
         return []
     if body.endswith("\n"):
@@ -87,7 +87,7 @@ def test_line_index_property(spark, bodies, split):
     assert got == want
 
 
-# Files shaped like the header/footer samples of the reference data (made up for the test).
+# Files with banners, trailers, ragged rows and blank names (made up for the test).
 CSV_FILES = {
     "csv_normal.csv": ("NAME,CLASS,ADDRESS\nA,1,X\nB,2,Y\nC,3,Z\nD,4,W\nE,5,V\n", ",", 0, 0, True),
     "less_header.csv": ("NAME,CLASS,\nA,1,x\nB,2,y\nC,3,z\nD,4,w\nE,5,v\nTRAILER 5\n", ",", 0, 1, True),
