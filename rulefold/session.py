@@ -60,6 +60,15 @@ def broadcast_if_bounded(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -
     return F.broadcast(small) if n <= max_rows else small
 
 
+def broadcast_within(small: DataFrame, proven_rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast when a bound known without a job (``proven_rows``) is small enough.
+
+    For per-file or per-key tables whose row count is bounded by a table that was
+    already counted, such as one row per file of a manifest.
+    """
+    return F.broadcast(small) if proven_rows <= max_rows else small
+
+
 def spread_for_cpu_work(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over every task slot when it arrives as fewer partitions than slots.
 
