@@ -76,7 +76,9 @@ def compact_files(
         ordered = old.select(F.lit(0).alias("__src"), F.lit("").alias("file_path"), "line_no", "line").unionByName(ordered)
     parent = target.rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex}"
-    ordered.orderBy("__src", "file_path", "line_no").select("line").coalesce(1).write.text(staging)
+    # One partition sorted in place: the order of the file does not depend on how
+    # partitions of a global sort would be grouped into the single writing task.
+    ordered.repartition(1).sortWithinPartitions("__src", "file_path", "line_no").select("line").write.text(staging)
     parts = fs.data_files(spark, staging, ".txt")
     if len(parts) > 1:
         raise OSError(f"expected one merged part, found {len(parts)}")
