@@ -151,7 +151,8 @@ def apply_rules(
                     c,
                     F.struct(
                         F.lit(r.name).alias("rule"),
-                        F.lit("insert").alias("event"),
+                        # An insert fills an empty column; an update replaces a value.
+                        F.when(F.col(t).isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("event"),
                         F.lit(t).alias("column_name"),
                         F.col(t).cast("string").alias("old_value"),
                         _value(v).cast("string").alias("new_value"),
@@ -163,15 +164,6 @@ def apply_rules(
             if facts:
                 cols[change_log] = F.concat(F.col(change_log), F.array_compact(F.array(*facts)))
         out = out.withColumns(cols)
-    if change_log:
-        # A fact is an update when the column already held a value before the rule.
-        out = out.withColumn(
-            change_log,
-            F.transform(
-                F.col(change_log),
-                lambda f: f.withField("event", F.when(f["old_value"].isNull(), "insert").otherwise("update")),
-            ),
-        )
     if guards:
         ok = F.col(error_col).isNull()
         out = out.withColumns({c: F.when(ok, F.col(c)).otherwise(F.col(f"__in_{c}")) for c in targets})

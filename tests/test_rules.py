@@ -173,3 +173,18 @@ def test_valid_plus_invalid_is_input(spark, ages):
     valid, invalid = split_valid(df, "age >= 0")
     assert sorted(r.id for r in valid.collect() + invalid.collect()) == list(range(len(ages)))
     assert {r.id for r in valid.collect()} == {i for i, a in enumerate(ages) if a is not None and a >= 0}
+
+
+def test_change_log_tells_inserts_from_updates(spark):
+    df = spark.createDataFrame([(1, None, 30), (2, "OLD", 70)], "id int, label string, age int")
+    rules = [Rule("band", F.col("age") >= 18, {"label": "ADULT"}), Rule("older", F.col("age") >= 60, {"age": F.col("age") + 1})]
+    out = apply_rules(df, rules, change_log="change_log")
+    facts = {
+        (r.id, r.seq, r.rule, r.event, r.column_name, r.new_value)
+        for r in explode_change_log(out, ["id"], "change_log").collect()
+    }
+    assert facts == {
+        (1, 1, "band", "insert", "label", "ADULT"),
+        (2, 1, "band", "update", "label", "ADULT"),
+        (2, 2, "older", "update", "age", "71"),
+    }
