@@ -99,3 +99,21 @@ def test_filter_ignore_case_law(spark, country, target):
     df = spark.createDataFrame(rows, "c string, t string")
     got = sorted(tuple(r) for r in filter_ignore_case(df, {"c": country, "t": target}).collect())
     assert got == [("India", "Fatalities"), ("india", "fatalities")]
+
+
+def test_group_sum_with_unit_weight_is_the_word_count(spark):
+    from rulefold.operators.analytics import group_sum, word_count, words
+
+    df = spark.createDataFrame([("a b a",), ("b, c",), (None,)], "text string")
+    counted = {r.word: r["count"] for r in word_count(df, "text").collect()}
+    summed = {r.word: r["count"] for r in group_sum(words(df, "text"), ["word"], F.lit(1)).collect()}
+    assert summed == counted == {"a": 2, "b": 2, "": 1, "c": 1}
+    weighted = spark.createDataFrame([("x", 2.5), ("x", 1.0), ("y", None)], "k string, w double")
+    assert {r.k: r.total for r in group_sum(weighted, ["k"], "w", "total").collect()} == {"x": 3.5, "y": None}
+
+
+def test_range_sum(spark):
+    from rulefold.operators.analytics import range_sum
+
+    assert range_sum(spark, 1, 101).first().total == 5050
+    assert range_sum(spark, 5, 5).first().total is None
