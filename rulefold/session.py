@@ -17,21 +17,21 @@ def shared_root(spark: SparkSession) -> str:
 
     On a cluster the setting must point at shared storage (HDFS, an object store,
     a network file system) so that every executor and a restarted job see the same
-    files. Only a local session without the setting gets a fresh temporary folder.
+    files. Only a local session without the setting gets a fresh temporary folder,
+    set as the context's checkpoint folder (the setting itself cannot change once
+    the context runs).
     """
+    sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    if base:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(base)
+        return base.rstrip("/")
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        base = tempfile.mkdtemp(prefix="rulefold-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return base.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rulefold-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
