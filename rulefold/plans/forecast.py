@@ -19,6 +19,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulefold.operators.joins import null_safe_join
 from rulefold.operators.merge import latest_per_key
 from rulefold.session import broadcast_if_bounded, reliable_checkpoint
 from rulefold.sources.tables import CASE_REPORTS, read_table
@@ -30,16 +31,6 @@ MAX_HORIZON = 14
 HISTORY_DAYS = 28
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``cols`` where NULL equals NULL (regions may lack a province or county)."""
-    r = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(r[f"__r_{c}"])
-        cond = e if cond is None else cond & e
-    return left.join(r, cond, how).drop(*[f"__r_{c}" for c in cols])
-
-
 def deduplicated(cases: DataFrame) -> DataFrame:
     """Latest report per region, day and target, with targets compared ignoring case."""
     keyed = cases.withColumn("target_key", F.lower("Target"))
@@ -59,7 +50,7 @@ def ratio_model(train: DataFrame, history_days: int = HISTORY_DAYS, max_h: int =
         *REGION, F.col("day").alias("o"), F.col("y").alias("y0"),
         F.explode(F.sequence(F.lit(1), F.lit(max_h))).alias("h"),
     ).withColumn("day", F.col("o") + F.col("h"))
-    pairs = _null_safe(origins, known.select(*REGION, "day", F.col("y").alias("y1")), REGION + ["day"])
+    pairs = null_safe_join(origins, known.select(*REGION, "day", F.col("y").alias("y1")), REGION + ["day"])
     ratios = pairs.select("target_key", "h", (F.col("y1") / F.greatest(F.col("y0"), F.lit(1.0))).alias("r"))
     return ratios.groupBy("target_key", "h").agg(F.percentile_approx("r", LEVELS, 10_000).alias("ratios"))
 
@@ -76,7 +67,7 @@ def forecast(cases: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
         train.where(F.col("TargetValue").isNotNull()).select(*REGION, "day", F.col("TargetValue").alias("last")),
         REGION, ["day"],
     ).withColumnRenamed("day", "last_day")
-    joined = _null_safe(test.select("Id", *REGION, "day"), last, REGION, how="left")
+    joined = null_safe_join(test.select("Id", *REGION, "day"), last, REGION, how="left")
     joined = joined.withColumn(
         "h", F.least(F.greatest(F.col("day") - F.coalesce("last_day", F.lit(-1)), F.lit(1)), F.lit(MAX_HORIZON))
     ).withColumn("level", F.greatest(F.coalesce(F.col("last"), F.lit(0.0)), F.lit(1.0)))

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from rulefold.operators.joins import null_safe_join
 from rulefold.plans import cases, forecast, loads, people, streams, topics, traffic
 
 QUERIES = [
@@ -128,7 +129,7 @@ def test_forecast_beats_last_value(spark, data_dir):
         rows.where("day < 0 AND TargetValue IS NOT NULL").select(*forecast.REGION, "day", F.col("TargetValue").alias("b")),
         forecast.REGION, ["day"],
     ).drop("day")
-    scored = forecast._null_safe(
+    scored = null_safe_join(
         test.where("TargetValue IS NOT NULL").select("Id", "Weight", "TargetValue", *forecast.REGION), last, forecast.REGION, how="left"
     ).join(pred, "Id")
 
