@@ -36,6 +36,12 @@ def _versions(spark: SparkSession, target: str) -> list[str]:
     ]
 
 
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """Path of the newest committed version of a table folder, or None if it has none."""
+    versions = _versions(spark, target)
+    return f"{target}/{versions[-1]}" if versions else None
+
+
 def read_current(spark: SparkSession, target: str) -> DataFrame | None:
     """The newest committed version of a table folder, or None if it has none."""
     versions = _versions(spark, target)

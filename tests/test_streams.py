@@ -113,3 +113,19 @@ def test_decisions_published_as_a_stream_survive_a_restart(spark, tmp):
     run()
     got = sorted((r.topic, r.key, r.value) for r in spark.read.parquet(out).collect())
     assert got == [("decisions", "0", "accelerate"), ("decisions", "1", "stop"), ("decisions", "2", "proceed")]
+
+
+def test_upsert_stream_keeps_only_its_newest_versions(spark, tmp):
+    from rulefold.operators.merge import read_current
+    from rulefold.sources import fs
+
+    source, target, ckpt = f"{tmp}/src", f"{tmp}/table", f"{tmp}/ckpt"
+    writer = sinks.upsert_writer(target, ["key"], ["offset"], lambda b: b.select("key", "offset", "value"))
+    for step in range(4):
+        arrive(spark, source, [msg(step * 2, f"v{step}a", "k1"), msg(step * 2 + 1, f"v{step}b", f"k{step + 2}")])
+        recs = decode(read_recorded_topic_stream(spark, source, "chatter", max_files=1))
+        sinks.start(recs, ckpt, for_each_batch=writer).awaitTermination()
+    versions = [n for n in fs.list_names(spark, target) if n.startswith("v=")]
+    assert len(versions) == 2
+    got = {(r.key, r.value) for r in read_current(spark, target).collect()}
+    assert got == {("k1", "v3a"), ("k2", "v0b"), ("k3", "v1b"), ("k4", "v2b"), ("k5", "v3b")}
