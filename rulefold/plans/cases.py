@@ -10,6 +10,7 @@ from rulefold.operators.analytics import approx_quantiles, dense_rank_within, de
 from rulefold.operators.merge import latest_per_key
 from rulefold.operators.shape import filter_ignore_case, rename
 from rulefold.session import work_dir
+from rulefold.sources.csv import read_csv
 from rulefold.sources.tables import CASE_REPORTS, read_table
 
 NATURAL_KEY = ["Country_Region", "Province_State", "County", "Date", "Target"]
@@ -149,6 +150,24 @@ def case_india_export_job(spark: SparkSession, root: str) -> DataFrame:
     return export_country_job(_cases(spark, root), "India", CONFIRMED, f"{base}/export", f"{base}/report")
 
 
+def case_csv_export_job(
+    spark: SparkSession,
+    csv_path: str,
+    export_path: str,
+    report_path: str,
+    country: str = "India",
+    target: str = CONFIRMED,
+    **csv_options,
+) -> DataFrame:
+    """The country export job over raw case-report CSV files, column types inferred from the data.
+
+    Feeds that arrive as CSV carry no types; inference costs one extra pass over the
+    files, after which the job is the same as on the typed table.
+    """
+    cases = read_csv(spark, csv_path, header=True, infer_schema=True, **csv_options)
+    return export_country_job(cases, country, target, export_path, report_path)
+
+
 CASE_INDIA_EXPORT_JOB_SQL = """
 SELECT Country_Region AS country, Population AS population, Weight AS weight, Date AS date,
        Target AS target, TargetValue AS targetValue
