@@ -15,6 +15,7 @@ from rulefold.operators.merge import read_current
 from rulefold.plans.topics import CHATTER, PEOPLE_UPDATES, TRAFFIC_SIGNALS, parse_person_update
 from rulefold.session import work_dir
 from rulefold.streaming import jobs, sinks
+from rulefold.streaming.lines import read_line_stream
 from rulefold.streaming.topics import decode, read_recorded_topic_stream, render
 
 TOPIC_TABLE_GLOB = "topic_messages.parquet"
@@ -43,6 +44,21 @@ def stream_word_count_update(spark: SparkSession, root: str) -> DataFrame:
     return word_count_stream(spark, root, "update")
 
 
+def line_stream_word_count(
+    spark: SparkSession, folder: str, base: str, mode: str = "complete", max_files: int | None = 1
+) -> DataFrame:
+    """Running word count over text files arriving in ``folder``; returns the counts so far.
+
+    Each micro-batch reads at most ``max_files`` new files. The checkpoint under
+    ``base`` holds the counts and the files already read, so running again after
+    more files arrive continues the count.
+    """
+    lines = read_line_stream(spark, folder, max_files=max_files)
+    q = jobs.start_word_count(lines, f"{base}/sink", f"{base}/checkpoint", mode=mode)
+    q.awaitTermination()
+    return jobs.word_count_result(spark, f"{base}/sink", mode)
+
+
 def topic_consume_render(spark: SparkSession, root: str, topic: str = CHATTER) -> DataFrame:
     """Consume a topic, decode keys and values as strings and render each record as ``key->value``."""
     base = work_dir(spark, "topic_render")
