@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rulefold.operators.analytics import word_count
 from rulefold.sources.csv import read_csv
@@ -68,3 +69,22 @@ def test_line_stream_needs_one_source(spark):
         read_line_stream(spark)
     with pytest.raises(ValueError):
         read_line_stream(spark, "/some/folder", host="localhost", port=9999)
+
+
+def test_csv_quoted_fields_and_mean_age(spark, tmp):
+    # Made-up people rows: quoted names holding the separator, one short row and one bad age.
+    text = (
+        'firstName,lastName,country,age\n'
+        '"Ann","Lee, Jr.","UK",20\n'
+        '"Bo","Diaz","ES",31\n'
+        '"Cy","O\'Neil","IE",19\n'
+        '"Di","Fox","US"\n'
+        '"Ed","Gray","US",abc\n'
+        '"Flo","Hart, Sr.","CA",22\n'
+    )
+    path = _write(tmp, "people-example.csv", text)
+    schema = "firstName STRING, lastName STRING, country STRING, age INT"
+    df = read_csv(spark, path, schema=schema, drop_malformed=True)
+    assert sorted(r.lastName for r in df.collect()) == ["Diaz", "Hart, Sr.", "Lee, Jr.", "O'Neil"]
+    assert df.agg(F.round(F.avg("age"), 2)).first()[0] == 23.0
+    assert df.count() == 4
