@@ -215,3 +215,20 @@ def test_compact_files_and_modes(spark, tmp):
     assert lines() == ["h1,h2", "5,6", "7,8"]
     assert os.path.exists(os.path.join(tmp, "p", "part-0.csv"))
     assert [n for n in os.listdir(os.path.dirname(target)) if not n.startswith(".")] == ["merged.csv"]
+
+
+def test_line_index_reads_gzip_files_whole(spark, tmp):
+    import gzip
+
+    plain = "".join(f"row {i}\n" for i in range(2000))
+    with gzip.open(os.path.join(tmp, "big.txt.gz"), "wt", encoding="utf-8") as fh:
+        fh.write(plain)
+    with open(os.path.join(tmp, "small.txt"), "w", encoding="utf-8") as fh:
+        fh.write("x\ny\n")
+    with tiny_splits(spark, 512):
+        rows = line_index(scan_lines(spark, tmp)).collect()
+    got = sorted((r.file_path, r.line_no, r.n_lines, r.line) for r in rows)
+    want = sorted(
+        [("big.txt.gz", i, 2000, f"row {i}") for i in range(2000)] + [("small.txt", 0, 2, "x"), ("small.txt", 1, 2, "y")]
+    )
+    assert got == want
