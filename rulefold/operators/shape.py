@@ -50,6 +50,22 @@ def cast_by_position(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def case_variant_range(c: Column, value: str) -> Column | None:
+    """A range holding every string whose lower case equals ``value``'s, or None.
+
+    Apart from ASCII itself, only two code points lower-case to text containing ASCII:
+    the Kelvin sign (to ``k``) and the dotted capital I (to ``i`` plus a combining
+    dot, never pure ASCII). So for an ASCII value without ``k``, every match has the
+    value's length and, position by position, its upper- or lower-case character, and
+    therefore lies between the upper- and lower-case forms in binary order. Unlike
+    ``lower(c) = v``, this range reaches Parquet, whose statistics can skip row groups.
+    """
+    low = value.lower()
+    if not value.isascii() or "k" in low:
+        return None
+    return (c >= F.lit(value.upper())) & (c <= F.lit(low))
+
+
 def equals_ignore_case(c: Column | str, value: str) -> Column:
     """Equality that ignores case only: no trimming, and NULL never matches."""
     c = F.col(c) if isinstance(c, str) else c
@@ -57,9 +73,16 @@ def equals_ignore_case(c: Column | str, value: str) -> Column:
 
 
 def filter_ignore_case(df: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
-    """Keep rows where every listed column equals its value ignoring case (AND)."""
+    """Keep rows where every listed column equals its value ignoring case (AND).
+
+    Where a value allows it, the range of its case variants is added as plain
+    comparisons that the scan can use; the exact test still decides every row.
+    """
     pred = F.lit(True)
     for c, v in conditions.items():
+        bounds = case_variant_range(F.col(c), v)
+        if bounds is not None:
+            pred = pred & bounds
         pred = pred & equals_ignore_case(c, v)
     return df.where(pred)
 

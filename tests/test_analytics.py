@@ -5,6 +5,8 @@ from __future__ import annotations
 import statistics
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -117,3 +119,20 @@ def test_range_sum(spark):
 
     assert range_sum(spark, 1, 101).first().total == 5050
     assert range_sum(spark, 5, 5).first().total is None
+
+
+# Characters whose lower case is, or contains, an ASCII letter: ASCII letters, the Kelvin
+# sign and the dotted capital I; plus a few others, spaces and punctuation.
+_CASE_CHARS = "aAiIkKnNdDsSKİıß éÉ-1"
+
+
+@settings(max_examples=30, deadline=None)
+@given(
+    st.text(alphabet=_CASE_CHARS, min_size=0, max_size=5),
+    st.lists(st.one_of(st.none(), st.text(alphabet=_CASE_CHARS, max_size=6)), min_size=1, max_size=40),
+)
+def test_filter_ignore_case_range_keeps_every_match(spark, value, cells):
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "id int, c string")
+    got = sorted(r.id for r in filter_ignore_case(df, {"c": value}).collect())
+    want = sorted(r.id for r in df.where(F.lower("c") == F.lit(value.lower())).collect())
+    assert got == want

@@ -89,3 +89,14 @@ def test_city_lookup_broadcasts_the_checked_dimension(spark, root, static_plans)
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
     # Everything above the broadcast side is the observation side: read and joined in place.
     assert "Exchange hashpartitioning" not in p[: p.index("BroadcastExchange")]
+
+
+def test_ignore_case_filter_pushes_the_variant_range(spark, root, static_plans):
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        p = plan(cases.case_reports_filter_ignore_case(spark, root))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    assert "GreaterThanOrEqual(Country_Region,INDIA)" in p and "LessThanOrEqual(Country_Region,india)" in p
+    assert "GreaterThanOrEqual(Target,FATALITIES)" in p and "LessThanOrEqual(Target,fatalities)" in p
