@@ -35,3 +35,29 @@ def test_local_session_without_checkpoint_setting(tmp):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert done.stdout.strip().endswith("ok")
+
+
+def test_command_line_runs_a_job_and_writes_it(tmp, data_dir, spark):
+    out = os.path.join(tmp, "decisions")
+    root = os.path.join(data_dir, "sf0.001")
+    env = dict(os.environ, PYTHONPATH=REPO)
+    done = subprocess.run(
+        [sys.executable, "-m", "rulefold", "traffic.traffic_decision_job", "--root", root, "--out", out],
+        env=env, capture_output=True, text=True, timeout=300, cwd=tmp,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    written = spark.read.parquet(out)
+    assert written.columns == ["obs_id", "cid", "light", "style", "action"]
+    assert written.count() == spark.read.parquet(os.path.join(root, "traffic_obs.parquet")).count()
+
+
+def test_command_line_names_jobs_by_module_and_function():
+    import pytest
+
+    from rulefold.__main__ import resolve
+    from rulefold.plans import traffic
+
+    assert resolve("traffic.traffic_decision_job") is traffic.traffic_decision_job
+    for bad in ("traffic", "traffic.no_such_job", "traffic._obs", "traffic.decide"):
+        with pytest.raises(ValueError):
+            resolve(bad)
