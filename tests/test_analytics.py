@@ -136,3 +136,14 @@ def test_filter_ignore_case_range_keeps_every_match(spark, value, cells):
     got = sorted(r.id for r in filter_ignore_case(df, {"c": value}).collect())
     want = sorted(r.id for r in df.where(F.lower("c") == F.lit(value.lower())).collect())
     assert got == want
+
+
+def test_cast_by_position(spark):
+    from rulefold.operators.shape import cast_by_position
+
+    df = spark.createDataFrame([("ann", "12", "x"), ("bo", "n/a", "y"), ("cy", "99999999999", "z")], "_c0 string, _c1 string, _c2 string")
+    two = cast_by_position(df, schema("name STRING, age INT"))
+    assert two.columns == ["name", "age"]
+    assert [tuple(r) for r in two.orderBy("name").collect()] == [("ann", 12), ("bo", None), ("cy", None)]
+    short = cast_by_position(df.select("_c0"), schema("name STRING, age INT"))
+    assert [tuple(r) for r in short.orderBy("name").collect()] == [("ann", None), ("bo", None), ("cy", None)]
