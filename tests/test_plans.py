@@ -100,3 +100,16 @@ def test_ignore_case_filter_pushes_the_variant_range(spark, root, static_plans):
         spark.conf.set("spark.sql.maxMetadataStringLength", old)
     assert "GreaterThanOrEqual(Country_Region,INDIA)" in p and "LessThanOrEqual(Country_Region,india)" in p
     assert "GreaterThanOrEqual(Target,FATALITIES)" in p and "LessThanOrEqual(Target,fatalities)" in p
+
+
+def test_latest_per_key_combines_before_the_shuffle(spark, static_plans):
+    from rulefold.operators.merge import latest_per_key
+
+    # One hot key holding most rows: each task sends one partial row per key.
+    rows = [(0 if i % 10 else i, i, f"v{i}") for i in range(300)]
+    df = spark.createDataFrame(rows, "k int, ord int, v string").repartition(4)
+    p = plan(latest_per_key(df, ["k"], ["ord"]))
+    exchange = p.index("Exchange hashpartitioning(k")
+    assert "partial_max" in p[exchange:]
+    got = {r.k: (r.ord, r.v) for r in latest_per_key(df, ["k"], ["ord"]).collect()}
+    assert got[0] == (299, "v299") and got[10] == (10, "v10")
