@@ -2,7 +2,7 @@
 
 The reader is parallel over files and splits. With ``drop_malformed`` a record whose
 field count or field values do not fit the schema is discarded. Spark's own
-``DROPMALFORMED`` mode judges a record only on the columns a query reads, so
+``DROPMALFORMED`` mode checks a record only on the columns a query reads, so
 ``count()`` can keep records that a full read drops. Instead the file is read in
 ``PERMISSIVE`` mode with a corrupt-record column, and the filter that drops flagged
 records also references every data column, so every query parses whole records and
