@@ -2,7 +2,7 @@
 
 Topic records carry Kafka's coordinates (topic, partition, offset). The table is
 what a consumer wrote down; the same functions apply to a live Kafka frame after
-:func:`rulefold.streaming.topics.kafka_records` renames its columns.
+:func:`rulefold.streaming.topics.as_topic_records` renames its columns.
 """
 
 from __future__ import annotations

@@ -129,3 +129,13 @@ def test_upsert_stream_keeps_only_its_newest_versions(spark, tmp):
     assert len(versions) == 2
     got = {(r.key, r.value) for r in read_current(spark, target).collect()}
     assert got == {("k1", "v3a"), ("k2", "v0b"), ("k3", "v1b"), ("k4", "v2b"), ("k5", "v3b")}
+
+
+def test_topic_records_round_trip_through_kafka_shape(spark):
+    from rulefold.streaming.topics import as_topic_records, recorded_topic
+
+    rows = [msg(0, "a,b", "k"), msg(1, None), msg(2, "x", None, topic="traffic-signals")]
+    table = spark.createDataFrame(rows, TOPIC_MESSAGES)
+    back = as_topic_records(recorded_topic(table))
+    assert back.schema == table.schema
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, table.collect()), key=str)
