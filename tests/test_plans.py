@@ -113,3 +113,34 @@ def test_latest_per_key_combines_before_the_shuffle(spark, static_plans):
     assert "partial_max" in p[exchange:]
     got = {r.k: (r.ord, r.v) for r in latest_per_key(df, ["k"], ["ord"]).collect()}
     assert got[0] == (299, "v299") and got[10] == (10, "v10")
+
+
+LAYOUT_QUERIES = [
+    cases.case_reports_latest,
+    cases.case_day_dense_rank,
+    loads.load_rank_in_bucket,
+    topics.documents_word_count,
+    topics.top_words,
+    traffic.traffic_action_counts_by_city,
+    people.persons_current_merge,
+]
+
+
+def _result(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+@pytest.mark.parametrize("query", LAYOUT_QUERIES, ids=[q.__name__ for q in LAYOUT_QUERIES])
+def test_results_do_not_depend_on_partitioning(spark, root, query):
+    base = _result(query(spark, root))
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"]
+    old = {k: spark.conf.get(k) for k in keys}
+    try:
+        for parts, adaptive in (("3", "false"), ("37", "true")):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+            assert _result(query(spark, root)) == base
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
