@@ -44,10 +44,24 @@ def text_tokens(text: Column | str) -> Column:
     return F.flatten(F.transform(split_lines(text), line_tokens))
 
 
+# Characters with a meaning in Java regular expressions. A single separator character is
+# passed as itself, or escaped with one backslash when it is one of these, because Java
+# splits at such patterns without compiling a regular expression for every row.
+REGEX_META = ".$|()[{^?*+\\"
+
+
 def _quoted(sep: Column | str) -> Column:
     """A regular expression matching ``sep`` literally."""
-    sep = F.lit(sep) if isinstance(sep, str) else sep
-    return F.concat(F.lit(r"\Q"), sep, F.lit(r"\E"))
+    if isinstance(sep, str):
+        if len(sep) == 1:
+            return F.lit("\\" + sep if sep in REGEX_META else sep)
+        return F.lit(r"\Q" + sep + r"\E")
+    single = F.length(sep) == 1
+    return (
+        F.when(single & sep.isin(*REGEX_META), F.concat(F.lit("\\"), sep))
+        .when(single, sep)
+        .otherwise(F.concat(F.lit(r"\Q"), sep, F.lit(r"\E")))
+    )
 
 
 def split_fields(line: Column | str, sep: Column | str) -> Column:

@@ -48,11 +48,19 @@ def test_tokens_match_java_split(spark, lines):
     assert tokens_of(spark, lines) == expected
 
 
-@settings(max_examples=40, deadline=None)
-@given(st.lists(st.text(alphabet="ab |,", max_size=10), min_size=1, max_size=6), st.sampled_from([",", "|", "\t"]))
-def test_split_fields_match_java_split(spark, lines, sep):
-    df = spark.createDataFrame([(s,) for s in lines], "s string")
-    got = [r[0] for r in df.select(split_fields("s", sep)).collect()]
+SEPARATORS = [",", "|", "\t", ".", "$", "*", "\\", "^", "[", "x", "::", "]"]
+
+
+@settings(max_examples=60, deadline=None)
+@given(
+    st.lists(st.text(alphabet="ab |,.$*\\^[x:]\t", max_size=10), min_size=1, max_size=6),
+    st.sampled_from(SEPARATORS),
+    st.booleans(),
+)
+def test_split_fields_match_java_split(spark, lines, sep, per_row):
+    df = spark.createDataFrame([(s, sep) for s in lines], "s string, sep string")
+    fields = split_fields("s", F.col("sep") if per_row else sep)
+    got = [r[0] for r in df.select(fields).collect()]
     assert got == [java_split(s, re.escape(sep)) for s in lines]
 
 
