@@ -8,8 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimension tables smaller than this many rows may be broadcast to every task.
+# A side may be broadcast to every task when it holds at most this many rows and its
+# rows, written as JSON, take at most this many bytes (in memory about two to three
+# times that).
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,25 +51,20 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_bounded(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after proving the side holds at most ``max_rows`` rows.
+def broadcast_if_bounded(
+    small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Hint a broadcast only after measuring the side: rows and bytes within the bounds.
 
-    Beyond the bound the plain frame is returned, so the join falls back to a
-    shuffle join (and adaptive execution may still pick a broadcast at run time).
-    Call this on sides that are cheap to count: dimension tables or aggregates
+    One job counts at most ``max_rows + 1`` rows and sums the length of each row as
+    JSON. Beyond either bound the plain frame is returned, so the join falls back to
+    a shuffle join (and adaptive execution may still pick a broadcast at run time).
+    Call this on sides that are cheap to measure: dimension tables, or small tables
     that were checkpointed first.
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
-def broadcast_within(small: DataFrame, proven_rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast when a bound known without a job (``proven_rows``) is small enough.
-
-    For per-file or per-key tables whose row count is bounded by a table that was
-    already counted, such as one row per file of a manifest.
-    """
-    return F.broadcast(small) if proven_rows <= max_rows else small
+    row = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in small.columns])))
+    n, size = small.limit(max_rows + 1).agg(F.count("*"), F.coalesce(F.sum(row), F.lit(0))).first()
+    return F.broadcast(small) if n <= max_rows and size <= max_bytes else small
 
 
 def spread_for_cpu_work(df: DataFrame) -> DataFrame:

@@ -61,3 +61,14 @@ def test_command_line_names_jobs_by_module_and_function():
     for bad in ("traffic", "traffic.no_such_job", "traffic._obs", "traffic.decide"):
         with pytest.raises(ValueError):
             resolve(bad)
+
+
+def test_broadcast_only_after_rows_and_bytes_are_measured(spark):
+    from rulefold.session import broadcast_if_bounded
+
+    wide = spark.createDataFrame([("x" * 1000,)] * 10, "s string")
+    assert broadcast_if_bounded(wide, max_rows=100, max_bytes=100_000) is not wide
+    assert broadcast_if_bounded(wide, max_rows=100, max_bytes=5_000) is wide
+    assert broadcast_if_bounded(wide, max_rows=5, max_bytes=100_000) is wide
+    empty = spark.createDataFrame([], "s string")
+    assert broadcast_if_bounded(empty) is not empty
