@@ -94,6 +94,41 @@ SELECT Id, County, Province_State, Country_Region, Population, Weight, Date, Tar
 """
 
 
+def case_report_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Feed quality per country: reports, natural keys, keys corrected by a later report,
+    and exact repeat deliveries.
+
+    A key is corrected when more than one report id was delivered for it; an exact
+    repeat is a row delivered again under the same id. These are what keeping the
+    latest report per key removes. Three partial/final aggregates (per id, per key,
+    per country), so a country holding a third of the rows is summarised in parallel.
+    """
+    per_id = _cases(spark, root).groupBy(*NATURAL_KEY, "Id").agg(F.count("*").alias("__rows"))
+    per_key = per_id.groupBy(*NATURAL_KEY).agg(
+        F.sum("__rows").alias("__rows"), F.count("*").alias("__ids")
+    )
+    return per_key.groupBy("Country_Region").agg(
+        F.sum("__rows").alias("n_reports"),
+        F.count("*").alias("n_keys"),
+        F.sum(F.when(F.col("__ids") > 1, 1).otherwise(0)).cast("long").alias("n_corrected_keys"),
+        (F.sum("__rows") - F.sum("__ids")).alias("n_repeats"),
+    )
+
+
+CASE_REPORT_CORRECTIONS_SQL = """
+WITH per_id AS (
+  SELECT Country_Region, Province_State, County, Date, Target, Id, count(*) AS r
+  FROM case_reports GROUP BY ALL),
+per_key AS (
+  SELECT Country_Region, Province_State, County, Date, Target, sum(r) AS r, count(*) AS ids
+  FROM per_id GROUP BY ALL)
+SELECT Country_Region, sum(r)::BIGINT AS n_reports, count(*) AS n_keys,
+       sum(CASE WHEN ids > 1 THEN 1 ELSE 0 END)::BIGINT AS n_corrected_keys,
+       (sum(r) - sum(ids))::BIGINT AS n_repeats
+FROM per_key GROUP BY Country_Region
+"""
+
+
 def case_day_dense_rank(spark: SparkSession, root: str) -> DataFrame:
     """Each country's days ranked by total confirmed cases, largest first, without gaps."""
     daily = (
