@@ -66,6 +66,34 @@ SELECT dc_id, calendar_date, count(*) AS n_loads, sum(planned_cases)::BIGINT AS
 FROM trailer_loads GROUP BY 1, 2
 """
 
+def trailer_fill_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """Loads, planned and actual cases, and fill rate per carrier.
+
+    Carrier names arrive with case and trailing-space variants, so they are compared
+    after trimming spaces and lower-casing; ``carrier`` is that normalised name, and
+    loads without a carrier form their own group (NULL). The fill rate is computed as
+    in :func:`trailer_fill_by_dc`, over loads with a known actual count.
+    """
+    loads = _loads(spark, root).withColumn("carrier", F.lower(F.trim("carrier")))
+    actual_known = F.col("actual_cases").isNotNull()
+    agg = loads.groupBy("carrier").agg(
+        F.count("*").alias("n_loads"),
+        F.sum(F.col("planned_cases").cast("long")).alias("planned"),
+        F.sum(F.col("actual_cases").cast("long")).alias("actual"),
+        F.sum(F.when(actual_known, F.col("planned_cases").cast("long"))).alias("__planned_known"),
+    )
+    return agg.select(
+        "carrier", "n_loads", "planned", "actual", (F.col("actual") / F.col("__planned_known")).alias("fill_rate")
+    )
+
+
+TRAILER_FILL_BY_CARRIER_SQL = """
+SELECT lower(trim(carrier)) AS carrier, count(*) AS n_loads, sum(planned_cases)::BIGINT AS planned,
+       sum(actual_cases)::BIGINT AS actual,
+       sum(actual_cases)::DOUBLE / sum(CASE WHEN actual_cases IS NOT NULL THEN planned_cases END) AS fill_rate
+FROM trailer_loads GROUP BY 1
+"""
+
 # The business day read when no day is given.
 DEFAULT_PARTITION_DATE = date(2021, 5, 14)
 

@@ -47,6 +47,7 @@ QUERIES = [
     (cases.case_india_export_job, cases.CASE_INDIA_EXPORT_JOB_SQL),
     (loads.load_rank_in_bucket, loads.LOAD_RANK_IN_BUCKET_SQL),
     (loads.trailer_fill_by_dc, loads.TRAILER_FILL_BY_DC_SQL),
+    (loads.trailer_fill_by_carrier, loads.TRAILER_FILL_BY_CARRIER_SQL),
     (topics.topic_duplicate_deliveries, topics.TOPIC_DUPLICATE_DELIVERIES_SQL),
     (topics.topic_offset_progress, topics.TOPIC_OFFSET_PROGRESS_SQL),
     (topics.chatter_tokens, topics.CHATTER_TOKENS_SQL),
