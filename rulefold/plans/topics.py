@@ -74,6 +74,40 @@ SELECT topic, kpartition, max(koffset) + 1 AS next_offset, count(DISTINCT koffse
 FROM topic_messages GROUP BY 1, 2
 """
 
+def topic_timestamp_disorder(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic: records, records timestamped earlier than the record before them in
+    offset order, and the largest such lag in seconds.
+
+    This is the disorder a streaming job's lateness bound has to absorb. Redeliveries
+    are reduced to one row per record first. Each record is joined to its predecessor
+    on (topic, partition, offset - 1), an equi-join with no hot key, instead of a
+    window over a whole partition, which could hold a third of all records.
+    """
+    records = _messages(spark, root).groupBy("topic", "kpartition", "koffset").agg(F.max("msg_ts").alias("ts"))
+    before = records.select(
+        "topic", "kpartition", (F.col("koffset") + 1).alias("koffset"), F.col("ts").alias("prev_ts")
+    )
+    paired = records.join(before, ["topic", "kpartition", "koffset"], "left")
+    lag = F.unix_micros(F.col("prev_ts")) - F.unix_micros(F.col("ts"))
+    late = F.col("prev_ts").isNotNull() & (lag > 0)
+    return paired.groupBy("topic").agg(
+        F.count("*").alias("n_records"),
+        F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("n_out_of_order"),
+        (F.max(F.when(late, lag)) / F.lit(1_000_000.0)).alias("max_lag_seconds"),
+    )
+
+
+TOPIC_TIMESTAMP_DISORDER_SQL = """
+WITH r AS (SELECT topic, kpartition, koffset, max(msg_ts) AS ts FROM topic_messages GROUP BY ALL),
+p AS (SELECT r.*, b.ts AS prev_ts FROM r LEFT JOIN r b
+      ON r.topic = b.topic AND r.kpartition = b.kpartition AND r.koffset = b.koffset + 1),
+l AS (SELECT *, epoch_us(prev_ts) - epoch_us(ts) AS lag FROM p)
+SELECT topic, count(*) AS n_records,
+       sum(CASE WHEN prev_ts IS NOT NULL AND lag > 0 THEN 1 ELSE 0 END)::BIGINT AS n_out_of_order,
+       max(CASE WHEN prev_ts IS NOT NULL AND lag > 0 THEN lag END) / 1000000.0 AS max_lag_seconds
+FROM l GROUP BY topic
+"""
+
 # ---------------------------------------------------------------- tokens and word counts
 
 _TOKENS_SQL = """

@@ -50,6 +50,7 @@ QUERIES = [
     (loads.trailer_fill_by_carrier, loads.TRAILER_FILL_BY_CARRIER_SQL),
     (topics.topic_duplicate_deliveries, topics.TOPIC_DUPLICATE_DELIVERIES_SQL),
     (topics.topic_offset_progress, topics.TOPIC_OFFSET_PROGRESS_SQL),
+    (topics.topic_timestamp_disorder, topics.TOPIC_TIMESTAMP_DISORDER_SQL),
     (topics.chatter_tokens, topics.CHATTER_TOKENS_SQL),
     (topics.chatter_word_count_export, topics.CHATTER_WORD_COUNT_SQL),
     (topics.top_words, topics.TOP_WORDS_SQL),
