@@ -76,3 +76,23 @@ def test_fixed_slices(spark):
     got = df.select(slice_fixed("s", 1, 5), slice_fixed("s", 6, 13), slice_fixed("s", 19, 30), slice_fixed("s", 49, 5)).collect()
     assert tuple(got[0]) == ("12345", "Main Street", "Ward", None)
     assert tuple(got[1]) == ("12", None, None, None)
+
+
+def test_person_update_binds_json_fields_by_name(spark):
+    from rulefold.plans.topics import parse_person_update
+
+    # Made-up update messages: repeated and mixed-case keys, wrong types, broken JSON.
+    cases = [
+        ('{"name": "ann", "age": 41}', ("ann", 41)),
+        ('{"age":1,"age":2,"name":"a"}', ("a", 1)),
+        ('{"Age":3,"NAME":"b"}', ("b", 3)),
+        ('{"name": {"x":1}, "age": 7.0}', (None, None)),
+        ('{"name": "c", "age": "12"}', ("c", None)),
+        ('{"age": 3000000000}', (None, None)),
+        ("[1,2]", (None, None)),
+        ("{bad", (None, None)),
+        (None, (None, None)),
+    ]
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "i int, v string")
+    got = [tuple(r.p) for r in df.select("i", parse_person_update(F.col("v")).alias("p")).orderBy("i").collect()]
+    assert got == [want for _, want in cases]
