@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rulefold.operators import rulesets as rs
 from rulefold.operators.analytics import approx_distinct, tokens, word_count, words

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rulefold.operators import rulesets as rs
 from rulefold.operators.rules import TRACE_COL, apply_rules, explode_change_log, fire_totals, split_valid
