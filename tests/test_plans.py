@@ -52,10 +52,10 @@ def test_dense_rank_windows_only_over_distinct_keys(spark, static_plans):
     df = spark.createDataFrame([(i % 3, i % 17) for i in range(200)], "g int, v int")
     ranked = dense_rank_within(df, ["g"], "v", "r")
     p = plan(ranked)
-    # The window runs over a checkpointed table of distinct keys, joined back to the rows.
-    assert "Window" in p and "Scan ExistingRDD" in p
-    window_part = p[p.index("Window"):]
-    assert "FileScan" not in window_part and "LocalTableScan" not in window_part
+    # The ranks were computed over the distinct keys and written; the rows are only joined
+    # to that table, never windowed.
+    assert "Window" not in p
+    assert "Scan ExistingRDD" in p and "BroadcastHashJoin" in p
 
 
 def test_rule_counts_are_one_partial_and_final_aggregate(spark, root, static_plans):
