@@ -205,6 +205,40 @@ SELECT cid, derived_style, count(*) AS n_obs, count(reported) AS n_reported,
 FROM o GROUP BY 1, 2
 """
 
+
+def traffic_ingest_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per city id: observations, those ingested over an hour and over a day after they
+    were seen, and the largest ingestion lag in seconds.
+
+    The hourly action stream drops observations that arrive later than its lateness
+    bound, so this report tells how much a given bound would lose per city. Exact
+    repeats (same obs_id) are one observation: they are combined by obs_id before the
+    shuffle, then counted per city with a partial and a final aggregate, so a city or
+    a group of copies holding a third of all rows sends one row per task.
+    """
+    obs = _obs(spark, root).select(
+        "obs_id", "cid",
+        (F.unix_micros("ingested_at") - F.unix_micros("observed_at")).alias("lag_us"),
+    ).dropDuplicates(["obs_id"])
+    hour_us, day_us = 3_600_000_000, 86_400_000_000
+    return obs.groupBy("cid").agg(
+        F.count("*").alias("n_obs"),
+        F.count(F.when(F.col("lag_us") > hour_us, 1)).alias("n_late_1h"),
+        F.count(F.when(F.col("lag_us") > day_us, 1)).alias("n_late_1d"),
+        (F.max("lag_us") / F.lit(1_000_000.0)).alias("max_lag_s"),
+    )
+
+
+TRAFFIC_INGEST_LAG_SQL = """
+WITH o AS (
+  SELECT DISTINCT obs_id, cid, epoch_us(ingested_at) - epoch_us(observed_at) AS lag_us FROM traffic_obs)
+SELECT cid, count(*) AS n_obs,
+       count(*) FILTER (WHERE lag_us > 3600000000) AS n_late_1h,
+       count(*) FILTER (WHERE lag_us > 86400000000) AS n_late_1d,
+       max(lag_us) / 1000000.0 AS max_lag_s
+FROM o GROUP BY 1
+"""
+
 # ---------------------------------------------------------------- validation before the rules
 
 KNOWN_LIGHTS = ["green", "red", "yellow"]

@@ -32,6 +32,7 @@ QUERIES = [
     (traffic.traffic_city_lookup, traffic.TRAFFIC_CITY_LOOKUP_SQL),
     (traffic.traffic_action_counts_by_city, traffic.TRAFFIC_ACTION_COUNTS_BY_CITY_SQL),
     (traffic.traffic_style_mismatch, traffic.TRAFFIC_STYLE_MISMATCH_SQL),
+    (traffic.traffic_ingest_lag, traffic.TRAFFIC_INGEST_LAG_SQL),
     (traffic.traffic_quarantine_invalid, traffic.TRAFFIC_QUARANTINE_INVALID_SQL),
     (traffic.traffic_struct_pack, traffic.TRAFFIC_STRUCT_PACK_SQL),
     (traffic.traffic_struct_flatten, traffic.TRAFFIC_STRUCT_FLATTEN_SQL),
