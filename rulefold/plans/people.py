@@ -250,3 +250,57 @@ SELECT person_id, name, age, classification, row_start_dt FROM (
   SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY row_start_dt DESC, source_file DESC) AS rn
   FROM persons) WHERE rn = 1
 """
+
+
+# ---------------------------------------------------------------- version chain checks
+
+
+def persons_version_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Per source file: versions it delivered and those whose validity dates break the chain.
+
+    A person's versions should form one chain: each ``row_end_dt`` is the start of
+    another version of that person, and only the newest version is open (NULL end).
+    Counted per file: open versions, open ones that are not the person's newest,
+    newest ones that are closed, ends not after their start, and ends at which no
+    version of the person starts. The current-person table trusts these dates, so
+    a file with breaks is worth a look before it is merged.
+
+    Copies (same person_id and row_start_dt) are one version, combined before the
+    shuffle. The end check is a left join on (person_id, end) against (person_id,
+    start), so one person's versions spread over many join keys; the newest start
+    per person is a partial and final aggregate joined back on person_id.
+    """
+    versions = _persons(spark, root).select("person_id", "row_start_dt", "row_end_dt", "source_file").dropDuplicates(
+        ["person_id", "row_start_dt"]
+    )
+    starts = versions.select(
+        "person_id", F.col("row_start_dt").alias("row_end_dt"), F.lit(True).alias("end_starts_version")
+    )
+    newest = versions.groupBy("person_id").agg(F.max("row_start_dt").alias("newest_start"))
+    checked = versions.join(starts, ["person_id", "row_end_dt"], "left").join(newest, "person_id")
+    start, end = F.col("row_start_dt"), F.col("row_end_dt")
+    return checked.groupBy("source_file").agg(
+        F.count("*").alias("n_versions"),
+        F.count(F.when(end.isNull(), 1)).alias("n_open"),
+        F.count(F.when(end.isNull() & (start < F.col("newest_start")), 1)).alias("n_open_not_newest"),
+        F.count(F.when(end.isNotNull() & (start == F.col("newest_start")), 1)).alias("n_newest_closed"),
+        F.count(F.when(end <= start, 1)).alias("n_end_not_after_start"),
+        F.count(F.when(end.isNotNull() & F.col("end_starts_version").isNull(), 1)).alias("n_end_starts_nothing"),
+    )
+
+
+PERSONS_VERSION_INTEGRITY_SQL = """
+WITH v AS (SELECT DISTINCT person_id, row_start_dt, row_end_dt, source_file FROM persons),
+newest AS (SELECT person_id, max(row_start_dt) AS newest_start FROM v GROUP BY 1),
+c AS (
+  SELECT v.*, n.newest_start,
+         EXISTS (SELECT 1 FROM v w WHERE w.person_id = v.person_id AND w.row_start_dt = v.row_end_dt) AS end_starts
+  FROM v JOIN newest n USING (person_id))
+SELECT source_file, count(*) AS n_versions,
+       count(*) FILTER (WHERE row_end_dt IS NULL) AS n_open,
+       count(*) FILTER (WHERE row_end_dt IS NULL AND row_start_dt < newest_start) AS n_open_not_newest,
+       count(*) FILTER (WHERE row_end_dt IS NOT NULL AND row_start_dt = newest_start) AS n_newest_closed,
+       count(*) FILTER (WHERE row_end_dt <= row_start_dt) AS n_end_not_after_start,
+       count(*) FILTER (WHERE row_end_dt IS NOT NULL AND NOT end_starts) AS n_end_starts_nothing
+FROM c GROUP BY 1
+"""

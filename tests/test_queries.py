@@ -23,6 +23,7 @@ QUERIES = [
     (people.person_age_guard, people.PERSON_AGE_GUARD_SQL),
     (people.persons_conform, people.PERSONS_CONFORM_SQL),
     (people.persons_current_merge, people.PERSONS_CURRENT_MERGE_SQL),
+    (people.persons_version_integrity, people.PERSONS_VERSION_INTEGRITY_SQL),
     (traffic.traffic_decision_job, traffic.TRAFFIC_DECISION_SQL),
     (traffic.traffic_action_column, traffic.TRAFFIC_ACTION_COLUMN_SQL),
     (traffic.traffic_action_default, traffic.TRAFFIC_ACTION_DEFAULT_SQL),
@@ -150,3 +151,30 @@ def test_forecast_beats_last_value(spark, data_dir):
         "s[0].prediction > s[1].prediction OR s[1].prediction > s[2].prediction OR s[0].prediction < 0"
     )
     assert crossing.count() == 0
+
+
+def test_version_integrity_counts_each_kind_of_break(spark, tmp):
+    from datetime import datetime
+
+    from rulefold.sources.tables import PERSONS
+
+    d = lambda day: datetime(2021, 1, day)
+    rows = [
+        # person 1: a proper chain, its middle version delivered twice
+        (1, None, 1, None, d(1), d(5), "a.csv"),
+        (1, None, 1, None, d(5), d(9), "a.csv"),
+        (1, None, 1, None, d(5), d(9), "a.csv"),
+        (1, None, 1, None, d(9), None, "b.csv"),
+        # person 2: an old version left open
+        (2, None, 1, None, d(1), None, "a.csv"),
+        (2, None, 1, None, d(3), None, "b.csv"),
+        # person 3: the newest version closed
+        (3, None, 1, None, d(2), d(4), "b.csv"),
+        # person 4: an end before its start that points at no version
+        (4, None, 1, None, d(6), d(2), "a.csv"),
+        (4, None, 1, None, d(8), None, "a.csv"),
+    ]
+    spark.createDataFrame(rows, PERSONS).write.parquet(f"{tmp}/persons.parquet")
+    got = {r.source_file: tuple(r)[1:] for r in people.persons_version_integrity(spark, tmp).collect()}
+    # versions, open, open not newest, newest closed, end not after start, end starts nothing
+    assert got == {"a.csv": (5, 2, 1, 0, 1, 1), "b.csv": (3, 2, 0, 1, 0, 1)}
