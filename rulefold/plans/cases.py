@@ -94,6 +94,46 @@ SELECT Id, County, Province_State, Country_Region, Population, Weight, Date, Tar
 """
 
 
+def case_weekly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """New values per country, target and week, over the latest report per natural key.
+
+    Country names are trimmed and lower-cased and targets lower-cased before the latest
+    report is kept, so spelling variants of one country and one target are one series
+    and a correction delivered under another spelling still replaces the first report.
+    Weeks start on Monday, in UTC whatever the session time zone (``week_start`` is a
+    date). Both steps are partial and final aggregates, so a country holding a third of
+    the reports sends one row per task and week.
+    """
+    keyed = _cases(spark, root).select(
+        "Id", "Province_State", "County", "Date", "TargetValue",
+        F.lower(F.trim("Country_Region")).alias("country"), F.lower("Target").alias("target"),
+    )
+    latest = latest_per_key(keyed, ["country", "Province_State", "County", "Date", "target"], ["Id"])
+    day = F.floor(F.unix_seconds(F.col("Date")) / F.lit(86400))
+    # The Unix epoch day 0 is a Thursday; the Monday before it is day -3.
+    week_start = F.date_from_unix_date((F.floor((day + F.lit(3)) / F.lit(7)) * F.lit(7) - F.lit(3)).cast("int"))
+    return latest.groupBy("country", "target", week_start.alias("week_start")).agg(
+        F.count("*").alias("n_reports"), F.sum("TargetValue").alias("total_value")
+    )
+
+
+CASE_WEEKLY_TOTALS_SQL = """
+WITH k AS (
+  SELECT Id, Province_State, County, Date, TargetValue,
+         lower(trim(Country_Region)) AS country_key, lower(Target) AS target_key
+  FROM case_reports),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY country_key, Province_State, County, Date, target_key ORDER BY Id DESC) AS rn
+    FROM k) WHERE rn = 1)
+SELECT country_key AS country, target_key AS target,
+       DATE '1970-01-01' + CAST(floor((floor(epoch(Date) / 86400) + 3) / 7) * 7 - 3 AS INTEGER) AS week_start,
+       count(*) AS n_reports, sum(TargetValue) AS total_value
+FROM latest GROUP BY 1, 2, 3
+"""
+
+
 def case_report_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Feed quality per country: reports, natural keys, keys corrected by a later report,
     and exact repeat deliveries.

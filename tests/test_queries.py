@@ -45,6 +45,7 @@ QUERIES = [
     (cases.case_value_sum_by_country, cases.CASE_VALUE_SUM_BY_COUNTRY_SQL),
     (cases.case_reports_latest, cases.CASE_REPORTS_LATEST_SQL),
     (cases.case_report_corrections, cases.CASE_REPORT_CORRECTIONS_SQL),
+    (cases.case_weekly_totals, cases.CASE_WEEKLY_TOTALS_SQL),
     (cases.case_day_dense_rank, cases.CASE_DAY_DENSE_RANK_SQL),
     (cases.case_india_export_job, cases.CASE_INDIA_EXPORT_JOB_SQL),
     (loads.load_rank_in_bucket, loads.LOAD_RANK_IN_BUCKET_SQL),
