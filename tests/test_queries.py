@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rulefold.operators.joins import null_safe_join
-from rulefold.plans import cases, forecast, loads, people, streams, topics, traffic
+from rulefold.plans import cases, files, forecast, loads, people, streams, topics, traffic
 
 QUERIES = [
     (people.people_band_counts, people.PEOPLE_BAND_COUNTS_SQL),
@@ -51,6 +51,7 @@ QUERIES = [
     (loads.load_rank_in_bucket, loads.LOAD_RANK_IN_BUCKET_SQL),
     (loads.trailer_fill_by_dc, loads.TRAILER_FILL_BY_DC_SQL),
     (loads.trailer_fill_by_carrier, loads.TRAILER_FILL_BY_CARRIER_SQL),
+    (files.landed_feed_profile, files.LANDED_FEED_PROFILE_SQL),
     (topics.topic_duplicate_deliveries, topics.TOPIC_DUPLICATE_DELIVERIES_SQL),
     (topics.topic_offset_progress, topics.TOPIC_OFFSET_PROGRESS_SQL),
     (topics.topic_timestamp_disorder, topics.TOPIC_TIMESTAMP_DISORDER_SQL),
