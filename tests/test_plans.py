@@ -123,6 +123,9 @@ LAYOUT_QUERIES = [
     topics.top_words,
     traffic.traffic_action_counts_by_city,
     people.persons_current_merge,
+    people.persons_version_integrity,
+    traffic.traffic_ingest_lag,
+    cases.case_weekly_totals,
 ]
 
 
