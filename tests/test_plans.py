@@ -115,6 +115,15 @@ def test_latest_per_key_combines_before_the_shuffle(spark, static_plans):
     assert got[0] == (299, "v299") and got[10] == (10, "v10")
 
 
+
+def test_ingest_lag_combines_before_each_shuffle(spark, root, static_plans):
+    p = plan(traffic.traffic_ingest_lag(spark, root))
+    assert p.count("Exchange hashpartitioning") == 2
+    assert p.index("Exchange hashpartitioning(cid") < p.index("partial_count") < p.index("Exchange hashpartitioning(obs_id")
+    assert p.index("Exchange hashpartitioning(obs_id") < p.index("partial_first")
+    assert "ReadSchema: struct<obs_id:bigint,cid:int,observed_at:timestamp,ingested_at:timestamp>" in p
+    assert "Python" not in p
+
 LAYOUT_QUERIES = [
     cases.case_reports_latest,
     cases.case_day_dense_rank,
