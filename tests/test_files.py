@@ -232,3 +232,21 @@ def test_line_index_reads_gzip_files_whole(spark, tmp):
         [("big.txt.gz", i, 2000, f"row {i}") for i in range(2000)] + [("small.txt", 0, 2, "x"), ("small.txt", 1, 2, "y")]
     )
     assert got == want
+
+
+def test_feed_profile_counts_line_ends_and_bytes(spark, tmp):
+    from datetime import datetime
+
+    t = datetime(2024, 3, 1)
+    # Made-up landed files: CRLF, no final line feed, empty, and multi-byte text.
+    bodies = [
+        ("a.csv", "people_csv", "name,age\r\nAnn,3\r\n"),
+        ("b.csv", "people_csv", "name,age\nBo,4"),
+        ("c.csv", "people_csv", ""),
+        ("d.txt", "address_fixed", "Zoë\n"),
+    ]
+    rows = [(p, f, "delimited", ",", 0, 0, True, t, b) for p, f, b in bodies]
+    spark.createDataFrame(rows, LANDED_FILES).write.parquet(f"{tmp}/landed_files.parquet")
+    got = {r.feed: tuple(r)[1:] for r in jobs.landed_feed_profile(spark, tmp).collect()}
+    # files, empty, CRLF, no final line feed, total bytes, largest file in bytes
+    assert got == {"people_csv": (3, 1, 1, 1, 30, 17), "address_fixed": (1, 0, 0, 0, 5, 5)}
