@@ -15,6 +15,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that tasks reach the same store as Spark does."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
