@@ -20,7 +20,7 @@ _FOLDED = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE).astype(np.u
 #: Everything but a-z, A-Z, 0-9 and non-ASCII characters.
 NOT_ALNUM = (_FOLDED < 0x80) & ~np.isin(_FOLDED, [*range(0x30, 0x3A), *range(0x61, 0x7B)])
 
-_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _powers: dict[int, np.ndarray] = {}
 
@@ -91,7 +91,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, A-Z read as a-z if the words fold case."""
-        codes = _CODES[_FOLDED] if self.fold else _CODES
+        codes = BYTE_CODES[_FOLDED] if self.fold else BYTE_CODES
         out = np.empty(len(self), np.uint64)
         at = 0
         while at < len(self):
@@ -139,7 +139,7 @@ def runs(mask: np.ndarray) -> list[tuple[int, int]]:
 
 def distinct_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[list[str], np.ndarray]:
     """The different UTF-8 strings among the spans of ``data``, and for each span which one it is."""
-    h = spans_hash(_CODES[data], start, end) ^ mix((end - start).astype(np.uint64))
+    h = spans_hash(BYTE_CODES[data], start, end) ^ mix((end - start).astype(np.uint64))
     _, first, which = np.unique(h, return_index=True, return_inverse=True)
     raw = data.tobytes()
     return [raw[a:b].decode() for a, b in zip(start[first].tolist(), end[first].tolist())], which
