@@ -53,6 +53,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def bytes_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
+    """Hashes of ascending spans of bytes, worked out for ``SLICE_BYTES`` at a time to bound memory."""
+    out, at = np.empty(len(start), np.uint64), 0
+    while at < len(start):
+        base = start[at]
+        to = max(at + 1, int(np.searchsorted(end, base + SLICE_BYTES, "right")))
+        out[at:to] = spans_hash(codes[data[base : end[to - 1]]], start[at:to] - base, end[at:to] - base)
+        at = to
+    return out
+
+
 def text_slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges whose texts take about ``max_bytes`` together; a longer text has its own."""
     lengths = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
@@ -91,16 +102,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, A-Z read as a-z if the words fold case."""
-        codes = BYTE_CODES[_FOLDED] if self.fold else BYTE_CODES
-        out = np.empty(len(self), np.uint64)
-        at = 0
-        while at < len(self):
-            base = self.start[at]
-            to = max(at + 1, int(np.searchsorted(self.end, base + SLICE_BYTES, "right")))
-            start, end = self.start[at:to] - base, self.end[at:to] - base
-            out[at:to] = spans_hash(codes[self.data[base : self.end[to - 1]]], start, end)
-            at = to
-        return out
+        return bytes_hash(self.data, self.start, self.end, BYTE_CODES[_FOLDED] if self.fold else BYTE_CODES)
 
     def windows(self, n: int, short_whole: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First word, end and row of each window of n consecutive words of one text.
@@ -139,7 +141,7 @@ def runs(mask: np.ndarray) -> list[tuple[int, int]]:
 
 def distinct_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[list[str], np.ndarray]:
     """The different UTF-8 strings among the spans of ``data``, and for each span which one it is."""
-    h = spans_hash(BYTE_CODES[data], start, end) ^ mix((end - start).astype(np.uint64))
+    h = bytes_hash(data, start, end) ^ mix((end - start).astype(np.uint64))
     _, first, which = np.unique(h, return_index=True, return_inverse=True)
     raw = data.tobytes()
     return [raw[a:b].decode() for a, b in zip(start[first].tolist(), end[first].tolist())], which
