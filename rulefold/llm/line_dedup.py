@@ -82,12 +82,13 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part["doc_id"].take(row), part["line"].take(row), pa.array(cut), pa.array(np.concatenate(keys).view(np.int64))], ["doc_id", "line", "cut", "variant"])
 
 
-def _near_repeats(firsts: DataFrame, halves: DataFrame, texts: DataFrame) -> DataFrame:
+def _near_repeats(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """First occurrences (``doc_id``, ``line``) of lines one edit away from an earlier line."""
-    keyed = halves.select("hash1", "hash2", F.explode("halves").alias("half"))
+    keyed = lines.select("hash1", F.explode("halves").alias("half"))
     shared = keyed.groupBy("half").agg(F.min("hash1").alias("one"), F.max("hash1").alias("other")).where("one != other").select("half")
-    suspects = keyed.join(shared, "half").select("hash1", "hash2").distinct().join(firsts, ["hash1", "hash2"]).select("first.*")
-    wanted = reliable_checkpoint(suspects.groupBy("doc_id", "content").agg(F.collect_list("line").alias("lines")))
+    suspects = reliable_checkpoint(keyed.join(broadcast_if_bounded(reliable_checkpoint(shared)), "half", "left_semi").select("hash1").distinct())
+    firsts = lines.join(broadcast_if_bounded(suspects), "hash1", "left_semi").groupBy("hash1", "hash2").agg(F.min(F.struct("doc_id", "line", "content")).alias("first"))
+    wanted = reliable_checkpoint(firsts.select("first.*").groupBy("doc_id", "content").agg(F.collect_list("line").alias("lines")))
     own = texts.join(broadcast_if_bounded(wanted), ["doc_id", "content"]).dropDuplicates(["doc_id", "content"])
     own = own.select("doc_id", F.split("text", "\n", -1).alias("every"), F.explode("lines").alias("line"))
     lines = reliable_checkpoint(own.select("doc_id", "line", F.col("every")[F.col("line")].alias("text")))
@@ -133,10 +134,10 @@ def remove_repeated_lines(documents: DataFrame, keep: list[str]) -> DataFrame:
     # Joins skip NULL ids, so they get the least number here.
     texts = texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(2**63))))
     lines = reliable_checkpoint(texts.mapInArrow(_lines, LINES))
-    firsts = lines.groupBy("hash1", "hash2").agg(F.min(F.struct("doc_id", "line", "content")).alias("first"), F.count("*").alias("n"))
-    near = reliable_checkpoint(_near_repeats(firsts, lines.where(F.size("halves") > 0), texts))
-    again = lines.join(firsts.where("n > 1"), ["hash1", "hash2"]).where("struct(doc_id, line) != struct(first.doc_id, first.line)")
-    gone = again.select("doc_id", "content", "line").union(lines.join(near, ["doc_id", "line"]).select("doc_id", "content", "line"))
+    near = reliable_checkpoint(_near_repeats(lines, texts))
+    repeated = lines.groupBy("hash1", "hash2").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    again = lines.join(broadcast_if_bounded(reliable_checkpoint(repeated)), ["hash1", "hash2"]).where("struct(doc_id, line) != first")
+    gone = again.select("doc_id", "content", "line").union(lines.join(broadcast_if_bounded(near), ["doc_id", "line"]).select("doc_id", "content", "line"))
     removed = reliable_checkpoint(gone.groupBy("doc_id", "content").agg(F.collect_set("line").alias("removed")))
     rows = documents.select(
         F.struct(*[F.col(f"`{c}`") for c in keep]).alias("document"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"),
