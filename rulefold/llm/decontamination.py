@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulefold.llm.frames import with_text
 from rulefold.llm.words import NOT_ALNUM, Words, covered, runs, spans_hash, text_slices
 from rulefold.session import reliable_checkpoint
 
@@ -141,9 +142,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, keep: li
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.col("text").cast("string")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // BENCHMARK_BYTES
-    found = documents.select(
-        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("document"), F.col("text").cast("string"),
-        F.lit(0).cast("long").alias("n_words"), F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("hits"), F.expr("cast(array() as array<string>)").alias("items"),
+    found = with_text(documents, keep).select(
+        "document", "text", F.lit(0).cast("long").alias("n_words"), F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("hits"), F.expr("cast(array() as array<string>)").alias("items"),
     )
     schema = pa.schema([("n_words", pa.int64()), ("hits", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("items", pa.list_(pa.string()))])
     for part in range(parts):

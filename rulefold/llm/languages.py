@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulefold.llm.frames import with_text
 from rulefold.llm.words import Words, text_slices
 
 #: Training reads at most about this many passages of each language, one from a document.
@@ -206,10 +207,7 @@ def identify_languages(documents: DataFrame, model: Model, keep: list[str]) -> D
     ``und`` with score 0, as is everything if the model has seen no language. Repeated rows
     are judged alike; an empty table gives an empty result.
     """
-    rows = documents.select(
-        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("document"), F.col("text").cast("string"),
-        F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)).alias("lettered"),
-    )
+    rows = with_text(documents, keep).withColumn("lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     schema = rows.select("document", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.expr("cast(array() as array<struct<lang:string,words:double>>)").alias("languages")).schema
     return rows.mapInArrow(_identifier(model), schema)
 

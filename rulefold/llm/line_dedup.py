@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulefold.llm.frames import in_small_batches
 from rulefold.llm.words import BYTE_CODES, Words, mix, second_hash, spans_hash, text_slices
 from rulefold.session import broadcast_if_bounded, reliable_checkpoint
 
@@ -130,7 +131,7 @@ def remove_repeated_lines(documents: DataFrame, keep: list[str]) -> DataFrame:
     rows, equal in id and text, count as one document and keep the same lines. An empty
     table gives an empty result.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("content"))
+    texts = in_small_batches(documents).select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("content"))
     # Joins skip NULL ids, so they get the least number here.
     texts = texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(2**63))))
     lines = reliable_checkpoint(texts.mapInArrow(_lines, LINES))

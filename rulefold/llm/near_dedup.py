@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulefold.llm.components import connected_components
+from rulefold.llm.frames import in_small_batches
 from rulefold.llm.words import Words, mix, spans_hash, text_slices
 from rulefold.session import broadcast_if_bounded, reliable_checkpoint
 
@@ -154,7 +155,7 @@ def near_duplicate_components(documents: DataFrame, shingle: int = SHINGLE_WORDS
     document and in one component. An empty table gives an empty result. Only ``doc_id``
     and ``text`` are read.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = in_small_batches(documents).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     summary = reliable_checkpoint(texts.mapInArrow(_summaries(shingle, False), SUMMARY))
     same = ["n_shingles", "sum1", "sum2"]
     linked = summary.where("doc_id is not null and n_shingles > 0")

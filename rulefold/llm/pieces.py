@@ -22,13 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rulefold.llm.words import distinct_spans, gather, text_slices
+from rulefold.llm.frames import with_text
+from rulefold.llm.words import SLICE_BYTES, SpanEncoder, gather, text_slices
 
 MARK = "▁"
-#: Text encoded at once: the more, the fewer words come up again later.
-TOGETHER_BYTES = 12 * 1024 * 1024
 #: Pairs of pieces of which a worker remembers whether they may follow each other.
-PAIRS = 262_144
+PAIRS = 131_072
 
 
 class Transducer:
@@ -47,6 +46,8 @@ class Transducer:
         self.run = max(len(p) for p in self.arcs if not p.strip(MARK))
         self.follows = lru_cache(PAIRS)(lambda a, b: self.merged(a + b) == [a, b])
 
+        self.words = SpanEncoder(lambda words: [self.path(w) for w in words])
+
         text = [b""] * size
         for piece, i in self.ids.items():
             text[i] = piece.replace(MARK, " ").encode()
@@ -121,10 +122,7 @@ class Transducer:
         # A mark in the text itself, which ends in byte 81, joins the spaces after it.
         space = data == 0x20
         start = np.union1d(np.flatnonzero(space[1:] & ~space[:-1] & (data[:-1] != 0x81)) + 1, offsets[:-1][full])
-        words, which = distinct_spans(data, start, np.append(start[1:], len(data)))
-        paths = [self.path(w) for w in words]
-        bounds = np.concatenate(([0], np.cumsum([len(p) for p in paths])))
-        ids, ends = gather(np.fromiter((i for p in paths for i in p), np.int32, bounds[-1]), bounds, which)
+        ids, ends = self.words(data, start, np.append(start[1:], len(data)))
         return ids, ends[np.searchsorted(start, offsets)]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
@@ -144,9 +142,11 @@ def _encoder(model_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = compiled(model_file)
         for batch in batches:
-            for at, to in text_slices(batch["text"], TOGETHER_BYTES):
-                ids, bounds = model.encode(batch["text"].slice(at, to - at))
-                yield pa.record_batch([batch["document"].slice(at, to - at), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))], ["document", "ids"])
+            for at, to in text_slices(batch["text"], 2 * SLICE_BYTES):
+                texts = batch["text"].slice(at, to - at)
+                ids, bounds = model.encode(texts)
+                same = [a == (b.as_py() or b"") for a, b in zip(model.decode(ids, bounds), texts.cast(pa.binary()))]
+                yield pa.record_batch([batch["document"].slice(at, to - at), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids)), pa.array(same, pa.bool_())], ["document", "ids", "round_trip"])
 
     return encode
 
@@ -154,12 +154,12 @@ def _encoder(model_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 def encode_pieces(documents: DataFrame, model_file: str, keep: list[str]) -> DataFrame:
     """Encode each whole text: ``document``, a struct of the columns named in ``keep``, and its ``ids``.
 
-    The ids equal those of the SentencePiece library for the same byte-pair model; no
+    ``round_trip`` tells whether decoding the ids gives the text again. The ids equal those of the SentencePiece library for the same byte-pair model; no
     begin or end ids are added. NULL and empty texts have no ids. Repeated rows are encoded
     alike, and an empty table gives an empty result. All executors must have the model file.
     """
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("document"), F.col("text").cast("string"))
-    return rows.mapInArrow(_encoder(model_file), rows.select("document", F.expr("cast(array() as array<int>)").alias("ids")).schema)
+    rows = with_text(documents, keep)
+    return rows.mapInArrow(_encoder(model_file), rows.select("document", F.expr("cast(array() as array<int>)").alias("ids"), F.lit(True).alias("round_trip")).schema)
 
 
 def _decoder(model_file: str, column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -193,6 +193,5 @@ def model_path(model_file: str | None = None) -> str:
 
 def document_pieces(spark: SparkSession, sf_dir: str, model_file: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether decoding them returns its text."""
-    documents = spark.read.parquet(f"{sf_dir}/documents.parquet").withColumn("digest", F.xxhash64(F.coalesce("text", F.lit(""))))
-    decoded = decode_pieces(encode_pieces(documents, model_path(model_file), ["doc_id", "digest"]), model_path(model_file))
-    return decoded.select("document.doc_id", F.size("ids").cast("long").alias("n_tokens"), (F.xxhash64("text") == F.col("document.digest")).alias("round_trip"), "ids")
+    encoded = encode_pieces(spark.read.parquet(f"{sf_dir}/documents.parquet"), model_path(model_file), ["doc_id"])
+    return encoded.select("document.doc_id", F.size("ids").cast("long").alias("n_tokens"), "round_trip", "ids")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulefold.llm.frames import in_small_batches
 from rulefold.llm.words import SPACE, Words, covered, spans_hash, text_slices
 from rulefold.session import reliable_checkpoint
 
@@ -94,7 +95,7 @@ def judge_documents(documents: DataFrame, host: str = "source") -> DataFrame:
     none and is rejected. NULL hosts are one host. Repeated rows are judged alike and all
     returned. Only ``doc_id``, ``text`` and the host column are read.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), F.col(f"`{host}`").cast("string").alias("host"), F.xxhash64("text").alias("content"), F.col("text").cast("string"))
+    rows = in_small_batches(documents).select(F.col("doc_id").cast("long"), F.col(f"`{host}`").cast("string").alias("host"), F.xxhash64("text").alias("content"), F.col("text").cast("string"))
     measured = reliable_checkpoint(rows.mapInArrow(_measured, MEASURES).withColumn("row", F.monotonically_increasing_id()))
     lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"), "content", F.inline("lines"))
     texts = measured.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(F.count_distinct("content").alias("texts"))

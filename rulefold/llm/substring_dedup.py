@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulefold.llm.frames import in_small_batches
 from rulefold.llm.words import Words, covered, runs, second_hash, spans_hash, text_slices
 
 WINDOW_WORDS = 20
@@ -143,7 +144,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     repeated rows one stays whole. An empty table gives an empty result. Only ``doc_id``
     and ``text`` are read; other columns are ignored whatever their names.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    documents = in_small_batches(documents).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     piece, buckets = id_pieces(documents)
     pieces = documents.withColumn("piece", piece)
     sent = pieces.groupBy("piece").applyInArrow(_sender(window, buckets), "piece int, bucket int, hashes binary")

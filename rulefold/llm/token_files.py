@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rulefold.llm.words import SPACE, distinct_spans, gather, text_slices
+from rulefold.llm.frames import in_small_batches
+from rulefold.llm.words import SLICE_BYTES, SPACE, SpanEncoder, text_slices
 from rulefold.session import broadcast_if_bounded, work_dir
 
 END_ID = 2
@@ -45,7 +47,15 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(SPACE[data[1:]] & solid[:-1]) + 1
 
 
-def encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+@cache
+def word_encoder(tokenizer_file: str) -> SpanEncoder:
+    """Encodes words with a tokenizer file, loaded once in each worker."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True
+    return SpanEncoder(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+
+def encode_texts(texts: pa.Array, words: SpanEncoder) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and each text's bounds; each different word is encoded once."""
     texts = texts.fill_null("").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
@@ -56,22 +66,17 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
     start = np.union1d(_cuts(data), offsets[:-1])
     start = start[start < len(data)]
-    strings, which = distinct_spans(data, start, np.append(start[1:], len(data)))
-    encoded = [x.ids for x in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-    bounds = np.concatenate(([0], np.cumsum([len(x) for x in encoded])))
-    ids, ends = gather(np.fromiter((i for x in encoded for i in x), np.int32, bounds[-1]), bounds, which)
+    ids, ends = words(data, start, np.append(start[1:], len(data)))
     return ids, ends[np.searchsorted(start, offsets)]
 
 
 def _encoder(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        before = 0
+        words, before = word_encoder(path), 0
         for batch in batches:
-            for at, to in text_slices(batch["text"], 2 * FILE_BYTES // 4):
-                ids, bounds = encode_texts(batch["text"].slice(at, to - at), tokenizer)
+            for at, to in text_slices(batch["text"], 2 * SLICE_BYTES):
+                ids, bounds = encode_texts(batch["text"].slice(at, to - at), words)
                 ids = np.insert(ids, bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))
                 yield pa.record_batch({
@@ -92,7 +97,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     table gives no rows. Strings of special tokens in a text are ordinary text. Only
     ``doc_id`` and ``text`` are read.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = in_small_batches(documents).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     files = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // FILE_BYTES
     ordered = rows.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
     tokens = ordered.mapInArrow(_encoder(tokenizer_file, end_id), TOKENS).withColumn("file", F.spark_partition_id())

@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulefold.llm.frames import in_small_batches
 from rulefold.session import broadcast_if_bounded, reliable_checkpoint, work_dir
 from rulefold.sources.fs import mkdirs, qualified
 
@@ -120,7 +121,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     largest page_id are stored each. An empty table gives an empty index. Other columns are
     ignored. ``path`` must be a folder that all executors share.
     """
-    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string").cast("binary").alias("html"))
+    pages = in_small_batches(pages).select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string").cast("binary").alias("html"))
     large = pages.where(F.octet_length("html") >= REVISIT_BYTES).select("page_id", F.sha1("html").alias("digest"))
     digests = reliable_checkpoint(large)
     kept = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1 and refers_to is not null")

@@ -6,13 +6,15 @@ so UTF-8 texts can be scanned byte by byte without decoding them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
+#: Spans that are Python strings and lists at the same time.
+SPANS_TOGETHER = 16_384
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 _BYTE = np.arange(256, dtype=np.uint8)
@@ -139,16 +141,42 @@ def runs(mask: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def distinct_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """The different UTF-8 strings among the spans of ``data``, and for each span which one it is."""
-    h = bytes_hash(data, start, end) ^ mix((end - start).astype(np.uint64))
-    _, first, which = np.unique(h, return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    return [raw[a:b].decode() for a, b in zip(start[first].tolist(), end[first].tolist())], which
-
-
 def gather(values: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate the lists ``values[bounds[i]:bounds[i + 1]]`` for each i of ``which``; with the result's bounds."""
     sizes = np.diff(bounds)[which]
     ends = np.concatenate(([0], np.cumsum(sizes)))
     return values[np.repeat(bounds[:-1][which] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+
+class SpanEncoder:
+    """Encodes spans of text as lists of ids, each different span once; up to ``limit`` are remembered."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 1_000_000):
+        self.encode, self.limit = encode, limit
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def __call__(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ascending spans of UTF-8 ``data`` in a row, and the bounds of each span's."""
+        h = bytes_hash(data, start, end) ^ mix((end - start).astype(np.uint64))
+        h, first, which = np.unique(h, return_index=True, return_inverse=True)
+        if len(self.known) + len(h) > self.limit:
+            self.forget()
+        at = np.searchsorted(self.known, h)
+        new = np.ones(len(h), bool)
+        new[at < len(self.known)] = self.known[at[at < len(self.known)]] != h[at < len(self.known)]
+        raw, own = data.tobytes(), first[new]
+        ids, sizes = [self.ids], []
+        for i in range(0, len(own), SPANS_TOGETHER):
+            some = own[i : i + SPANS_TOGETHER]
+            lists = self.encode([raw[a:b].decode() for a, b in zip(start[some].tolist(), end[some].tolist())])
+            sizes += [len(x) for x in lists]
+            ids.append(np.fromiter((i for x in lists for i in x), np.int32))
+        self.places = np.insert(self.places, at[new], len(self.bounds) - 1 + np.arange(len(own)))
+        self.known = np.insert(self.known, at[new], h[new])
+        self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(sizes, dtype=np.int64)))
+        self.ids = np.concatenate(ids)
+        return gather(self.ids, self.bounds, self.places[np.searchsorted(self.known, h)][which])
