@@ -1,0 +1,72 @@
+"""Shards, web archives and the pipeline."""
+
+from __future__ import annotations
+
+import hashlib
+from collections import defaultdict
+
+import corpus_pipeline
+import numpy as np
+
+from rulefold.llm import sharding, warc
+
+
+def test_shards_have_exact_sizes_and_gapless_slots(documents, monkeypatch):
+    monkeypatch.setattr(sharding, "BLOCK_ROWS", 20)
+    got = sharding.shuffle_into_shards(documents).collect()
+    slots = defaultdict(list)
+    for r in got:
+        slots[r.shard].append(r.slot)
+    assert len(got) == documents.count() and set(slots) == set(range(8))
+    assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert got[0].document.asDict().keys() == set(documents.columns)
+    assert sharding.shuffle_into_shards(documents.where("false")).count() == 0
+
+
+def test_communication_matrix_is_exact_and_uniform(monkeypatch):
+    drawn = np.array([sharding.communication_matrix([40, 0, 25], 4, seed) for seed in range(2000)])
+    assert (drawn.sum(2) == [40, 0, 25]).all() and (drawn.sum(1) == [17, 16, 16, 16]).all()
+    # The variance of a hypergeometric count: n K/N (1 - K/N) (N - n)/(N - 1).
+    n, k, total = 40, 16, 65
+    assert abs(drawn[:, 0, 1].var() - n * k / total * (1 - k / total) * (total - n) / (total - 1)) < 0.4
+    monkeypatch.setattr(sharding, "MOST_ROWS", 30)
+    assert (sharding.communication_matrix([40, 0, 25], 4, 1).sum(0) == [17, 16, 16, 16]).all()
+
+
+def test_archives_return_every_page(spark, tmp, monkeypatch):
+    monkeypatch.setattr(warc, "READ_RECORDS", 3)
+    rows = [(i, f"http://a.example/{i}", "é" * (400 + i // 3 * 200), "f") for i in range(12)]
+    rows += [(20, None, None, "f"), (21, "http://b.example/a b\r\nc", "", "f"), (None, "u", "é" * 1000, "f"), (11, "http://a.example/11", rows[11][2], "f")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, file string").repartition(3)
+    warc.write_archives(pages, f"{tmp}/w")
+    got = warc.read_records(warc.read_index(spark, f"{tmp}/w"), f"{tmp}/w").collect()
+    last = {}
+    for page_id, _, html, _ in rows:
+        last[html] = max(last.get(html, -1), -1 if page_id is None else page_id)
+    expected = []
+    for page_id, _, html, _ in rows:
+        data = (html or "").encode()
+        other = last[html] if len(data) >= 1000 and last[html] != page_id else None
+        expected.append((page_id, len(data), hashlib.sha1(data).hexdigest(), other, None if other is not None else data))
+    same = lambda r: str(r)
+    assert sorted(((r.page_id, r.payload_bytes, r.payload_digest, r.refers_to, None if r.payload is None else bytes(r.payload)) for r in got), key=same) == sorted(expected, key=same)
+    some = warc.read_index(spark, f"{tmp}/w").where("page_id in (2, 9)")
+    assert {r.page_id for r in warc.read_records(some, f"{tmp}/w").collect()} == {2, 9}
+
+
+def test_pipeline_stages_keep_the_columns(spark, documents, data_dir):
+    root = f"{data_dir}/sf0.001"
+    docs = documents
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, root).collect(), docs.schema)
+        assert docs.columns == documents.columns and docs.count() > 0
+        assert stage(spark, docs.where("false"), root).count() == 0
+    out = corpus_pipeline.STAGES[-1][1](spark, docs, root)
+    assert out.where("size(ids) = 0").count() == 0
+
+
+def test_pipeline_runs_over_a_whole_table(spark, data_dir):
+    out = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
+    total = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").count()
+    assert 0.7 * total < out.count() <= total
