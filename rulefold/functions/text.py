@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 # Word characters are ASCII letters, digits and underscore (Java's default \w), so an
 # accented letter ends a word.
-TRAILING_NON_WORD = r"\W+\z"
+# The lookbehind and the possessive run keep the search linear: each run is tried once.
+TRAILING_NON_WORD = r"(?<!\W)\W++\z"
 NON_WORD = r"\W"
 
 
@@ -73,7 +74,7 @@ def split_fields(line: Column | str, sep: Column | str) -> Column:
     """
     line = _col(line)
     q = _quoted(sep)
-    stripped = F.regexp_replace(line, F.concat(F.lit("(?:"), q, F.lit(r")+\z")), F.lit(""))
+    stripped = F.regexp_replace(line, F.concat(F.lit("(?<!"), q, F.lit(")(?:"), q, F.lit(r")++\z")), F.lit(""))
     return F.when(line == F.lit(""), F.array(F.lit(""))).when(
         stripped == F.lit(""), F.array().cast("array<string>")
     ).otherwise(F.split(stripped, q, -1))
@@ -87,7 +88,8 @@ def split_all_fields(line: Column | str, sep: Column | str) -> Column:
 def pad_fields(fields: Column, width: Column | int) -> Column:
     """Exactly ``width`` fields: missing ones are NULL, extra ones are ignored."""
     width = F.lit(width) if isinstance(width, int) else width
-    return F.transform(F.sequence(F.lit(1), width), lambda i: F.get(fields, i - 1))
+    padded = F.transform(F.sequence(F.lit(1), F.greatest(width, F.lit(1))), lambda i: F.get(fields, i - 1))
+    return F.when(width > 0, padded).otherwise(F.array().cast("array<string>"))
 
 
 def strict_int(s: Column | str) -> Column:
@@ -96,7 +98,7 @@ def strict_int(s: Column | str) -> Column:
     Unlike a cast, this refuses decimals such as ``12.7``, padding, and words.
     """
     s = _col(s)
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("int"))
 
 
 def slice_fixed(line: Column | str, start: int, width: int) -> Column:

@@ -66,6 +66,7 @@ def upsert_latest(
     current = spark.read.parquet(f"{target}/{versions[-1]}") if versions else None
     rows = batch if current is None else current.unionByName(batch.select(*current.columns))
     merged = latest_per_key(rows, keys, order)
-    n = int(versions[-1][2:]) + 1 if versions else 1
+    # An interrupted merge leaves a folder without a marker; its number is not used again.
+    n = 1 + max((int(name[2:]) for name in fs.list_names(spark, target) if name.startswith("v=")), default=0)
     merged.write.mode("error").parquet(f"{target}/v={n:010d}")
     return spark.read.parquet(f"{target}/v={n:010d}")

@@ -53,15 +53,15 @@ def cast_by_position(df: DataFrame, schema: StructType) -> DataFrame:
 def case_variant_range(c: Column, value: str) -> Column | None:
     """A range holding every string whose lower case equals ``value``'s, or None.
 
-    Apart from ASCII itself, only two code points lower-case to text containing ASCII:
-    the Kelvin sign (to ``k``) and the dotted capital I (to ``i`` plus a combining
-    dot, never pure ASCII). So for an ASCII value without ``k``, every match has the
+    Apart from ASCII itself, three code points fold to text containing ASCII: the Kelvin
+    sign (to ``k``), the long s (to ``s``) and the dotted capital I (to ``i`` plus a
+    combining dot, never pure ASCII). So for an ASCII value without ``k`` and ``s``, every match has the
     value's length and, position by position, its upper- or lower-case character, and
     therefore lies between the upper- and lower-case forms in binary order. Unlike
     ``lower(c) = v``, this range reaches Parquet, whose statistics can skip row groups.
     """
     low = value.lower()
-    if not value.isascii() or "k" in low:
+    if not value.isascii() or "k" in low or "s" in low:
         return None
     return (c >= F.lit(value.upper())) & (c <= F.lit(low))
 
@@ -69,7 +69,7 @@ def case_variant_range(c: Column, value: str) -> Column | None:
 def equals_ignore_case(c: Column | str, value: str) -> Column:
     """Equality that ignores case only: no trimming, and NULL never matches."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.lower(c) == F.lit(value.lower()), F.lit(False))
+    return F.coalesce(F.translate(F.lower(c), "ſ", "s") == F.lit(value.lower().replace("ſ", "s")), F.lit(False))
 
 
 def filter_ignore_case(df: DataFrame, conditions: Mapping[str, str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulefold.operators.analytics import approx_quantiles, dense_rank_within, describe_columns
@@ -248,3 +248,37 @@ SELECT Country_Region AS country, Population AS population, Weight AS weight, Da
        Target AS target, TargetValue AS targetValue
 FROM case_reports WHERE lower(Country_Region) = 'india' AND lower(Target) = 'confirmedcases'
 """
+
+
+def case_incidence_7day(spark: SparkSession, root: str) -> DataFrame:
+    """New values of the last seven days per region, day and target, also per 100,000 inhabitants.
+
+    Only the latest report of each region, day and target counts. One region has one row a
+    day, so its window stays small however many regions report.
+    """
+    cases = read_table(spark, root, "case_reports", CASE_REPORTS).select(
+        "Id", F.lower(F.trim("Country_Region")).alias("country"), F.col("Province_State").alias("province"), F.col("County").alias("county"),
+        F.lower("Target").alias("target"), F.floor(F.unix_seconds("Date") / 86400).cast("int").alias("day"),
+        F.col("Population").alias("population"), "TargetValue",
+    )
+    region = ["country", "province", "county", "target"]
+    latest = latest_per_key(cases, [*region, "day"], ["Id"])
+    week = Window.partitionBy(*region).orderBy("day").rangeBetween(-6, 0)
+    summed = latest.withColumn("new_7d", F.sum("TargetValue").over(week))
+    per_100k = F.when(F.col("population") != 0, F.col("new_7d") * 100000 / F.col("population"))
+    return summed.select(*region, F.date_from_unix_date("day").alias("date"), "population", "new_7d", per_100k.alias("per_100k"))
+
+
+CASE_INCIDENCE_7DAY_SQL = """
+WITH k AS (
+  SELECT Id, lower(trim(Country_Region, ' ')) AS country, Province_State AS province, County AS county,
+         lower(Target) AS target, Date::TIMESTAMP::DATE AS date, Population AS population, TargetValue AS v
+  FROM case_reports),
+r AS (SELECT DISTINCT ON (country, province, county, target, date) * FROM k
+      ORDER BY country, province, county, target, date, Id DESC),
+s AS (SELECT *, sum(v) OVER (PARTITION BY country, province, county, target ORDER BY date
+                             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS new_7d FROM r)
+SELECT country, province, county, target, date, population, new_7d,
+       CASE WHEN population <> 0 THEN new_7d * 100000 / population END AS per_100k
+FROM s
+"""

@@ -1,8 +1,8 @@
 """Quantile forecasts of daily case values for the days after a cutoff.
 
 Model: each region's last known daily value, scaled by growth ratios learned from
-the training period. For every training day ``o`` in the last weeks before the cutoff
-and every horizon ``h`` of 1 to 14 days, the ratio ``y[o+h] / max(y[o], 1)`` is one
+the training period. For every training day ``o`` before the cutoff and every horizon
+``h`` that the rows to score need, the ratio ``y[o+h] / max(y[o], 1)`` is one
 sample; the 5th, 50th and 95th percentiles of the samples per target and horizon
 are the model. A forecast ``h`` days after a region's last training value is
 ``max(0, max(last, 1) * ratio_q(h))``, so the three quantiles never cross.
@@ -27,13 +27,11 @@ from rulefold.sources.tables import CASE_REPORTS, read_table
 REGION = ["Country_Region", "Province_State", "County", "target_key"]
 LEVELS = [0.05, 0.5, 0.95]
 CUTOFF = datetime(2020, 5, 28, tzinfo=timezone.utc)
-MAX_HORIZON = 14
-HISTORY_DAYS = 28
 
 
 def deduplicated(cases: DataFrame) -> DataFrame:
     """Latest report per region, day and target, with targets compared ignoring case."""
-    keyed = cases.withColumn("target_key", F.lower("Target"))
+    keyed = cases.select("Id", "Country_Region", "Province_State", "County", "Date", F.lower("Target").alias("target_key"), "TargetValue")
     return latest_per_key(keyed, ["Country_Region", "Province_State", "County", "Date", "target_key"], ["Id"])
 
 
@@ -43,12 +41,12 @@ def with_day(df: DataFrame, cutoff: datetime) -> DataFrame:
     return df.withColumn("day", F.floor(seconds / F.lit(86400)).cast("int"))
 
 
-def ratio_model(train: DataFrame, history_days: int = HISTORY_DAYS, max_h: int = MAX_HORIZON) -> DataFrame:
-    """Percentiles of ``y[o+h] / max(y[o], 1)`` per target and horizon, from recent origins."""
+def ratio_model(train: DataFrame, horizons: list[int]) -> DataFrame:
+    """Percentiles of ``y[o+h] / max(y[o], 1)`` per target and horizon, from every training day."""
     known = train.where(F.col("TargetValue").isNotNull()).select(*REGION, "day", F.col("TargetValue").alias("y"))
-    origins = known.where(F.col("day") >= -(history_days + max_h)).select(
+    origins = known.select(
         *REGION, F.col("day").alias("o"), F.col("y").alias("y0"),
-        F.explode(F.sequence(F.lit(1), F.lit(max_h))).alias("h"),
+        F.explode(F.array(*map(F.lit, horizons))).alias("h"),
     ).withColumn("day", F.col("o") + F.col("h"))
     pairs = null_safe_join(origins, known.select(*REGION, "day", F.col("y").alias("y1")), REGION + ["day"])
     ratios = pairs.select("target_key", "h", (F.col("y1") / F.greatest(F.col("y0"), F.lit(1.0))).alias("r"))
@@ -61,20 +59,25 @@ def forecast(cases: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     # written once, they are not deduplicated three times.
     rows = reliable_checkpoint(with_day(deduplicated(cases), cutoff))
     train, test = rows.where(F.col("day") < 0), rows.where(F.col("day") >= 0)
-    # One row per target and horizon: written once, then counted and broadcast.
-    model = broadcast_if_bounded(reliable_checkpoint(ratio_model(train)))
     last = latest_per_key(
         train.where(F.col("TargetValue").isNotNull()).select(*REGION, "day", F.col("TargetValue").alias("last")),
         REGION, ["day"],
     ).withColumnRenamed("day", "last_day")
     joined = null_safe_join(test.select("Id", *REGION, "day"), last, REGION, how="left")
-    joined = joined.withColumn(
-        "h", F.least(F.greatest(F.col("day") - F.coalesce("last_day", F.lit(-1)), F.lit(1)), F.lit(MAX_HORIZON))
-    ).withColumn("level", F.greatest(F.coalesce(F.col("last"), F.lit(0.0)), F.lit(1.0)))
+    joined = reliable_checkpoint(
+        joined.withColumn("h", F.col("day") - F.coalesce("last_day", F.lit(-1)))
+        .withColumn("level", F.greatest(F.coalesce(F.col("last"), F.lit(0.0)), F.lit(1.0)))
+    )
+    # Days between reports: a few dozen different numbers, whatever the number of regions.
+    horizons = sorted(r["h"] for r in joined.select("h").distinct().collect())
+    if not horizons:
+        return joined.select("Id", F.lit(0.0).alias("q"), F.lit(0.0).alias("prediction"))
+    # One row per target and horizon: written once, then counted and broadcast.
+    model = broadcast_if_bounded(reliable_checkpoint(ratio_model(train, horizons)))
     scored = joined.join(model, ["target_key", "h"], "left")
     qs = F.array(*[F.lit(q) for q in LEVELS])
     preds = F.transform(
-        qs, lambda q, i: F.struct(q.alias("q"), F.greatest(F.coalesce(F.col("level") * F.col("ratios")[i], F.lit(0.0)), F.lit(0.0)).alias("prediction"))
+        qs, lambda q, i: F.struct(q.alias("q"), F.greatest(F.coalesce(F.col("level") * F.col("ratios")[i], F.col("level")), F.lit(0.0)).alias("prediction"))
     )
     return scored.select("Id", F.inline(preds))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -304,3 +304,27 @@ SELECT source_file, count(*) AS n_versions,
        count(*) FILTER (WHERE row_end_dt IS NOT NULL AND NOT end_starts) AS n_end_starts_nothing
 FROM c GROUP BY 1
 """
+
+
+def person_band_changes(spark: SparkSession, root: str) -> DataFrame:
+    """When people moved from one age band to another, between consecutive valid versions.
+
+    Versions without a valid age are passed over. A person has few versions, so the window
+    over one person stays small however large the feed is.
+    """
+    versions = read_table(spark, root, "persons", PERSONS).select("person_id", "row_start_dt", "age").where("age >= 0").distinct()
+    banded = apply_rules(versions.withColumn("classification", F.lit(None).cast("string")), rs.age_bands())
+    before = F.lag("classification").over(Window.partitionBy("person_id").orderBy("row_start_dt"))
+    return banded.withColumn("from_band", before).where(F.col("from_band") != F.col("classification")).select(
+        "person_id", F.col("row_start_dt").alias("changed_at"), "from_band", F.col("classification").alias("to_band")
+    )
+
+
+PERSON_BAND_CHANGES_SQL = """
+WITH v AS (
+  SELECT DISTINCT person_id, row_start_dt, CASE WHEN age < 5 THEN 'INFANT' WHEN age < 18 THEN 'CHILD'
+         WHEN age < 60 THEN 'ADULT' ELSE 'SENIOR' END AS band
+  FROM persons WHERE age >= 0),
+b AS (SELECT *, lag(band) OVER (PARTITION BY person_id ORDER BY row_start_dt) AS from_band FROM v)
+SELECT person_id, row_start_dt AS changed_at, from_band, band AS to_band FROM b WHERE from_band <> band
+"""

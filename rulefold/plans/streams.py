@@ -14,15 +14,25 @@ from pyspark.sql import functions as F
 from rulefold.operators.merge import read_current
 from rulefold.plans.topics import CHATTER, PEOPLE_UPDATES, TRAFFIC_SIGNALS, parse_person_update
 from rulefold.session import work_dir
+from rulefold.sources import fs
+from rulefold.sources.tables import table_path
 from rulefold.streaming import jobs, sinks
 from rulefold.streaming.lines import read_line_stream
 from rulefold.streaming.topics import decode, read_recorded_topic_stream, render
 
-TOPIC_TABLE_GLOB = "topic_messages.parquet"
-
 
 def _topic_stream(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    return decode(read_recorded_topic_stream(spark, root, topic, file_glob=TOPIC_TABLE_GLOB))
+    """The recorded topic table as a stream, whether it is one file or a folder of part files."""
+    table = table_path(root, "topic_messages")
+    if fs.is_folder(spark, table):
+        return decode(read_recorded_topic_stream(spark, table, topic))
+    folder, name = table.rsplit("/", 1)
+    return decode(read_recorded_topic_stream(spark, folder, topic, file_glob=name))
+
+
+def _read_sink(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """What a stream has written to ``path``; without any batch, an empty frame shaped as ``like``."""
+    return spark.read.parquet(path) if fs.exists(spark, path) else spark.createDataFrame([], like.schema)
 
 
 def word_count_stream(spark: SparkSession, root: str, mode: str, base: str | None = None) -> DataFrame:
@@ -45,11 +55,11 @@ def stream_word_count_update(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_stream_word_count(
-    spark: SparkSession, folder: str, base: str, mode: str = "complete", max_files: int | None = 1
+    spark: SparkSession, folder: str, base: str, mode: str = "complete", max_files: int | None = None
 ) -> DataFrame:
     """Running word count over text files arriving in ``folder``; returns the counts so far.
 
-    Each micro-batch reads at most ``max_files`` new files. The checkpoint under
+    Each micro-batch reads all new files, or at most ``max_files`` of them. The checkpoint under
     ``base`` holds the counts and the files already read, so running again after
     more files arrive continues the count.
     """
@@ -66,7 +76,7 @@ def topic_consume_render(spark: SparkSession, root: str, topic: str = CHATTER) -
         F.col("partition").alias("kpartition"), F.col("offset").alias("koffset"), render().alias("rendered")
     )
     sinks.start(rendered, f"{base}/checkpoint", sink_path=f"{base}/sink").awaitTermination()
-    return spark.read.parquet(f"{base}/sink")
+    return _read_sink(spark, f"{base}/sink", rendered)
 
 
 TOPIC_CONSUME_RENDER_SQL = """
@@ -80,7 +90,7 @@ def traffic_topic_decisions(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "signal_decisions")
     decided = jobs.signal_decisions(_topic_stream(spark, root, TRAFFIC_SIGNALS))
     sinks.start(decided, f"{base}/checkpoint", sink_path=f"{base}/sink").awaitTermination()
-    return spark.read.parquet(f"{base}/sink")
+    return _read_sink(spark, f"{base}/sink", decided)
 
 
 TRAFFIC_TOPIC_DECISIONS_SQL = """
@@ -109,7 +119,10 @@ def people_updates_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
     target = f"{base}/table"
     writer = sinks.upsert_writer(target, ["msg_key"], ["msg_ts", "kpartition", "koffset"], _prepare_updates)
     sinks.start(_topic_stream(spark, root, PEOPLE_UPDATES), f"{base}/checkpoint", for_each_batch=writer).awaitTermination()
-    return read_current(spark, target).select("msg_key", "name", "age", "msg_ts")
+    current = read_current(spark, target)
+    if current is None:
+        current = spark.createDataFrame([], "msg_key string, name string, age int, msg_ts timestamp")
+    return current.select("msg_key", "name", "age", "msg_ts")
 
 
 PEOPLE_UPDATES_UPSERT_STREAM_SQL = """

@@ -198,7 +198,12 @@ def parse_person_update(value: F.Column) -> F.Column:
     32-bit range; anything else, and broken JSON, gives NULL fields instead of failing
     or dropping the record.
     """
-    fields = F.from_json(value, "map<string,variant>", {"mode": "PERMISSIVE"})
+    # The parser stops at the end of the first value. Text after it, or a bracket too many,
+    # breaks at least one of two wrappings.
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,variant>>", strict)
+    boxed = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), "struct<v:map<string,variant>>", strict)
+    fields = F.when((F.size(listed) == 1) & boxed["v"].isNotNull(), listed[0])
     name, age = _json_field(fields, "name"), _json_field(fields, "age")
     return F.struct(
         F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string")).alias("name"),

@@ -6,11 +6,13 @@ projections; the jobs that count are one partial/final aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulefold.operators import rulesets as rs
-from rulefold.operators.rules import TRACE_COL, apply_rules, explode_change_log, fire_totals, split_valid
+from rulefold.operators.rules import TRACE_COL, Rule, apply_rules, explode_change_log, fire_totals, split_valid
 from rulefold.operators.shape import flatten, lookup_with_default, pack
 from rulefold.session import work_dir
 from rulefold.sources.sinks import ROUND_TRIP_OPTIONS, read_csv_round_trip, write_single_csv
@@ -18,6 +20,7 @@ from rulefold.sources.tables import CITIES, TRAFFIC_OBS, read_table, schema
 from rulefold.streaming.topics import publish
 
 UNKNOWN_CITY = "Unknown City"
+CRAZY_CITY_NAME = "Port Valen"
 DECISION_COLUMNS = ["obs_id", "cid", "light", "style", "action"]
 DECISION_SCHEMA = schema("obs_id BIGINT, cid INT, light STRING, style STRING, action STRING")
 
@@ -159,6 +162,41 @@ FROM traffic_obs o LEFT JOIN cities c ON o.cid = c.city_id
 """
 
 
+def decide_by_city_name(obs: DataFrame, city_name: Callable[[str], F.Column]) -> DataFrame:
+    """Add ``style`` and ``action`` by rules that know a city only through ``city_name``.
+
+    The caller's function takes the name of the city id column and returns the expression
+    that looks its name up: a map, a Python function wrapped as a UDF, or a column joined before.
+    """
+    staged = obs.withColumns({"style": F.lit(None).cast("string"), "action": F.lit(None).cast("string")})
+    crazy = city_name("cid") == CRAZY_CITY_NAME
+    style = [Rule(f"city is {CRAZY_CITY_NAME}", crazy, {"style": "crazy"}), Rule(f"city is not {CRAZY_CITY_NAME}", ~crazy, {"style": "sane"})]
+    light = F.col("traffic_light")
+    action = [
+        Rule("green", light == "green", {"action": "proceed"}),
+        Rule("red", light == "red", {"action": "stop"}),
+        Rule("yellow and crazy", (light == "yellow") & (F.col("style") == "crazy"), {"action": "accelerate"}),
+        Rule("yellow and sane", (light == "yellow") & (F.col("style") == "sane"), {"action": "stop"}),
+    ]
+    return apply_rules(staged, [style, action])
+
+
+def traffic_city_name_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Decide every observation by rules that call a function for the observation's city name."""
+    named = city_names(_obs(spark, root), read_table(spark, root, "cities", CITIES))
+    return decide_by_city_name(named, lambda cid: F.col("city_name")).select("obs_id", "city_name", "style", "action")
+
+
+TRAFFIC_CITY_NAME_RULES_SQL = """
+SELECT obs_id, city_name, CASE WHEN city_name = 'Port Valen' THEN 'crazy' ELSE 'sane' END AS style,
+       CASE WHEN traffic_light = 'green' THEN 'proceed' WHEN traffic_light = 'red' THEN 'stop'
+            WHEN traffic_light = 'yellow' AND city_name = 'Port Valen' THEN 'accelerate'
+            WHEN traffic_light = 'yellow' THEN 'stop' END AS action
+FROM (SELECT o.obs_id, o.traffic_light, coalesce(c.city_name, 'Unknown City') AS city_name
+      FROM traffic_obs o LEFT JOIN cities c ON o.cid = c.city_id)
+"""
+
+
 def traffic_action_counts_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Decided actions counted per city name; NULL action is its own group."""
     d = decisions(_obs(spark, root))

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulefold.session import reliable_checkpoint
 from rulefold.sources import fs
 from rulefold.sources.lines import line_index, read_single_file_lines, scan_lines, split_offsets
 
@@ -32,7 +33,7 @@ def merged_lines(spark: SparkSession, src_dir: str, suffix: str, header: bool, d
     With ``header`` the first part that has lines keeps its first line and every other
     part loses its first line; ``drop_first_header`` drops that remaining one too.
     """
-    scan = scan_lines(spark, src_dir, glob_filter=f"*{suffix}")
+    scan = reliable_checkpoint(scan_lines(spark, src_dir, glob_filter=f"*{suffix}"))
     offsets = split_offsets(scan)
     idx = line_index(scan, offsets=offsets)
     if not header:

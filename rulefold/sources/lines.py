@@ -14,12 +14,14 @@ file through one task:
 
 The split table has one row per split (about one per 128 MB), so it is
 checkpointed, counted and broadcast only under a proven bound. The lines are never
-shuffled. Both scans must see the same files, so the input must not change while
-the job runs.
+shuffled. How Spark cuts files into splits depends on the cluster's size at that
+moment, so the tagged lines are written once and both steps read that copy.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,9 +36,11 @@ def _root_path(spark: SparkSession, root: str) -> str:
     return qualified.toUri().getPath().rstrip("/")
 
 
-def scan_lines(spark: SparkSession, root: str, glob_filter: str | None = None) -> DataFrame:
+def scan_lines(spark: SparkSession, root: str, glob_filter: str | None = None, paths: list[str] | None = None) -> DataFrame:
     """Every line of every file under ``root`` (recursively): ``file_path``, ``line`` and split tags.
 
+    With ``paths``, relative to ``root``, only those files are opened.
+
     Lines end at line feeds only; one trailing carriage return is removed, a final
     line feed does not start an extra line, and an empty file has no lines.
     ``file_path`` is relative to ``root``.
@@ -44,7 +48,15 @@ def scan_lines(spark: SparkSession, root: str, glob_filter: str | None = None) -
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True)
     if glob_filter:
         reader = reader.option("pathGlobFilter", glob_filter)
-    raw = reader.text(root)
+    if paths is not None:
+        hidden = [p for p in paths if p.rsplit("/", 1)[-1].startswith(("_", "."))]
+        if hidden:
+            raise ValueError(f"Spark does not read files whose names start with _ or . : {hidden[:3]}")
+        if not paths:
+            return spark.createDataFrame([], "file_path string, __block long, __id long, line string")
+    # Characters with a meaning in path patterns are escaped in the names of single files.
+    names = None if paths is None else [root.rstrip("/") + "/" + re.sub(r"([\\{}\[\]*?])", r"\\\1", p) for p in paths]
+    raw = reader.text(root if names is None else names)
     prefix = _root_path(spark, root) + "/"
     # The metadata path is a URI: decode it (a literal '+' must stay a plus sign).
     full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
@@ -79,9 +91,12 @@ def line_index(scan: DataFrame, files: DataFrame | None = None, offsets: DataFra
 
     ``scan`` comes from :func:`scan_lines`. ``files`` is an optional per-file table
     keyed by ``file_path`` (for example skip counts and separators); only files in
-    it are kept. ``offsets`` may pass in :func:`split_offsets` of the same scan.
+    it are kept. ``offsets`` may pass in :func:`split_offsets` of the same scan, which
+    must then have been written with :func:`~rulefold.session.reliable_checkpoint`.
     """
-    offsets = split_offsets(scan) if offsets is None else offsets
+    if offsets is None:
+        scan = reliable_checkpoint(scan)
+        offsets = split_offsets(scan)
     if files is not None:
         offsets = offsets.join(files, "file_path")
     offsets = broadcast_if_bounded(reliable_checkpoint(offsets))

@@ -37,5 +37,8 @@ def write_single_csv(df: DataFrame, path: str, header: bool = True, **options) -
 
 
 def read_csv_round_trip(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV written with :data:`ROUND_TRIP_OPTIONS` back to the same values."""
-    return spark.read.options(**ROUND_TRIP_OPTIONS).schema(schema).csv(path)
+    """Read CSV written with :data:`ROUND_TRIP_OPTIONS` back to the same values, line breaks included.
+
+    A file whose records may span lines cannot be split, so one task reads each file.
+    """
+    return spark.read.options(**ROUND_TRIP_OPTIONS, multiLine=True).schema(schema).csv(path)

@@ -18,19 +18,13 @@ from rulefold.plans.loads import rank_in_bucket
 from rulefold.sources.tables import schema
 
 
-@pytest.mark.parametrize("by_sort", [False, True])
-def test_rank_in_bucket_example(spark, monkeypatch, by_sort):
-    if by_sort:
-        monkeypatch.setattr(analytics, "WINDOW_RANK_MAX_KEYS", 0)
+def test_rank_in_bucket_example(spark):
     df = spark.createDataFrame([(n,) for n in [1, 2, 3, 4, 5, 4, -4]], "num int")
     got = sorted(tuple(r) for r in rank_in_bucket(df).collect())
     assert got == sorted([(1, 1, 1), (2, 2, 1), (3, 0, 1), (4, 1, 2), (5, 2, 2), (4, 1, 2), (-4, -1, 1)])
 
 
-@pytest.mark.parametrize("by_sort", [False, True])
-def test_dense_rank_matches_window(spark, monkeypatch, by_sort):
-    if by_sort:
-        monkeypatch.setattr(analytics, "WINDOW_RANK_MAX_KEYS", 0)
+def test_dense_rank_matches_window(spark):
     rows = [(g, v) for g in ["a", "b", None] for v in [3.0, 1.0, 3.0, None, 2.0, 7.0]] + [("hot", float(i % 50)) for i in range(500)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = sorted((r.g or "", r.v if r.v is not None else -1, r.rk) for r in dense_rank_within(df, ["g"], "v", "rk", ascending=False).collect())

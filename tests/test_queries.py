@@ -30,6 +30,9 @@ QUERIES = [
     (traffic.traffic_rule_trace, traffic.TRAFFIC_RULE_TRACE_SQL),
     (traffic.traffic_rule_fire_totals, traffic.TRAFFIC_RULE_FIRE_TOTALS_SQL),
     (traffic.traffic_change_log, traffic.TRAFFIC_CHANGE_LOG_SQL),
+    (people.person_band_changes, people.PERSON_BAND_CHANGES_SQL),
+    (cases.case_incidence_7day, cases.CASE_INCIDENCE_7DAY_SQL),
+    (traffic.traffic_city_name_rules, traffic.TRAFFIC_CITY_NAME_RULES_SQL),
     (traffic.traffic_city_lookup, traffic.TRAFFIC_CITY_LOOKUP_SQL),
     (traffic.traffic_action_counts_by_city, traffic.TRAFFIC_ACTION_COUNTS_BY_CITY_SQL),
     (traffic.traffic_style_mismatch, traffic.TRAFFIC_STYLE_MISMATCH_SQL),
