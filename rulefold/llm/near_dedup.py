@@ -34,7 +34,7 @@ HASHES = BANDS * BAND_HASHES
 BATCH_HASHES = 25
 MISS_PROBABILITY = 1e-6
 #: Bytes of signatures and sets that one task compares; larger groups are split into blocks.
-GROUP_BYTES = 48 * 1024 * 1024
+GROUP_BYTES = 16 * 1024 * 1024
 
 _KEYS = np.random.default_rng(7).integers(0, 2**63, (2, HASHES), dtype=np.uint64) | np.uint64(1)
 SUMMARY = "doc_id long, n_shingles long, sum1 long, sum2 long, signature binary"
@@ -87,14 +87,13 @@ def _linker(percent: int) -> Callable[[pa.Table], pa.Table]:
     fewest = [fewest_matches(n, percent / 100, MISS_PROBABILITY) for n in steps]
 
     def link(group: pa.Table) -> pa.Table:
-        """Links that join the group's components, found by comparing members of different ones."""
+        """Compare members of different components, and link each member to the least one that it reaches."""
         ids, tested, block = (group[c].to_numpy() for c in ("doc_id", "tested", "block"))
         cross = len(np.unique(block)) > 1
         signature = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["shingles"]]
         sizes = np.array([len(x) for x in sets])
         root = np.unique(group["component"].to_numpy(), return_inverse=True)[1]
-        links = []
         for i in range(len(ids) - 1):
             rest = i + 1 + np.flatnonzero((root[i + 1 :] != root[i]) & ((tested[i + 1 :] != tested[i]) | (tested[i] < 0)))
             if cross:
@@ -115,11 +114,12 @@ def _linker(percent: int) -> Callable[[pa.Table], pa.Table]:
                     both = np.searchsorted(sets[i], sets[j])
                     both = np.count_nonzero(sets[i][np.minimum(both, sizes[i] - 1)] == sets[j])
                     if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                        links.append((ids[i], ids[j]))
                         root[root == root[j]] = root[i]
                 rest = rest[root[rest] != root[i]]
-        a, b = zip(*links) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        least = np.full(len(ids), ids.max())
+        np.minimum.at(least, root, ids)
+        below = least[root] != ids
+        return pa.table({"a": pa.array(ids[below]), "b": pa.array(least[root][below])})
 
     return link
 
@@ -174,12 +174,12 @@ def near_duplicate_components(documents: DataFrame, shingle: int = SHINGLE_WORDS
     hubs = shared.groupBy("doc_id", "hub").count().groupBy("doc_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("group"))
     hubs = reliable_checkpoint(hubs.union(hubs.select("group", "group")).distinct())
     first = reliable_checkpoint(_links(hubs.select("group", "doc_id", F.col("doc_id").alias("component"), F.lit(-1).cast("long").alias("tested")), texts, shingle, percent))
-    found = connected_components(first)
+    found = first.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("component"))
 
     # Then the bands whose members are still apart, but for pairs that have met.
     met = hubs.where("doc_id != group").select("doc_id", F.col("group").alias("tested"))
     apart = (
-        shared.select("doc_id", "band").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(met, "doc_id", "left")
+        shared.select("doc_id", "band").join(found, "doc_id", "left").join(met, "doc_id", "left")
         .select(F.col("band").alias("group"), "doc_id", F.coalesce("component", "doc_id").alias("component"), F.coalesce("tested", "doc_id").alias("tested"))
     )
     open_bands = apart.groupBy("group").agg(F.min("component").alias("c1"), F.max("component").alias("c2"), F.min("tested").alias("t1"), F.max("tested").alias("t2"))
