@@ -121,7 +121,9 @@ class Transducer:
         offsets = offsets + np.concatenate(([0], np.cumsum(full)))
         # A mark in the text itself, which ends in byte 81, joins the spaces after it.
         space = data == 0x20
-        start = np.union1d(np.flatnonzero(space[1:] & ~space[:-1] & (data[:-1] != 0x81)) + 1, offsets[:-1][full])
+        first = np.append(False, space[1:] & ~space[:-1] & (data[:-1] != 0x81))
+        first[offsets[:-1][full]] = True
+        start = np.flatnonzero(first)
         ids, ends = self.words(data, start, np.append(start[1:], len(data)))
         return ids, ends[np.searchsorted(start, offsets)]
 

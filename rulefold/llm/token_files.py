@@ -11,6 +11,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,15 @@ from rulefold.llm.words import SLICE_BYTES, SPACE, SpanEncoder, text_slices
 from rulefold.session import broadcast_if_bounded, work_dir
 
 END_ID = 2
+#: Different words whose ids a worker remembers.
+REMEMBERED = 1_200_000
 #: Text bytes of one file.
 FILE_BYTES = 16 * 1024 * 1024
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.create.index": "true",
     "orc.row.index.stride": "1000",
-    "orc.stripe.size": str(16 * 1024 * 1024),
+    "orc.stripe.size": str(8 * 1024 * 1024),
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
@@ -49,10 +52,25 @@ def _cuts(data: np.ndarray) -> np.ndarray:
 
 @cache
 def word_encoder(tokenizer_file: str) -> SpanEncoder:
-    """Encodes words with a tokenizer file, loaded once in each worker."""
+    """Encodes words with a byte-level tokenizer file, loaded once in each worker."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
-    return SpanEncoder(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    vocabulary = tokenizer.get_vocab()
+    # A byte-level token is written with one character for each byte.
+    width = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    width[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def encode(words: list[str]) -> list[list[int]]:
+        """Words from white space to a plain sign stay apart when joined, so one call encodes them all."""
+        apart = [w[0] in " \t\n\v\f\r" and "!" <= w[-1] <= "~" for w in words]
+        ids = tokenizer.encode("".join(compress(words, apart)), add_special_tokens=False).ids
+        ends = np.cumsum([len(w.encode()) for w in compress(words, apart)], dtype=np.int64)
+        cuts = np.searchsorted(np.cumsum(width[ids]), ends).tolist()
+        joined = iter([ids[a:b] for a, b in zip([0, *(c + 1 for c in cuts)], [c + 1 for c in cuts])])
+        single = iter(tokenizer.encode_batch_fast([w for w, a in zip(words, apart) if not a], add_special_tokens=False))
+        return [next(joined) if a else next(single).ids for a in apart]
+
+    return SpanEncoder(encode, REMEMBERED)
 
 
 def encode_texts(texts: pa.Array, words: SpanEncoder) -> tuple[np.ndarray, np.ndarray]:
@@ -64,8 +82,9 @@ def encode_texts(texts: pa.Array, words: SpanEncoder) -> tuple[np.ndarray, np.nd
     offsets = offsets - offsets[0]
     if not len(data):
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-    start = np.union1d(_cuts(data), offsets[:-1])
-    start = start[start < len(data)]
+    first = np.zeros(len(data) + 1, bool)
+    first[_cuts(data)] = first[offsets] = True
+    start = np.flatnonzero(first[:-1])
     ids, ends = words(data, start, np.append(start[1:], len(data)))
     return ids, ends[np.searchsorted(start, offsets)]
 

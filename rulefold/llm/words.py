@@ -151,7 +151,7 @@ def gather(values: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> tuple[n
 class SpanEncoder:
     """Encodes spans of text as lists of ids, each different span once; up to ``limit`` are remembered."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 600_000):
         self.encode, self.limit = encode, limit
         self.forget()
 
