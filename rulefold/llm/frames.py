@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes that Spark hands to a Python task at once; by default it counts rows, whatever their length.
-BATCH_BYTES = "4m"
+BATCH_BYTES = "2m"
 
 
 def in_small_batches(documents: DataFrame) -> DataFrame:

@@ -156,7 +156,7 @@ def word_odds(texts: pa.Array, model: Model) -> tuple[Words, np.ndarray]:
     """The words of the texts and each one's probability of being in each language."""
     words = Words(texts, NOT_LETTER, fold_case=True)
     features = _Features(words)
-    return words, _marginals(features.scores(model.weights)[features.which], words.rows, model.steps)[0] if len(words) and model.languages else np.zeros((0, len(model.languages)))
+    return words, _marginals(features.scores(model.weights)[features.which], words.rows, model.steps)[0] if len(words) and model.languages else np.zeros((len(words), len(model.languages)))
 
 
 def learn_languages(labelled: DataFrame) -> Model:

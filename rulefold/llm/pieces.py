@@ -144,7 +144,7 @@ def _encoder(model_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = compiled(model_file)
         for batch in batches:
-            for at, to in text_slices(batch["text"], 2 * SLICE_BYTES):
+            for at, to in text_slices(batch["text"], 4 * SLICE_BYTES):
                 texts = batch["text"].slice(at, to - at)
                 ids, bounds = model.encode(texts)
                 same = [a == (b.as_py() or b"") for a, b in zip(model.decode(ids, bounds), texts.cast(pa.binary()))]

@@ -94,7 +94,7 @@ def _encoder(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         words, before = word_encoder(path), 0
         for batch in batches:
-            for at, to in text_slices(batch["text"], 2 * SLICE_BYTES):
+            for at, to in text_slices(batch["text"], 4 * SLICE_BYTES):
                 ids, bounds = encode_texts(batch["text"].slice(at, to - at), words)
                 ids = np.insert(ids, bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1024 * 1024
+SLICE_BYTES = 512 * 1024
 #: Spans that are Python strings and lists at the same time.
 SPANS_TOGETHER = 16_384
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
