@@ -31,7 +31,7 @@ CUTOFF = datetime(2020, 5, 28, tzinfo=timezone.utc)
 
 def deduplicated(cases: DataFrame) -> DataFrame:
     """Latest report per region, day and target, with targets compared ignoring case."""
-    keyed = cases.select("Id", "Country_Region", "Province_State", "County", "Date", F.lower("Target").alias("target_key"), "TargetValue")
+    keyed = cases.withColumn("target_key", F.lower("Target"))
     return latest_per_key(keyed, ["Country_Region", "Province_State", "County", "Date", "target_key"], ["Id"])
 
 
@@ -57,7 +57,8 @@ def forecast(cases: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     """Three quantile forecasts (Id, q, prediction) for every report on or after ``cutoff``."""
     # The deduplicated rows feed the model, the last values and the rows to score:
     # written once, they are not deduplicated three times.
-    rows = reliable_checkpoint(with_day(deduplicated(cases), cutoff))
+    needed = cases.select("Id", "Country_Region", "Province_State", "County", "Date", "Target", "TargetValue")
+    rows = reliable_checkpoint(with_day(deduplicated(needed), cutoff))
     train, test = rows.where(F.col("day") < 0), rows.where(F.col("day") >= 0)
     last = latest_per_key(
         train.where(F.col("TargetValue").isNotNull()).select(*REGION, "day", F.col("TargetValue").alias("last")),
