@@ -4,17 +4,29 @@ The latest row per key is one aggregate, ``max(struct(order..., payload...))``,
 which Spark computes partially in every task before the shuffle. A key with a
 third of all rows therefore sends one partial row per task, not its rows.
 NULL keys group together, as one key value.
+
+A table folder holds its rows in buckets of keys, ``rows/v=<n>/__bucket=<k>``, and one small
+folder ``v=<n>`` for each merge, which says which merge wrote each bucket last. A merge
+rewrites only the buckets that its rows fall into.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rulefold.session import reliable_checkpoint
 from rulefold.sources import fs
 
+BUCKET = "__bucket"
+#: Buckets of a new table. Give large tables more, so that a bucket stays a few gigabytes.
+BUCKETS = 32
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key value: the row with the greatest ``order`` tuple. Columns keep their order.
@@ -29,23 +41,49 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return agg.select(*[F.col(c) if c in keys else fields[c].alias(c) for c in df.columns])
 
 
-def _versions(spark: SparkSession, target: str) -> list[str]:
-    return [
-        n for n in fs.list_names(spark, target)
-        if n.startswith("v=") and fs.exists(spark, f"{target}/{n}/_SUCCESS")
-    ]
+@dataclass(frozen=True)
+class Version:
+    """One committed state of a table folder; ``written_by`` names, for each bucket, the merge that wrote it."""
 
+    target: str
+    number: int
+    schema: StructType
+    written_by: tuple[int | None, ...]
 
-def current_version(spark: SparkSession, target: str) -> str | None:
-    """Path of the newest committed version of a table folder, or None if it has none."""
-    versions = _versions(spark, target)
-    return f"{target}/{versions[-1]}" if versions else None
+    @property
+    def path(self) -> str:
+        return f"{self.target}/v={self.number:010d}"
 
+    def folders(self, buckets: set[int] | None = None) -> dict[str, int]:
+        """The folders that hold the rows (of some buckets), each with the merge that wrote it."""
+        return {
+            f"{self.target}/rows/v={n:010d}/{BUCKET}={k}": n
+            for k, n in enumerate(self.written_by) if n is not None and (buckets is None or k in buckets)
+        }
 
-def read_current(spark: SparkSession, target: str) -> DataFrame | None:
+    def read(self, spark: SparkSession, buckets: set[int] | None = None) -> DataFrame:
+        folders = list(self.folders(buckets))
+        return spark.read.schema(self.schema).parquet(*folders) if folders else spark.createDataFrame([], self.schema)
+
+
+def _numbers(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name[2:]) for name in fs.list_names(spark, folder) if name.startswith("v=")]
+
+
+def current_version(spark: SparkSession, target: str) -> Version | None:
     """The newest committed version of a table folder, or None if it has none."""
-    versions = _versions(spark, target)
-    return spark.read.parquet(f"{target}/{versions[-1]}") if versions else None
+    for n in sorted(_numbers(spark, target), reverse=True):
+        path = f"{target}/v={n:010d}"
+        if fs.exists(spark, f"{path}/_SUCCESS"):
+            row = spark.read.parquet(path).first()
+            return Version(target, n, StructType.fromJson(json.loads(row["schema"])), tuple(row["written_by"]))
+    return None
+
+
+def read_current(spark: SparkSession, target: str) -> DataFrame | None:
+    """The rows of the newest committed version of a table folder, or None if it has none."""
+    version = current_version(spark, target)
+    return version.read(spark) if version else None
 
 
 def upsert_latest(
@@ -54,19 +92,30 @@ def upsert_latest(
     batch: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge ``batch`` into the table at ``target``: newer rows replace older ones per key.
 
-    Each merge writes a new version folder ``v=<n>``; readers take the newest one
-    with a ``_SUCCESS`` marker, so a failed merge leaves the previous version in
-    place. Merging the same batch again, or batches in another order, yields the
-    same table.
+    Only buckets with keys of the batch are read and written anew. The merge counts once its
+    version folder has a ``_SUCCESS`` marker, so a failed one leaves the previous version in
+    place. Merging the same batch again, or batches in another order, yields the same
+    table. ``buckets`` holds for a new table; an existing one keeps its number.
     """
-    versions = _versions(spark, target)
-    current = spark.read.parquet(f"{target}/{versions[-1]}") if versions else None
-    rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-    merged = latest_per_key(rows, keys, order)
-    # An interrupted merge leaves a folder without a marker; its number is not used again.
-    n = 1 + max((int(name[2:]) for name in fs.list_names(spark, target) if name.startswith("v=")), default=0)
-    merged.write.mode("error").parquet(f"{target}/v={n:010d}")
-    return spark.read.parquet(f"{target}/v={n:010d}")
+    current = current_version(spark, target)
+    if current:
+        batch = batch.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in current.schema])
+    written_by = list(current.written_by) if current else [None] * buckets
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(len(written_by))).cast("int")
+    fresh = reliable_checkpoint(latest_per_key(batch, keys, order))
+    touched = {row[0] for row in fresh.select(bucket).distinct().collect()}
+
+    # An interrupted merge leaves folders without a marker; its number is not used again.
+    n = 1 + max(_numbers(spark, target) + _numbers(spark, f"{target}/rows"), default=0)
+    if touched:
+        rows = latest_per_key(current.read(spark, touched).unionByName(fresh), keys, order) if current else fresh
+        rows = rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+        rows.write.mode("error").partitionBy(BUCKET).parquet(f"{target}/rows/v={n:010d}")
+    version = Version(target, n, current.schema if current else fresh.schema, tuple(n if k in touched else old for k, old in enumerate(written_by)))
+    commit = spark.createDataFrame([(version.schema.json(), list(version.written_by))], "schema string, written_by array<long>")
+    commit.coalesce(1).write.mode("error").parquet(version.path)
+    return version.read(spark)

@@ -14,7 +14,7 @@ from rulefold.functions.text import line_tokens, pad_fields, strict_int
 from rulefold.operators.analytics import dense_rank_within
 from rulefold.operators.merge import read_current, upsert_latest
 from rulefold.operators.shape import filter_ignore_case
-from rulefold.plans.streams import stream_word_count_complete, topic_consume_render
+from rulefold.plans.streams import line_stream_word_count, stream_word_count_complete, topic_consume_render
 from rulefold.plans.topics import parse_person_update
 from rulefold.sources.lines import line_index, scan_lines
 from rulefold.sources.sinks import ROUND_TRIP_OPTIONS, read_csv_round_trip
@@ -93,3 +93,26 @@ def test_csv_values_keep_their_line_breaks(spark, tmp):
     spark.createDataFrame(rows, "a string, b string").coalesce(1).write.options(**ROUND_TRIP_OPTIONS).csv(f"{tmp}/csv")
     got = read_csv_round_trip(spark, f"{tmp}/csv", schema("a STRING, b STRING")).collect()
     assert {r.a for r in got} == {"x\ny", " p ", None} and len(got) == 3
+
+
+def test_merge_leaves_other_buckets_alone(spark, tmp):
+    table = lambda ids, v: spark.createDataFrame([(k, v) for k in ids], "k long, v int")
+    upsert_latest(spark, f"{tmp}/t", table(range(100), 1), ["k"], ["v"], buckets=8)
+    before = set(read_current(spark, f"{tmp}/t").inputFiles())
+    merged = upsert_latest(spark, f"{tmp}/t", table([7], 2), ["k"], ["v"])
+    after = set(merged.inputFiles())
+    assert len(before) == 8 and len(before & after) == 7
+    assert {tuple(r) for r in merged.collect()} == {(k, 2 if k == 7 else 1) for k in range(100)}
+    upsert_latest(spark, f"{tmp}/t", table([], 3), ["k"], ["v"])
+    assert set(read_current(spark, f"{tmp}/t").inputFiles()) == after
+    assert upsert_latest(spark, f"{tmp}/empty", table([], 1), ["k"], ["v"]).count() == 0
+
+
+def test_complete_counts_keep_two_batches(spark, tmp):
+    os.makedirs(f"{tmp}/in")
+    for i in range(12):
+        with open(f"{tmp}/in/{i}.txt", "w") as f:
+            f.write("again\n")
+    counts = line_stream_word_count(spark, f"{tmp}/in", f"{tmp}/base", max_files=1)
+    assert [tuple(r)[:2] for r in counts.collect()] == [("again", 12)]
+    assert sorted(n for n in os.listdir(f"{tmp}/base/sink") if n.startswith("batch_id=")) == ["batch_id=10", "batch_id=11"]
