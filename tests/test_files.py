@@ -195,6 +195,19 @@ def test_land_people_files_is_idempotent(spark, landed, tmp):
     assert {r.reason for r in bad} == {"expected 3 fields", "field 2 is not an integer"}
 
 
+def test_people_load_that_stopped_halfway_adds_nothing(spark, landed, tmp):
+    root, manifest = landed
+    out = os.path.join(tmp, "_out")
+    args = (f"{out}/table", f"{out}/quarantine", f"{out}/processed")
+    one = manifest.where(F.col("feed") == "people_csv").orderBy("file_path").limit(1)
+    first = jobs.land_people_files(spark, root, one, *args)
+    first.write.parquet(f"{out}/table/load=2")
+    whole = jobs.land_people_files(spark, root, manifest, *args)
+    assert whole.count() == whole.select("file_path", "line_no").distinct().count() == 18
+    jobs.land_people_files(spark, root, manifest, *args)
+    assert sorted(n for n in os.listdir(f"{out}/table") if n.startswith("load=")) == ["load=1", "load=2", "load=3"]
+
+
 def test_compact_files_and_modes(spark, tmp):
     parts = {"p/part-0.csv": "h1,h2\n1,2\n", "p/part-1.csv": "h1,h2\r\n3,4", "p/part-2.csv": "", "p/skip.txt": "no\n"}
     more = {"q/part-0.csv": "h1,h2\n5,6\n", "q/part-1.csv": "h1,h2\n7,8\n"}
