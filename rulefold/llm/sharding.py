@@ -85,7 +85,9 @@ def shuffle_into_shards(documents: DataFrame, shards: int = SHARDS, seed: int =
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shard and slot of every document, with the size and checksum of its text."""
-    text = F.coalesce("text", F.lit(""))
-    documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    sized = documents.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shuffle_into_shards(sized).select("document.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    dealt = shuffle_into_shards(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    text = F.coalesce("document.text", F.lit(""))
+    return dealt.select(
+        "document.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )

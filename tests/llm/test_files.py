@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 
 import corpus_pipeline
 import numpy as np
@@ -24,6 +25,16 @@ def test_shards_have_exact_sizes_and_gapless_slots(documents, monkeypatch):
     assert sharding.shuffle_into_shards(documents.where("false")).count() == 0
 
 
+def test_documents_are_dealt_whole(spark, data_dir, monkeypatch):
+    dealt, deal = [], sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda documents: dealt.append(deal(documents)) or dealt[-1])
+    got = sharding.document_shards(spark, f"{data_dir}/sf0.001").collect()
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()
+    assert Counter(r.document for r in dealt[0].collect()) == Counter(rows)
+    texts = [(r.doc_id, (r.text or "").encode()) for r in rows]
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in got) == Counter((i, len(t) + 1, zlib.crc32(t)) for i, t in texts)
+
+
 def test_communication_matrix_is_exact_and_uniform(monkeypatch):
     drawn = np.array([sharding.communication_matrix([40, 0, 25], 4, seed) for seed in range(2000)])
     assert (drawn.sum(2) == [40, 0, 25]).all() and (drawn.sum(1) == [17, 16, 16, 16]).all()
