@@ -68,6 +68,15 @@ def test_documents_made_of_boilerplate_are_rejected(spark):
     assert kept == set(range(40, 140))
 
 
+def test_boilerplate_lines_are_removed(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(25))
+    rows = [(i, f"Home  NEWS\n{own(i)}\n\n home news\nlast {i}\nAll rights reserved", None) for i in range(30)]
+    rows += [(30, "Home news\n" + own(30), "b"), (31, None, None), (32, "home news", None)]
+    got = {r.doc_id: r for r in quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all((got[i].text, got[i].n_boilerplate, got[i].kept) == (f"{own(i)}\n\nlast {i}", 7, True) for i in range(30))
+    assert [(got[i].text, got[i].n_boilerplate) for i in (30, 31, 32)] == [(rows[30][1], 0), (None, 0), ("", 2)]
+
+
 def test_languages_of_held_out_and_mixed_texts(spark, data_dir):
     frame = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     got = languages.document_languages(spark, f"{data_dir}/sf0.01").join(frame.select("doc_id", "lang"), "doc_id")
