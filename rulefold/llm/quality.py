@@ -18,9 +18,8 @@ from rulefold.llm.frames import in_small_batches
 from rulefold.llm.words import SPACE, Words, covered, spans_hash, text_slices
 from rulefold.session import broadcast_if_bounded, reliable_checkpoint
 
-#: A line is boilerplate if more documents of its host hold it than either limit.
+#: A line is boilerplate if more different texts of its host hold it, however many the host has.
 LINE_DOCUMENTS = 20
-LINE_SHARE = 0.01
 #: A document is depleted if boilerplate makes up more than this share of its words.
 DEPLETED_SHARE = 0.5
 
@@ -107,9 +106,8 @@ def judge_documents(documents: DataFrame, host: str = "source") -> DataFrame:
     """Measure each document, remove its boilerplate lines and decide whether to keep it.
 
     Lines are compared without regard to case and white space. A line is boilerplate when
-    more than ``LINE_DOCUMENTS`` different texts of one host hold it, and more than
-    ``LINE_SHARE`` of them; exact copies of a text count once, so copies do not condemn
-    each other. ``text`` is what is left without these lines, ``n_boilerplate`` the number
+    more than ``LINE_DOCUMENTS`` different texts of one host hold it; exact copies of a
+    text count once, so copies do not condemn each other. ``text`` is what is left without these lines, ``n_boilerplate`` the number
     of words that went with them; the other measures are those of the text as given.
     ``kept`` is false for a text that fails the base rules as given (under ``MIN_WORDS``
     words, or over ``MAX_REPEAT_PERCENT`` percent of the words in repeated windows) and
@@ -124,11 +122,7 @@ def judge_documents(documents: DataFrame, host: str = "source") -> DataFrame:
     )
     hashed = reliable_checkpoint(rows.select("host", "content", "text").mapInArrow(_hashed, LINES))
     lines = hashed.select("host", "content", F.inline("lines"))
-    texts = hashed.groupBy("host").agg(F.count_distinct("content").alias("texts"))
-    common = (
-        lines.groupBy("host", "line").agg(F.count_distinct("content").alias("n")).where(F.col("n") > LINE_DOCUMENTS)
-        .join(texts, "host").where(F.col("n") > LINE_SHARE * F.col("texts")).select("host", "line")
-    )
+    common = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("n")).where(F.col("n") > LINE_DOCUMENTS).select("host", "line")
     boilerplate = lines.join(broadcast_if_bounded(reliable_checkpoint(common)), ["host", "line"], "left_semi")
     removed = reliable_checkpoint(boilerplate.groupBy("host", "content").agg(F.collect_set("number").alias("removed")))
     found = rows.join(broadcast_if_bounded(removed), ["host", "content"], "left").select("doc_id", "text", "removed")

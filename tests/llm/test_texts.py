@@ -77,6 +77,14 @@ def test_boilerplate_lines_are_removed(spark):
     assert [(got[i].text, got[i].n_boilerplate) for i in (30, 31, 32)] == [(rows[30][1], 0), (None, 0), ("", 2)]
 
 
+def test_boilerplate_of_a_large_host_is_found(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(25))
+    notice = " ".join(f"term{k}" for k in range(30))
+    rows = [(i, f"{notice}\npage {i}" if i < 21 else own(i), "a") for i in range(2_200)]
+    got = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in got.where("not kept").collect()} == set(range(21))
+
+
 def test_languages_of_held_out_and_mixed_texts(spark, data_dir):
     frame = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     got = languages.document_languages(spark, f"{data_dir}/sf0.01").join(frame.select("doc_id", "lang"), "doc_id")
