@@ -18,8 +18,14 @@ from rulefold.session import broadcast_if_bounded, reliable_checkpoint, work_dir
 
 
 def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language of the text; documents without text or letters go."""
-    found = identify_languages(docs, learn_languages(docs), docs.columns).where(F.col("lang_pred") != UNKNOWN)
+    """Set ``lang`` to the language of the text; documents without text or letters go.
+
+    If no document with text names its language, none can be learned and ``lang`` stays as it is.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, docs.columns).where(F.col("lang_pred") != UNKNOWN)
     return found.select("document.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

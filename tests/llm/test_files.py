@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import corpus_pipeline
 import numpy as np
+from pyspark.sql import functions as F
 
 from rulefold.llm import sharding, warc
 
@@ -77,6 +79,13 @@ def test_pipeline_stages_keep_the_columns(spark, documents, data_dir):
     assert out.where("size(ids) = 0").count() == 0
 
 
+def test_documents_without_known_languages_stay(spark, documents, data_dir):
+    unnamed = documents.withColumn("lang", F.when(F.col("text").isNull(), "en"))
+    left = corpus_pipeline.name_languages(spark, unnamed, data_dir)
+    lettered = [r for r in unnamed.collect() if re.search("[^\\W\\d_]", r.text or "")]
+    assert len(lettered) > 300 and Counter(left.collect()) == Counter(lettered)
+
+
 def test_pipeline_runs_over_a_whole_table(spark, data_dir):
     out = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     total = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").count()
