@@ -124,7 +124,7 @@ def fit(passages: list[tuple[str, str]], seed: int = 5) -> Model:
     rng = np.random.default_rng(seed)
     pieces = []
     for language, text in passages:
-        words = text.split()[1:-1]
+        words = text.split()
         while words:
             n = int(rng.geometric(1 / SWITCH_WORDS))
             pieces.append((languages.index(language), " ".join(words[:n])))
@@ -159,11 +159,17 @@ def word_odds(texts: pa.Array, model: Model) -> tuple[Words, np.ndarray]:
     return words, _marginals(features.scores(model.weights)[features.which], words.rows, model.steps)[0] if len(words) and model.languages else np.zeros((len(words), len(model.languages)))
 
 
+def _whole_words(passage: str, first_cut: bool, last_cut: bool) -> str:
+    """The passage without the words that its ends cut in two; all of it if it has no others."""
+    words = passage.split()
+    return " ".join(words[first_cut : len(words) - last_cut] or words)
+
+
 def learn_languages(labelled: DataFrame) -> Model:
     """Train on ``doc_id``, ``text`` and ``lang``; rows without text or language teach nothing.
 
     Of each language about ``PASSAGES`` documents are drawn by a hash of their id, and of each
-    one passage of ``PASSAGE_CHARS`` characters from anywhere in it.
+    one passage of ``PASSAGE_CHARS`` characters from anywhere in it, less the words cut by its ends.
     """
     labelled = labelled.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -172,8 +178,11 @@ def learn_languages(labelled: DataFrame) -> Model:
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) / 2**31
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, PASSAGES / n)])[F.col("lang")]
     start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.length("text") - PASSAGE_CHARS))
-    drawn = labelled.where(draw < share).select("doc_id", "lang", F.substring("text", start.cast("int"), F.lit(PASSAGE_CHARS)).alias("text"))
-    return fit([(r["lang"], r["text"]) for r in sorted(drawn.collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"], r["text"]))])
+    start = start.cast("int")
+    cut = lambda at: (at > 1) & F.substring("text", at - 1, F.lit(2)).rlike(r"(?U)^\S\S$")
+    passage = F.substring("text", start, F.lit(PASSAGE_CHARS)).alias("text")
+    drawn = labelled.where(draw < share).select("doc_id", "lang", passage, cut(start).alias("first_cut"), cut(start + PASSAGE_CHARS).alias("last_cut"))
+    return fit([(r["lang"], _whole_words(r["text"], r["first_cut"], r["last_cut"])) for r in sorted(drawn.collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"], r["text"]))])
 
 
 def _identifier(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -97,6 +97,22 @@ def test_languages_of_held_out_and_mixed_texts(spark, data_dir):
     assert named[:40].count("de") >= 36 and named[-40:].count("fr") >= 36
 
 
+def test_short_texts_and_texts_without_spaces_teach(spark):
+    han = "".join(chr(0x4E00 + i * 7 % 900) for i in range(2_000))
+    rows = [(i, "guten Morgen", "de") for i in range(20)] + [(20 + i, "hello", "en") for i in range(20)] + [(40 + i, han, "zh") for i in range(20)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = languages.identify_languages(labelled, languages.learn_languages(labelled), ["lang"])
+    assert found.where("lang_pred != document.lang").count() == 0
+
+
+def test_words_cut_by_a_passage_do_not_teach(spark, monkeypatch):
+    monkeypatch.setattr(languages, "PASSAGE_CHARS", 10)
+    monkeypatch.setattr(languages, "fit", lambda passages: passages)
+    text = "one two three four five six seven"
+    taught = languages.learn_languages(spark.createDataFrame([(i, text, "en") for i in range(200)], "doc_id long, text string, lang string"))
+    assert len(taught) == 200 and all(set(passage.split()) <= set(text.split()) for _, passage in taught if " " in passage)
+
+
 def test_texts_without_letters_have_no_language(spark, documents):
     model = languages.learn_languages(documents)
     got = {r.document.doc_id: r for r in languages.identify_languages(documents, model, documents.columns).collect()}
