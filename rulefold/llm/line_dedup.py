@@ -21,7 +21,7 @@ from rulefold.llm.frames import in_small_batches
 from rulefold.llm.words import BYTE_CODES, Words, mix, second_hash, spans_hash, text_slices
 from rulefold.session import broadcast_if_bounded, reliable_checkpoint
 
-#: Shorter lines are only compared for equality: one edit makes too many of them alike.
+#: Two lines that are both shorter are only compared for equality: one edit makes too many of them alike.
 NEAR_CHARS = 20
 
 LINES = "doc_id long, content long, line int, hash1 long, hash2 long, halves array<long>"
@@ -49,7 +49,9 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
             low, high = np.searchsorted(chars, start), np.searchsorted(chars, end)
             size = high - low
-            near = np.flatnonzero(size >= NEAR_CHARS)
+            # A line one character too short can still have a longer partner.
+            close = size >= NEAR_CHARS - 1
+            near = np.flatnonzero(close)
             codes = BYTE_CODES[data]
             keys = []
             # A partner has as many characters, or one more or less; the shorter length sets the half.
@@ -57,7 +59,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for a, b in ((low[near], low[near] + short // 2), (high[near] - short // 2, high[near])):
                     keys.append(mix(spans_hash(codes, chars[a], chars[b]) + (2 * short + len(keys) % 2).astype(np.uint64) * np.uint64(_BASE)))
             halves = np.stack(keys, 1).ravel().view(np.int64)
-            bounds = np.concatenate(([0], np.cumsum(4 * (size >= NEAR_CHARS)))).astype(np.int32)
+            bounds = np.concatenate(([0], np.cumsum(4 * close))).astype(np.int32)
             yield pa.record_batch([
                 part["doc_id"].take(pa.array(owner)), part["content"].take(pa.array(owner)), pa.array(number.astype(np.int32)), pa.array(spans_hash(codes, start, end).view(np.int64)),
                 pa.array(second_hash(codes, start, end).view(np.int64)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(halves)),
@@ -103,6 +105,7 @@ def _near_repeats(lines: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = swapped.union(longer).where("one != other").select(F.least("one", "other").alias("earlier"), F.greatest("one", "other").alias("later")).distinct()
     side = lambda name: lines.select(place.alias(name), F.col("text").alias(f"{name}_text"))
     alike = pairs.join(side("earlier"), "earlier").join(side("later"), "later").where(F.levenshtein("earlier_text", "later_text", 1) >= 0)
+    alike = alike.where(F.greatest(F.length("earlier_text"), F.length("later_text")) >= NEAR_CHARS)
     return alike.select("later.*").distinct()
 
 
@@ -122,9 +125,9 @@ def remove_repeated_lines(documents: DataFrame, keep: list[str]) -> DataFrame:
     """Drop every line that an earlier line equals, or differs from by one inserted, deleted or replaced character.
 
     Earlier means a smaller ``doc_id`` or the same document and a smaller line number. Lines
-    are judged on the texts as given, so a line also goes if its earlier partner does. Lines
-    of fewer than ``NEAR_CHARS`` characters go only if equal; blank lines stay. Lines end at
-    line feeds. Returns ``document``, a struct of the columns named in ``keep``, with
+    are judged on the texts as given, so a line also goes if its earlier partner does. Of two
+    lines that both have fewer than ``NEAR_CHARS`` characters, the later goes only if equal;
+    blank lines stay. Lines end at line feeds. Returns ``document``, a struct of the columns named in ``keep``, with
     ``n_lines``, ``n_removed`` and the remaining ``text``.
 
     A NULL text stays NULL and has no lines. Rows with a NULL doc_id come first. Repeated

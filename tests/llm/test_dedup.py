@@ -49,13 +49,13 @@ def one_edit(a, b):
 
 def test_lines_match_brute_force(spark):
     base = "the quick brown fox jumps over"
-    texts = [f"{base}\nshort\n\nabc", f"{base[:-1]}\n{base}!\nshort\nshirt", f"thé{base[3:]}", f"x{base[:-1]}\n {base}\n\n", base.replace("quick", "slow"), None, ""]
+    texts = [f"{base}\nshort\n\nabc", f"{base[:-1]}\n{base}!\nshort\nshirt", f"thé{base[3:]}", f"x{base[:-1]}\n {base}\n\n", base.replace("quick", "slow"), None, "", base[:19], base[:20], f"{base[:18]}!"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     earlier, expected = [], {}
     for i, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            near = [x for x in earlier if x == line or min(len(x), len(line)) >= line_dedup.NEAR_CHARS and one_edit(x, line)]
+            near = [x for x in earlier if x == line or max(len(x), len(line)) >= line_dedup.NEAR_CHARS and one_edit(x, line)]
             if not near or not line.strip():
                 kept.append(line)
             earlier.append(line)
