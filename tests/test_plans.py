@@ -99,7 +99,8 @@ def test_ignore_case_filter_pushes_the_variant_range(spark, root, static_plans):
     finally:
         spark.conf.set("spark.sql.maxMetadataStringLength", old)
     assert "GreaterThanOrEqual(Country_Region,INDIA)" in p and "LessThanOrEqual(Country_Region,india)" in p
-    assert "GreaterThanOrEqual(Target,FATALITIES)" in p and "LessThanOrEqual(Target,fatalities)" in p
+    # The long s folds to s, so values with an s have no such range.
+    assert "GreaterThanOrEqual(Target" not in p and "LessThanOrEqual(Target" not in p
 
 
 def test_latest_per_key_combines_before_the_shuffle(spark, static_plans):
