@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulefold.llm.term_matrix import term_matrix, word_totals
-from rulefold.session import broadcast_if_bounded
 
 #: A: too few words, B: too few different words, C: too many capitals, D: signs of markup, E: a copy.
 FILTERS = "ABCDE"

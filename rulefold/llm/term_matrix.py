@@ -2,12 +2,12 @@
 
 A shard holds some megabytes of text as compressed sparse rows. Its words are numbered
 within the shard first, so a word crosses the network once for each shard that holds it,
-however often it occurs there.
+however often it occurs there. Words travel in lists, one for each bucket of words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rulefold.llm.frames import with_text
-from rulefold.llm.words import text_slices
-from rulefold.session import reliable_checkpoint, work_dir
+from rulefold.llm.words import bytes_hash, text_slices
+from rulefold.session import work_dir
 
 #: Text that makes up one shard; a longer document has its own.
-SHARD_BYTES = 8 * 1024 * 1024
+SHARD_BYTES = 4 * 1024 * 1024
+
+CODED = "shard long, bucket int, word_ids array<int>, first_new int, new_words array<string>"
+CODED_NAMES = ["shard", "bucket", "word_ids", "first_new", "new_words"]
 
 
 def _count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -36,32 +39,60 @@ def _count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.
     return coded.dictionary, np.searchsorted(pairs // n, np.arange(len(texts) + 1)), pairs % n, counts
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards with words numbered on their own."""
-    made, size, waiting = 0, 0, []
+def _by_bucket(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of different words that puts those of each bucket together, and where each bucket begins."""
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+    bucket = bytes_hash(data, offsets[:-1], offsets[1:]) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+
 
-    def shard() -> pa.RecordBatch:
-        table = pa.Table.from_batches(waiting).combine_chunks()
+def _shards(shard_bytes: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut texts into shards whose words have numbers of their own, ascending from bucket to bucket."""
+
+    def shard(name: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(parts).combine_chunks()
         words, starts, codes, counts = _count_words(table["text"].combine_chunks())
-        rows = table["document"].combine_chunks()
-        name = (TaskContext.get().partitionId() << 32) + made
-        whole = {
-            "documents": rows, "starts": pa.array(starts, pa.int32()), "codes": pa.array(codes, pa.int32()),
-            "counts": pa.array(counts, pa.int32()), "words": words,
+        order, bounds = _by_bucket(words, buckets) if len(words) else (np.zeros(0, np.int64), np.zeros(buckets + 1, np.int64))
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        lists = {
+            "documents": table["document"].combine_chunks(), "starts": pa.array(starts, pa.int32()), "codes": pa.array(rank[codes], pa.int32()),
+            "counts": pa.array(counts, pa.int32()), "words": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words.take(pa.array(order))),
         }
-        lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in whole.values()]
-        return pa.RecordBatch.from_arrays([pa.array([name]), *lists], ["shard", *whole])
-
+        whole = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists.values()]
+        return pa.RecordBatch.from_arrays([pa.array([name]), *whole], ["shard", *lists])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, size, waiting = TaskContext.get().partitionId() << 32, 0, []
+        for batch in batches:
+            for at, to in text_slices(batch["text"], shard_bytes):
+                part = batch.slice(at, to - at)
+                waiting.append(part)
+                size += part["text"].nbytes
+                if size >= shard_bytes:
+                    yield shard(name, waiting)
+                    name, size, waiting = name + 1, 0, []
+        if waiting:
+            yield shard(name, waiting)
+
+    return run
+
+
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the words of each bucket as they first come; lists arrive sorted by bucket and shard."""
+    bucket, known = None, {}
     for batch in batches:
-        for at, to in text_slices(batch["text"], SHARD_BYTES):
-            part = batch.slice(at, to - at)
-            waiting.append(part)
-            size += part["text"].nbytes
-            if size >= SHARD_BYTES:
-                yield shard()
-                made, size, waiting = made + 1, 0, []
-    if waiting:
-        yield shard()
+        for shard, own, words in zip(*(batch[c] for c in ("shard", "bucket", "words"))):
+            if own != bucket:
+                bucket, known = own, {}
+            before, words = len(known), words.as_py()
+            ids = [known.setdefault(word, len(known)) for word in words]
+            new = [word for word, i in zip(words, ids) if i >= before]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([shard.as_py()]), pa.array([own.as_py()], pa.int32()), pa.array([ids], pa.list_(pa.int32())), pa.array([before], pa.int32()), pa.array([new], pa.list_(pa.string())),
+            ], CODED_NAMES)
 
 
 def _renumbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,15 +100,18 @@ def _renumbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(len(batch)):
             one = batch.slice(i, 1)
-            starts, codes, counts, ids = (one[c].flatten().to_numpy() for c in ("starts", "codes", "counts", "word_ids"))
-            words = ids[codes] if len(codes) else np.zeros(0, np.int64)
+            starts, codes, counts = (one[c].flatten().to_numpy() for c in ("starts", "codes", "counts"))
+            coded = one["coded"].flatten()
+            sizes = pc.list_value_length(coded.field("word_ids")).to_numpy()
+            bucket = np.repeat(coded.field("bucket").to_numpy().astype(np.int64), sizes)
+            words = ((bucket << 32) + coded.field("word_ids").flatten().to_numpy())[codes]
             order = np.lexsort((words, np.repeat(np.arange(len(starts) - 1), np.diff(starts))))
             bounds = pa.array([0, len(order)], pa.int32())
             word, count = (pa.ListArray.from_arrays(bounds, pa.array(x[order])) for x in (words, counts))
             yield pa.RecordBatch.from_arrays([one["shard"], one["documents"], one["starts"], word, count], ["shard", "documents", "starts", "words", "counts"])
 
 
-def term_matrix(documents: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
+def term_matrix(documents: DataFrame, keep: list[str], shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, DataFrame]:
     """The document-term matrix of a table of documents, and its dictionary (``word``, ``word_id``).
 
     Each row of the matrix is a shard in compressed sparse rows: ``documents``, an array of
@@ -87,23 +121,26 @@ def term_matrix(documents: DataFrame, keep: list[str]) -> tuple[DataFrame, DataF
 
     Words are runs of characters other than ASCII white space, case kept. A NULL or empty
     text is a document without entries; repeated rows are documents of their own. An empty
-    table has neither shards nor words.
+    table has neither shards nor words. There are as many buckets of words as shuffle
+    partitions; a task holds the different words of one bucket.
     """
+    spark = documents.sparkSession
     texts = with_text(documents, keep)
     rows = StructField("documents", ArrayType(texts.schema["document"].dataType))
-    shard, lists = StructType.fromDDL("shard long"), StructType.fromDDL("starts array<int>, codes array<int>, counts array<int>, words array<string>")
-    path = work_dir(documents.sparkSession, "term_matrix")
-    texts.mapInArrow(_shards, StructType([*shard, rows, *lists])).write.parquet(path)
-    shards = documents.sparkSession.read.parquet(path)
-
-    held = shards.select("shard", F.posexplode("words").alias("code", "word"))
-    dictionary = reliable_checkpoint(held.select("word").distinct().withColumn("word_id", F.monotonically_increasing_id()))
-    coded = held.join(dictionary, "word").groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("code", "word_id"))).alias("ids"))
-    matrix = shards.drop("words").join(coded, "shard", "left").select(
-        "shard", "documents", "starts", "codes", "counts", F.coalesce("ids.word_id", F.expr("cast(array() as array<long>)")).alias("word_ids"),
-    )
-    lists = StructType.fromDDL("starts array<int>, words array<long>, counts array<int>")
-    return matrix.mapInArrow(_renumbered, StructType([*shard, rows, *lists])), dictionary
+    shard, arrays = StructType.fromDDL("shard long"), StructType.fromDDL("starts array<int>, codes array<int>, counts array<int>, words array<array<string>>")
+    path = work_dir(spark, "term_matrix")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts.mapInArrow(_shards(shard_bytes, buckets), StructType([*shard, rows, *arrays])).write.parquet(path)
+    shards = spark.read.parquet(path)
+
+    held = shards.select("shard", F.posexplode("words").alias("bucket", "words")).where(F.size("words") > 0)
+    coded = held.repartition("bucket").sortWithinPartitions("bucket", "shard").mapInArrow(_number_words, CODED)
+    new = coded.select("bucket", "first_new", F.posexplode("new_words").alias("place", "word"))
+    dictionary = new.select("word", (F.shiftleft(F.col("bucket").cast("long"), 32) + F.col("first_new") + F.col("place")).alias("word_id"))
+    lists = coded.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("bucket", "word_ids"))).alias("coded"))
+    entries = StructType.fromDDL("starts array<int>, words array<long>, counts array<int>")
+    matrix = shards.drop("words").join(lists, "shard", "left").mapInArrow(_renumbered, StructType([*shard, rows, *entries]))
+    return matrix, dictionary
 
 
 def _row_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

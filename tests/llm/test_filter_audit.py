@@ -7,13 +7,12 @@ from collections import Counter
 
 import duckdb
 
-from rulefold.llm import term_matrix as matrices
 from rulefold.llm.filter_audit import DOCUMENT_FILTER_AUDIT_SQL, document_filter_audit
+from rulefold.llm.term_matrix import term_matrix
 
 
-def test_matrix_holds_each_documents_word_counts(spark, documents, monkeypatch):
-    monkeypatch.setattr(matrices, "SHARD_BYTES", 2_000)
-    matrix, dictionary = matrices.term_matrix(documents, documents.columns)
+def test_matrix_holds_each_documents_word_counts(spark, documents):
+    matrix, dictionary = term_matrix(documents, documents.columns, shard_bytes=2_000)
     names = dict((r.word_id, r.word) for r in dictionary.collect())
     assert len(names) == dictionary.select("word").distinct().count()
     got, shards = [], matrix.collect()
