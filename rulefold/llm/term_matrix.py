@@ -84,14 +84,20 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Number the words of each bucket as they first come; lists arrive sorted by bucket and shard."""
     bucket, known = None, {}
     for batch in batches:
-        for shard, own, words in zip(*(batch[c] for c in ("shard", "bucket", "words"))):
-            if own != bucket:
-                bucket, known = own, {}
-            before, words = len(known), words.as_py()
-            ids = [known.setdefault(word, len(known)) for word in words]
-            new = [word for word, i in zip(words, ids) if i >= before]
+        owners = batch["bucket"].to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(owners)) + 1).tolist(), len(batch)]
+        for at, to in zip(edges, edges[1:]):
+            if to > at and owners[at] != bucket:
+                bucket, known = owners[at], {}
+            part, before = batch.slice(at, to - at), len(known)
+            coded = part["words"].flatten().dictionary_encode()
+            words = coded.dictionary.to_pylist()
+            ids = np.fromiter((known.setdefault(word, len(known)) for word in words), np.int32, len(words))
+            new = coded.dictionary.filter(pa.array(ids >= before))
+            ends = np.concatenate(([0], np.cumsum(pc.list_value_length(part["words"]).to_numpy())))
             yield pa.RecordBatch.from_arrays([
-                pa.array([shard.as_py()]), pa.array([own.as_py()], pa.int32()), pa.array([ids], pa.list_(pa.int32())), pa.array([before], pa.int32()), pa.array([new], pa.list_(pa.string())),
+                part["shard"], part["bucket"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[coded.indices.to_numpy()])),
+                pa.array(np.full(to - at, before, np.int32)), pa.ListArray.from_arrays(pa.array([0] + [len(new)] * (to - at), pa.int32()), new),
             ], CODED_NAMES)
 
 
