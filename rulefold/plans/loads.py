@@ -1,14 +1,17 @@
-"""Jobs over the daily trailer load summary: remainder buckets with ranks, fill rates and partition reads."""
+"""Jobs over the daily trailer load summary: remainder buckets with ranks, fill rates, partition reads and daily deliveries."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rulefold.operators.analytics import dense_rank_within
-from rulefold.sources.tables import TRAILER_LOADS, read_table
+from rulefold.session import work_dir
+from rulefold.sources import fs
+from rulefold.sources.tables import TRAILER_LOADS, read_table, schema
 
 
 def _loads(spark: SparkSession, root: str) -> DataFrame:
@@ -116,3 +119,64 @@ def write_partitioned_by_date(loads: DataFrame, table_root: str) -> None:
     """
     loads.sortWithinPartitions("calendar_date").write.mode("error").partitionBy("calendar_date").parquet(table_root)
 
+
+# ---------------------------------------------------------------- daily deliveries
+
+DAY_MICROS = 86_400_000_000
+
+
+def _utc_day(ts: str) -> F.Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("int"))
+
+
+def read_delivered_loads(spark: SparkSession, table: str) -> DataFrame:
+    """The table that :func:`deliver_loads` fills: loads with their ``calendar_date`` and ``delivered_on``."""
+    stored = StructType([*TRAILER_LOADS, *schema("delivered_on DATE")])
+    return spark.read.schema(stored).parquet(table) if fs.exists(spark, table) else spark.createDataFrame([], stored)
+
+
+def deliver_loads(spark: SparkSession, table: str, batch: DataFrame, day: date) -> None:
+    """Add the batch delivered on ``day`` to the table of loads at ``table``.
+
+    The table is partitioned by ``calendar_date``, and within it by the day of delivery. Each
+    load goes to its own business day, however late it comes. Only loads that the table does
+    not hold yet are written, as new files, so delivering a batch again writes nothing,
+    completes a delivery that was interrupted, and never touches other partitions. The
+    table is read only in the business days of the batch, and there only its ids.
+    Copies within a batch are stored once. One delivery may run at a time.
+    """
+    days = [row[0] for row in batch.select("calendar_date").distinct().collect()]
+    if days:
+        known = read_delivered_loads(spark, table).where(F.col("calendar_date").isin(days)).select("load_id")
+        new = batch.dropDuplicates(["load_id"]).join(known, "load_id", "left_anti").withColumn("delivered_on", F.lit(day))
+        new.hint("rebalance", "calendar_date").write.mode("append").partitionBy("calendar_date", "delivered_on").parquet(table)
+
+
+def delivery_report(spark: SparkSession, table: str) -> DataFrame:
+    """For each delivery and business day in it: the loads added, and those of that day in the table afterwards."""
+    added = read_delivered_loads(spark, table).groupBy("delivered_on", "calendar_date").agg(F.count("*").alias("n_new"))
+    so_far = F.sum("n_new").over(Window.partitionBy("calendar_date").orderBy("delivered_on"))
+    return added.select("delivered_on", "calendar_date", "n_new", so_far.alias("n_total"))
+
+
+def trailer_table_daily_load(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Deliver the loads closed on each UTC day, in order, into a table partitioned by business day.
+
+    Returns the report of all deliveries. Run again with the same ``table``, the job adds
+    only loads that are new since.
+    """
+    table = table or f"{work_dir(spark, 'trailer_loads')}/table"
+    loads = _loads(spark, root)
+    for (day,) in sorted(loads.select(_utc_day("closed_at")).distinct().collect()):
+        start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+        closed = (F.col("closed_at") >= F.lit(start)) & (F.col("closed_at") < F.lit(start + timedelta(days=1)))
+        deliver_loads(spark, table, loads.where(closed), day)
+    return delivery_report(spark, table)
+
+
+TRAILER_TABLE_DAILY_LOAD_SQL = """
+SELECT closed_at::DATE AS delivered_on, calendar_date, count(*) AS n_new,
+       sum(count(*)) OVER (PARTITION BY calendar_date ORDER BY closed_at::DATE)::BIGINT AS n_total
+FROM trailer_loads GROUP BY 1, 2
+"""
