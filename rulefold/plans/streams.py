@@ -17,12 +17,13 @@ from rulefold.session import work_dir
 from rulefold.sources import fs
 from rulefold.sources.tables import table_path
 from rulefold.streaming import jobs, sinks
+from rulefold.streaming.archive import read_archive, start_archive
 from rulefold.streaming.lines import read_line_stream
 from rulefold.streaming.topics import decode, read_recorded_topic_stream, render
 
 
-def _topic_stream(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    """The recorded topic table as a stream, whether it is one file or a folder of part files."""
+def _topic_stream(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
+    """The recorded topic table (or one topic of it) as a stream, whether it is one file or a folder of part files."""
     table = table_path(root, "topic_messages")
     if fs.is_folder(spark, table):
         return decode(read_recorded_topic_stream(spark, table, topic))
@@ -105,6 +106,20 @@ FROM p
 """
 
 
+def topic_archive_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Archive the records of all topics by topic and day, each once; return the archive.
+
+    ``base`` holds the archive and the stream's position. Run again with the same one, the
+    job continues where it stopped.
+    """
+    base = base or work_dir(spark, "topic_archive")
+    start_archive(_topic_stream(spark, root), f"{base}/archive", f"{base}/checkpoint").awaitTermination()
+    return read_archive(spark, f"{base}/archive")
+
+
+TOPIC_ARCHIVE_SQL = "SELECT DISTINCT *, msg_ts::DATE AS msg_date FROM topic_messages"
+
+
 def _prepare_updates(batch: DataFrame) -> DataFrame:
     parsed = batch.where(F.col("key").isNotNull()).withColumn("__p", parse_person_update(F.col("value")))
     return parsed.select(

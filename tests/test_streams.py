@@ -137,3 +137,29 @@ def test_topic_records_round_trip_through_kafka_shape(spark):
     back = as_topic_records(recorded_topic(table))
     assert back.schema == table.schema
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, table.collect()), key=str)
+
+
+def test_archive_keeps_each_record_once_over_batches_and_restarts(spark, tmp):
+    from datetime import datetime
+
+    from rulefold.streaming.archive import archive_writer, read_archive, start_archive
+
+    def row(offset, day, value="v", topic="t 1=/é", partition=0):
+        return (topic, partition, offset, None, value, datetime(2024, 3, day, 1))
+
+    source, path, ckpt = f"{tmp}/src", f"{tmp}/archive", f"{tmp}/ckpt"
+    steps = [
+        [row(0, 1), row(1, 1, " a\nb "), row(1, 1, " a\nb ")],
+        [row(2, 2, ""), row(0, 1), row(0, 1, topic="12"), row(0, 1, partition=1)],
+        [row(3, 1, None), row(2, 2, ""), row(1, 1, " a\nb ")],  # an older time at a later offset, and copies from both batches
+    ]
+    for rows in steps:
+        arrive(spark, source, rows)
+        start_archive(read_recorded_topic_stream(spark, source), path, ckpt).awaitTermination()
+    want = {(*r, r[5].date()) for rows in steps for r in rows}
+    assert sorted(map(str, (tuple(r) for r in read_archive(spark, path).collect()))) == sorted(map(str, want))
+    # A batch that failed halfway is repeated whole.
+    again = spark.createDataFrame([*steps[0], row(9, 5)], TOPIC_MESSAGES)
+    for _ in range(2):
+        archive_writer(path)(again, 7)
+        assert read_archive(spark, path).count() == len(want) + 1
