@@ -17,8 +17,9 @@ from rulefold.operators import rulesets as rs
 from rulefold.operators.merge import latest_per_key, upsert_latest
 from rulefold.operators.rules import apply_rules, conform_to, repeat_rules, select_groups, split_valid
 from rulefold.operators.shape import audit_columns, conform_schema
+from rulefold.plans.topics import PEOPLE_UPDATES, people_updates
 from rulefold.session import work_dir
-from rulefold.sources.tables import PERSON_RECORD, PERSONS, read_table, schema
+from rulefold.sources.tables import PERSON_RECORD, PERSONS, TOPIC_MESSAGES, read_table, schema
 
 
 def _persons(spark: SparkSession, root: str, schema: StructType = PERSONS) -> DataFrame:
@@ -252,6 +253,68 @@ SELECT person_id, name, age, classification, row_start_dt FROM (
 """
 
 
+def person_candidates(versions: DataFrame, messages: DataFrame) -> DataFrame:
+    """Versions of the people feed and usable updates from the topic, one below the other.
+
+    An update counts if it has a name and an age and its key is a person id.
+    """
+    feed = versions.select(
+        "person_id", "name", "age", "classification", F.col("row_start_dt").alias("updated_at"), F.lit(False).alias("from_topic"),
+        F.lit(None).cast("int").alias("kpartition"), F.lit(None).cast("long").alias("koffset"), "source_file",
+    )
+    key = F.when(F.col("msg_key").rlike(r"^-?[0-9]+\z"), F.col("msg_key").try_cast("long"))
+    updates = people_updates(messages.where(F.col("topic") == PEOPLE_UPDATES)).select(
+        key.alias("person_id"), "name", "age", F.lit(None).cast("string").alias("classification"), F.col("msg_ts").alias("updated_at"),
+        F.lit(True).alias("from_topic"), "kpartition", "koffset", F.lit(None).cast("string").alias("source_file"),
+    )
+    return feed.unionByName(updates.where("person_id is not null and name is not null and age is not null"))
+
+
+def people_master_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """One current record per person from the feed and the topic, with its age band, written as a table.
+
+    The latest record wins, wherever it comes from; at the same time a version beats an
+    update, and a later topic position an earlier one. Both sides are one table of
+    candidates, so a person found on one side only needs no join, and each task sends one
+    record per person to the shuffle.
+    """
+    output = output or work_dir(spark, "people_master")
+    messages = read_table(spark, root, "topic_messages", TOPIC_MESSAGES)
+    rows = person_candidates(_persons(spark, root), messages).withColumn("is_version", ~F.col("from_topic"))
+    latest = latest_per_key(rows, ["person_id"], ["updated_at", "is_version", "kpartition", "koffset", "source_file"])
+    label_people(latest).select("person_id", "name", "age", "classification", "updated_at", "from_topic").write.mode("error").parquet(output)
+    return spark.read.parquet(output)
+
+
+PEOPLE_MASTER_JOB_SQL = """
+WITH m AS (
+  SELECT msg_key, msg_ts, kpartition, koffset, CASE WHEN json_valid(msg_value) THEN msg_value::JSON END AS j
+  FROM topic_messages WHERE topic = 'people-updates'),
+u AS (
+  SELECT CASE WHEN regexp_full_match(msg_key, '-?[0-9]+') THEN TRY_CAST(msg_key AS BIGINT) END AS person_id,
+         CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN j ->> '$.name' END AS name,
+         CASE WHEN json_type(j, '$.age') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j ->> '$.age' AS INTEGER) END AS age,
+         msg_ts, kpartition, koffset
+  FROM m),
+updates AS (
+  SELECT * FROM u WHERE person_id IS NOT NULL AND name IS NOT NULL AND age IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY msg_ts DESC, kpartition DESC, koffset DESC) = 1),
+versions AS (
+  SELECT * FROM persons QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY row_start_dt DESC, source_file DESC) = 1),
+merged AS (
+  SELECT coalesce(v.person_id, u.person_id) AS person_id, v.classification AS own, u.person_id IS NOT NULL AND (v.person_id IS NULL OR u.msg_ts > v.row_start_dt) AS from_topic,
+         v.name AS v_name, v.age AS v_age, v.row_start_dt, u.name AS u_name, u.age AS u_age, u.msg_ts
+  FROM versions v FULL JOIN updates u ON v.person_id = u.person_id),
+chosen AS (
+  SELECT person_id, CASE WHEN from_topic THEN u_name ELSE v_name END AS name, CASE WHEN from_topic THEN u_age ELSE v_age END AS age, own,
+         CASE WHEN from_topic THEN msg_ts ELSE row_start_dt END AS updated_at, from_topic FROM merged)
+SELECT person_id, name, age,
+       CASE WHEN age IS NULL THEN own WHEN age < 5 THEN 'INFANT' WHEN age < 18 THEN 'CHILD' WHEN age < 60 THEN 'ADULT' ELSE 'SENIOR' END AS classification,
+       updated_at, from_topic
+FROM chosen
+"""
+
+
 # ---------------------------------------------------------------- version chain checks
 
 

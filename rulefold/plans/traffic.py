@@ -6,15 +6,15 @@ projections; the jobs that count are one partial/final aggregate.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulefold.operators import rulesets as rs
 from rulefold.operators.rules import TRACE_COL, Rule, apply_rules, explode_change_log, fire_totals, split_valid
 from rulefold.operators.shape import flatten, lookup_with_default, pack
-from rulefold.session import work_dir
+from rulefold.session import broadcast_if_bounded, reliable_checkpoint, work_dir
 from rulefold.sources.sinks import ROUND_TRIP_OPTIONS, read_csv_round_trip, write_single_csv
 from rulefold.sources.tables import CITIES, TRAFFIC_OBS, read_table, schema
 from rulefold.streaming.topics import publish
@@ -277,6 +277,47 @@ SELECT cid, count(*) AS n_obs,
 FROM o GROUP BY 1
 """
 
+
+LATENESS_HOURS = (1, 6, 24, 72)
+
+
+def traffic_hourly_late_drops(spark: SparkSession, root: str, bounds: Sequence[int] = LATENESS_HOURS) -> DataFrame:
+    """What an hourly stream would drop as too late under several lateness bounds (in hours).
+
+    Replays the stream's watermark in one scan. Observations arrive in one batch per hour of
+    ingestion. A batch drops those whose hour of observation had ended by the latest
+    observation of all earlier batches, less the bound; the first batch drops nothing. Rows
+    are counted by hour of arrival and of observation first, so the running maximum
+    sees one row for each hour of arrival. Returns a row for every bound: ``n_dropped``
+    observations and the ``n_hours`` of observation that lose any.
+    """
+    hour = 3_600_000_000
+    arrived, seen = (F.floor(F.unix_micros(c) / F.lit(hour)) for c in ("ingested_at", "observed_at"))
+    hours = _obs(spark, root).groupBy(arrived.alias("arrived"), seen.alias("seen")).agg(F.count("*").alias("n"), F.max(F.unix_micros("observed_at")).alias("latest"))
+    hours = reliable_checkpoint(hours)
+    earlier = Window.orderBy("arrived").rowsBetween(Window.unboundedPreceding, -1)
+    batches = hours.groupBy("arrived").agg(F.max("latest").alias("latest")).select("arrived", F.max("latest").over(earlier).alias("before"))
+    late = hours.join(broadcast_if_bounded(batches), "arrived").withColumn("behind", F.col("before") - (F.col("seen") + 1) * hour)
+    dropped = {b: F.col("behind") >= b * hour for b in bounds}
+    totals = late.agg(*[
+        F.struct(
+            F.lit(b).alias("bound_hours"), F.coalesce(F.sum(F.when(gone, F.col("n"))), F.lit(0)).alias("n_dropped"),
+            F.count_distinct(F.when(gone, F.col("seen"))).alias("n_hours"),
+        ).alias(f"b{b}") for b, gone in dropped.items()
+    ])
+    return totals.select(F.inline(F.array(*totals.columns)))
+
+
+TRAFFIC_HOURLY_LATE_DROPS_SQL = """
+WITH o AS (SELECT epoch_us(observed_at) AS seen, epoch_us(ingested_at) // 3600000000 AS batch FROM traffic_obs),
+b AS (
+  SELECT batch, max(max(seen)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM o GROUP BY batch),
+late AS (SELECT seen // 3600000000 AS hour, latest - (seen // 3600000000 + 1) * 3600000000 AS behind FROM o JOIN b USING (batch))
+SELECT bound_hours::INTEGER AS bound_hours, count(hour) AS n_dropped, count(DISTINCT hour) AS n_hours
+FROM (SELECT unnest([1, 6, 24, 72]) AS bound_hours) LEFT JOIN late ON behind >= bound_hours * 3600000000 GROUP BY 1
+"""
+
 # ---------------------------------------------------------------- validation before the rules
 
 KNOWN_LIGHTS = ["green", "red", "yellow"]

@@ -36,13 +36,15 @@ def _root_path(spark: SparkSession, root: str) -> str:
     return qualified.toUri().getPath().rstrip("/")
 
 
-def scan_lines(spark: SparkSession, root: str, glob_filter: str | None = None, paths: list[str] | None = None) -> DataFrame:
+def scan_lines(
+    spark: SparkSession, root: str, glob_filter: str | None = None, paths: list[str] | None = None, keep_returns: bool = False
+) -> DataFrame:
     """Every line of every file under ``root`` (recursively): ``file_path``, ``line`` and split tags.
 
     With ``paths``, relative to ``root``, only those files are opened.
 
-    Lines end at line feeds only; one trailing carriage return is removed, a final
-    line feed does not start an extra line, and an empty file has no lines.
+    Lines end at line feeds only; one trailing carriage return is removed unless
+    ``keep_returns`` is set, a final line feed does not start an extra line, and an empty file has no lines.
     ``file_path`` is relative to ``root``.
     """
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True)
@@ -65,7 +67,7 @@ def scan_lines(spark: SparkSession, root: str, glob_filter: str | None = None, p
         rel.alias("file_path"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__id"),
-        F.regexp_replace("value", "\r\\z", "").alias("line"),
+        (F.col("value") if keep_returns else F.regexp_replace("value", "\r\\z", "")).alias("line"),
     )
 
 

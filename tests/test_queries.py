@@ -37,6 +37,10 @@ QUERIES = [
     (traffic.traffic_action_counts_by_city, traffic.TRAFFIC_ACTION_COUNTS_BY_CITY_SQL),
     (traffic.traffic_style_mismatch, traffic.TRAFFIC_STYLE_MISMATCH_SQL),
     (traffic.traffic_ingest_lag, traffic.TRAFFIC_INGEST_LAG_SQL),
+    (traffic.traffic_hourly_late_drops, traffic.TRAFFIC_HOURLY_LATE_DROPS_SQL),
+    (people.people_master_job, people.PEOPLE_MASTER_JOB_SQL),
+    (loads.trailer_table_daily_load, loads.TRAILER_TABLE_DAILY_LOAD_SQL),
+    (streams.topic_archive_stream, streams.TOPIC_ARCHIVE_SQL),
     (traffic.traffic_quarantine_invalid, traffic.TRAFFIC_QUARANTINE_INVALID_SQL),
     (traffic.traffic_struct_pack, traffic.TRAFFIC_STRUCT_PACK_SQL),
     (traffic.traffic_struct_flatten, traffic.TRAFFIC_STRUCT_FLATTEN_SQL),
@@ -183,3 +187,28 @@ def test_version_integrity_counts_each_kind_of_break(spark, tmp):
     got = {r.source_file: tuple(r)[1:] for r in people.persons_version_integrity(spark, tmp).collect()}
     # versions, open, open not newest, newest closed, end not after start, end starts nothing
     assert got == {"a.csv": (5, 2, 1, 0, 1, 1), "b.csv": (3, 2, 0, 1, 0, 1)}
+
+
+def test_master_takes_the_latest_record_of_either_side(spark, tmp):
+    from datetime import datetime
+
+    from rulefold.sources.tables import PERSONS, TOPIC_MESSAGES
+
+    d = lambda day: datetime(2024, 3, day)
+    update = lambda offset, key, age, day, name="new", partition=0: ("people-updates", partition, offset, key, f'{{"name": "{name}", "age": {age}}}', d(day))
+    # Made-up people; each comment says what should win.
+    persons = [
+        (1, "old", 3, None, d(1), d(5), "a"), (1, "kept", 30, None, d(5), None, "b"),  # the version: the update is as old
+        (2, "old", None, "OWN", d(1), None, "a"), (2, "old", None, "OWN", d(1), None, "a"),  # the version, with its own label
+        (3, "old", 70, None, d(1), None, "a"),  # the update at the later offset
+    ]
+    messages = [
+        update(0, "1", 9, 5), update(1, "2", "null", 9), update(2, "3", 4, 7), update(3, "3", 5, 7, "last"), update(3, "3", 5, 7, "last"), update(9, "3", 1, 6),
+        update(4, "4", 60, 1), update(5, "x4", 60, 1), update(6, None, 60, 1), update(7, "9223372036854775808", 60, 1), update(8, "5", 12, 2, partition=1), update(8, "5", 11, 2),
+    ]
+    spark.createDataFrame(persons, PERSONS).write.parquet(f"{tmp}/persons.parquet")
+    spark.createDataFrame(messages, TOPIC_MESSAGES).write.parquet(f"{tmp}/topic_messages.parquet")
+    assert sorted(map(tuple, people.people_master_job(spark, tmp).collect())) == [
+        (1, "kept", 30, "ADULT", d(5), False), (2, "old", None, "OWN", d(1), False), (3, "last", 5, "CHILD", d(7), True),
+        (4, "new", 60, "SENIOR", d(1), True), (5, "new", 12, "CHILD", d(2), True),
+    ]

@@ -88,3 +88,28 @@ def test_csv_quoted_fields_and_mean_age(spark, tmp):
     assert sorted(r.lastName for r in df.collect()) == ["Diaz", "Hart, Sr.", "Lee, Jr.", "O'Neil"]
     assert df.agg(F.round(F.avg("age"), 2)).first()[0] == 23.0
     assert df.count() == 4
+
+
+def test_quoted_line_feeds_over_many_splits(spark, tmp):
+    from rulefold.plans.files import people_csv_quoted
+
+    # Made-up people files: quoted line feeds, quotes, separators and lines that look like records.
+    body = "firstName,lastName,country,age\n" + "".join(
+        f'"A{i}\nx,y,z,1","says ""{i}""\n\n", no\\,{i}\n,"",,+7\nshort,row\na,b,c,d,4\na,b,c,12.5\n\n"q",r,"s\r\nt","-3"\n' for i in range(200)
+    )
+    _write(tmp, "big.csv", body.replace("a,b,c,12.5", "a,b,c,99999999999"))
+    _write(tmp, "crlf.csv", 'firstName,lastName,country,age\r\n"a\nb",,c,5\r\nd,e,f,\r\ng,h,i,6')
+    _write(tmp, "open.csv", 'firstName,lastName,country,age\na,b,c,1\n"never closed,b,c,2\nd,e,f,3\n')
+    _write(tmp, "names.csv", '"first\nName",lastName,country,age')
+    _write(tmp, "empty.csv", "")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    try:
+        assert spark.read.text(f"{tmp}/big.csv").rdd.getNumPartitions() > 5
+        got = people_csv_quoted(spark, tmp).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = [("big.csv", f"A{i}\nx,y,z,1", f'says "{i}"\n\n', " no\\", i) for i in range(200)]
+    want += [("big.csv", None, None, None, 7), ("big.csv", "q", "r", "s\r\nt", -3)] * 200
+    want += [("crlf.csv", "a\nb", None, "c", 5), ("crlf.csv", "d", "e", "f", None), ("crlf.csv", "g", "h", "i", 6), ("open.csv", "a", "b", "c", 1)]
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))

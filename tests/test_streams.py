@@ -163,3 +163,32 @@ def test_archive_keeps_each_record_once_over_batches_and_restarts(spark, tmp):
     for _ in range(2):
         archive_writer(path)(again, 7)
         assert read_archive(spark, path).count() == len(want) + 1
+
+
+def test_replayed_lateness_agrees_with_a_stream(spark, tmp):
+    import random
+    from datetime import datetime, timedelta
+
+    from rulefold.plans.traffic import traffic_hourly_late_drops
+
+    # Made-up observations over two days, some of them hours late; one file per hour of arrival.
+    rng, start = random.Random(5), datetime(2024, 3, 1)
+    rows = []
+    for i in range(400):
+        seen = start + timedelta(minutes=rng.randint(0, 24 * 60))
+        late = timedelta(minutes=rng.choice([0, 1, 5, 90, 300, 1000]))
+        rows.append((i, 1, "green", "sane", seen, seen + late, "s"))
+    obs = spark.createDataFrame(rows, TRAFFIC_OBS)
+    obs.write.parquet(f"{tmp}/traffic_obs.parquet")
+    hours = sorted({r[5].replace(minute=0) for r in rows})
+    for h in hours:
+        obs.where((F.col("ingested_at") >= h) & (F.col("ingested_at") < h + timedelta(hours=1))).coalesce(1).write.mode("append").parquet(f"{tmp}/src")
+    # One file, in the order of writing, is one batch.
+    stream = jobs.read_observation_stream(spark, f"{tmp}/src", TRAFFIC_OBS, max_files=1)
+    jobs.start_hourly_actions(stream, f"{tmp}/sink", f"{tmp}/ckpt", lateness="6 hours").awaitTermination()
+    counted = sinks.latest_updates(spark, f"{tmp}/sink", ["hour_start", "action"]).agg(F.sum("n")).first()[0]
+    report = {r.bound_hours: r.n_dropped for r in traffic_hourly_late_drops(spark, tmp).collect()}
+    assert report[6] == len(rows) - counted > 0
+    assert report[1] >= report[6] >= report[24] >= report[72]
+    obs.limit(0).write.parquet(f"{tmp}/none/traffic_obs.parquet")
+    assert sorted(map(tuple, traffic_hourly_late_drops(spark, f"{tmp}/none").collect())) == [(b, 0, 0) for b in (1, 6, 24, 72)]
