@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rulefold.operators.analytics import approx_quantiles, dense_rank_within, describe_columns
+from rulefold.operators.analytics import approx_quantiles, describe_columns
 from rulefold.operators.merge import latest_per_key
 from rulefold.operators.shape import filter_ignore_case, rename
 from rulefold.session import work_dir
@@ -170,7 +170,10 @@ FROM per_key GROUP BY Country_Region
 
 
 def case_day_dense_rank(spark: SparkSession, root: str) -> DataFrame:
-    """Each country's days ranked by total confirmed cases, largest first, without gaps."""
+    """Each country's days ranked by total confirmed cases, largest first, without gaps.
+
+    A country has one row for each day here, so a plain window by country ranks them.
+    """
     daily = (
         _cases(spark, root)
         .where(F.col("Target") == CONFIRMED)
@@ -178,7 +181,7 @@ def case_day_dense_rank(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.sum("TargetValue").alias("total"))
         .where(F.col("total").isNotNull())
     )
-    return dense_rank_within(daily, ["Country_Region"], "total", "day_rank", ascending=False)
+    return daily.withColumn("day_rank", F.dense_rank().over(Window.partitionBy("Country_Region").orderBy(F.desc("total"))))
 
 
 CASE_DAY_DENSE_RANK_SQL = """

@@ -10,25 +10,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rulefold.operators.merge import read_current
+from rulefold.plans.traffic import TRAFFIC_DECISION_SQL
 from rulefold.plans.topics import CHATTER, PEOPLE_UPDATES, TRAFFIC_SIGNALS, parse_person_update
 from rulefold.session import work_dir
 from rulefold.sources import fs
-from rulefold.sources.tables import table_path
+from rulefold.sources.tables import TOPIC_MESSAGES, TRAFFIC_OBS, table_path
 from rulefold.streaming import jobs, sinks
 from rulefold.streaming.archive import read_archive, start_archive
 from rulefold.streaming.lines import read_line_stream
-from rulefold.streaming.topics import decode, read_recorded_topic_stream, render
+from rulefold.streaming.outbox import action_change_writer, read_outbox
+from rulefold.streaming.topics import decode, recorded_topic, render
 
 
-def _topic_stream(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
-    """The recorded topic table (or one topic of it) as a stream, whether it is one file or a folder of part files."""
-    table = table_path(root, "topic_messages")
+def _table_stream(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """A table as a stream, whether it is one file or a folder of part files."""
+    table = table_path(root, name)
+    reader = spark.readStream.schema(schema)
     if fs.is_folder(spark, table):
-        return decode(read_recorded_topic_stream(spark, table, topic))
+        return reader.parquet(table)
     folder, name = table.rsplit("/", 1)
-    return decode(read_recorded_topic_stream(spark, folder, topic, file_glob=name))
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+def _topic_stream(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
+    """The recorded topic table (or one topic of it) as a stream, whether it is one file or a folder of part files."""
+    return decode(recorded_topic(_table_stream(spark, root, "topic_messages", TOPIC_MESSAGES), topic))
 
 
 def _read_sink(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -120,6 +129,31 @@ def topic_archive_stream(spark: SparkSession, root: str, base: str | None = None
 TOPIC_ARCHIVE_SQL = "SELECT DISTINCT *, msg_ts::DATE AS msg_date FROM topic_messages"
 
 
+def sensor_action_publish_stream(spark: SparkSession, root: str, topic: str = "sensor-actions", base: str | None = None) -> DataFrame:
+    """Publish a record whenever a sensor's decided action changes; return the topic's records.
+
+    ``base`` holds the topic's outbox and the stream's position and state. Run again with
+    the same one, the job continues where it stopped.
+    """
+    base = base or work_dir(spark, "sensor_actions")
+    writer = action_change_writer(topic, f"{base}/outbox", f"{base}/states")
+    sinks.start(_table_stream(spark, root, "traffic_obs", TRAFFIC_OBS), f"{base}/checkpoint", for_each_batch=writer).awaitTermination()
+    return read_outbox(spark, f"{base}/outbox").select("key", "value")
+
+
+SENSOR_ACTION_PUBLISH_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT o.sensor_id, o.obs_id, o.observed_at, o.ingested_at, d.action
+  FROM traffic_obs o JOIN ({TRAFFIC_DECISION_SQL}) d USING (obs_id) WHERE d.action IS NOT NULL),
+r AS (
+  SELECT *, max(observed_at) OVER (PARTITION BY sensor_id ORDER BY ingested_at, obs_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM d),
+c AS (
+  SELECT *, lag(action) OVER (PARTITION BY sensor_id ORDER BY ingested_at, obs_id) AS previous
+  FROM r WHERE newest IS NULL OR observed_at > newest)
+SELECT sensor_id AS key, action || ',' || obs_id::VARCHAR AS value FROM c WHERE previous IS DISTINCT FROM action
+"""
+
+
 def _prepare_updates(batch: DataFrame) -> DataFrame:
     parsed = batch.where(F.col("key").isNotNull()).withColumn("__p", parse_person_update(F.col("value")))
     return parsed.select(

@@ -15,7 +15,7 @@ from rulefold.operators import rulesets as rs
 from rulefold.operators.rules import TRACE_COL, Rule, apply_rules, explode_change_log, fire_totals, split_valid
 from rulefold.operators.shape import flatten, lookup_with_default, pack
 from rulefold.session import broadcast_if_bounded, reliable_checkpoint, work_dir
-from rulefold.sources.sinks import ROUND_TRIP_OPTIONS, read_csv_round_trip, write_single_csv
+from rulefold.sources.sinks import ROUND_TRIP_OPTIONS, escape_null_marker, read_csv_round_trip, write_single_csv
 from rulefold.sources.tables import CITIES, TRAFFIC_OBS, read_table, schema
 from rulefold.streaming.topics import publish
 
@@ -422,9 +422,9 @@ TRAFFIC_PREVIEW_LIMIT_SQL = "SELECT * FROM traffic_obs ORDER BY observed_at, obs
 def write_decisions_single_csv(obs: DataFrame, output: str) -> str:
     """Replace ``output`` with decisions in one CSV part file with a header; return the file.
 
-    Values round-trip exactly: spaces are kept, ``''`` is written quoted and NULL as ``\\N``.
+    Values round-trip exactly: spaces are kept, ``''`` is written quoted and NULL as ``\\N``, which text of that form cannot be mistaken for.
     """
-    return write_single_csv(decisions(obs), output, **ROUND_TRIP_OPTIONS)
+    return write_single_csv(escape_null_marker(decisions(obs)), output, **ROUND_TRIP_OPTIONS)
 
 
 def traffic_decisions_single_csv(spark: SparkSession, root: str) -> DataFrame:

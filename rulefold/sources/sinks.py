@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from rulefold.sources import fs
 
 # Options under which strings survive a write and a read unchanged: spaces are kept,
-# the empty string is written quoted (""), and NULL is written as \N. A field whose
-# text is exactly \N therefore reads back as NULL.
+# the empty string is written quoted (""), quotes are doubled, and NULL is written as \N.
+# Text that looks like this marker gets one more backslash (``escape_null_marker``).
 ROUND_TRIP_OPTIONS = {
     "header": True,
     "nullValue": "\\N",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -36,9 +40,19 @@ def write_single_csv(df: DataFrame, path: str, header: bool = True, **options) -
     return parts[0]
 
 
+def _change_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`") for f in df.schema])
+
+
+def escape_null_marker(df: DataFrame) -> DataFrame:
+    """Put a backslash before every text that is ``\\N``, or became so by this rule, before writing it."""
+    return _change_text(df, lambda c: F.when(c.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
 def read_csv_round_trip(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV written with :data:`ROUND_TRIP_OPTIONS` back to the same values, line breaks included.
+    """Read CSV written with :data:`ROUND_TRIP_OPTIONS` and escaped markers back to the same values, line breaks included.
 
     A file whose records may span lines cannot be split, so one task reads each file.
     """
-    return spark.read.options(**ROUND_TRIP_OPTIONS, multiLine=True).schema(schema).csv(path)
+    rows = spark.read.options(**ROUND_TRIP_OPTIONS, multiLine=True).schema(schema).csv(path)
+    return _change_text(rows, lambda c: F.when(c.rlike(r"^\\{2,}N\z"), F.substring(c, 2, 1 << 30)).otherwise(c))

@@ -41,6 +41,7 @@ QUERIES = [
     (people.people_master_job, people.PEOPLE_MASTER_JOB_SQL),
     (loads.trailer_table_daily_load, loads.TRAILER_TABLE_DAILY_LOAD_SQL),
     (streams.topic_archive_stream, streams.TOPIC_ARCHIVE_SQL),
+    (streams.sensor_action_publish_stream, streams.SENSOR_ACTION_PUBLISH_SQL),
     (traffic.traffic_quarantine_invalid, traffic.TRAFFIC_QUARANTINE_INVALID_SQL),
     (traffic.traffic_struct_pack, traffic.TRAFFIC_STRUCT_PACK_SQL),
     (traffic.traffic_struct_flatten, traffic.TRAFFIC_STRUCT_FLATTEN_SQL),

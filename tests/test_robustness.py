@@ -17,7 +17,7 @@ from rulefold.operators.shape import filter_ignore_case
 from rulefold.plans.streams import line_stream_word_count, stream_word_count_complete, topic_consume_render
 from rulefold.plans.topics import parse_person_update
 from rulefold.sources.lines import line_index, scan_lines
-from rulefold.sources.sinks import ROUND_TRIP_OPTIONS, read_csv_round_trip
+from rulefold.sources.sinks import ROUND_TRIP_OPTIONS, escape_null_marker, read_csv_round_trip
 from rulefold.sources.tables import TOPIC_MESSAGES, schema
 
 PARALLELISM = "spark.sql.leafNodeDefaultParallelism"
@@ -95,6 +95,15 @@ def test_csv_values_keep_their_line_breaks(spark, tmp):
     assert {r.a for r in got} == {"x\ny", " p ", None} and len(got) == 3
 
 
+def test_csv_tells_null_from_text_like_its_marker(spark, tmp):
+    texts = [None, "", "\\N", "\\\\N", "\\\\\\N", "N", "\\", "a\\", '\\"', '"', '""', "\\n", "a\\N", "\\N ", ",\\N", " "]
+    rows = [(i, t, t) for i, t in enumerate(texts)]
+    written = escape_null_marker(spark.createDataFrame(rows, "i int, a string, b string"))
+    written.coalesce(1).write.options(**ROUND_TRIP_OPTIONS).csv(f"{tmp}/csv")
+    got = read_csv_round_trip(spark, f"{tmp}/csv", schema("i INT, a STRING, b STRING")).collect()
+    assert sorted(map(tuple, got)) == rows
+
+
 def test_merge_leaves_other_buckets_alone(spark, tmp):
     table = lambda ids, v: spark.createDataFrame([(k, v) for k in ids], "k long, v int")
     upsert_latest(spark, f"{tmp}/t", table(range(100), 1), ["k"], ["v"], buckets=8)

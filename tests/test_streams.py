@@ -192,3 +192,46 @@ def test_replayed_lateness_agrees_with_a_stream(spark, tmp):
     assert report[1] >= report[6] >= report[24] >= report[72]
     obs.limit(0).write.parquet(f"{tmp}/none/traffic_obs.parquet")
     assert sorted(map(tuple, traffic_hourly_late_drops(spark, f"{tmp}/none").collect())) == [(b, 0, 0) for b in (1, 6, 24, 72)]
+
+
+def test_action_changes_are_published_once_over_batches_and_repeats(spark, tmp):
+    import random
+    from datetime import datetime, timedelta
+
+    from rulefold.streaming.outbox import action_change_writer, read_outbox
+
+    # Made-up observations of three sensors: late ones, copies, equal times and undecided lights.
+    rng, t = random.Random(2), datetime(2024, 3, 1)
+    rows = []
+    for i in range(120):
+        seen = t + timedelta(minutes=i + rng.choice([0, 0, 0, -3, -10]))
+        rows.append((i, rng.choice([0, 3, None]), rng.choice(["green", "red", "yellow", "blue"]), None, seen, t + timedelta(minutes=i // 2), rng.choice(["a", "a", "B "])))
+        if i % 9 == 0:
+            rows.append(rows[-1])
+    obs = spark.createDataFrame(rows, TRAFFIC_OBS).coalesce(1)
+    found = []
+    for name, sizes in (("whole", [len(rows)]), ("parts", [1, 40, 0, 61, len(rows)])):
+        write, at = action_change_writer("actions", f"{tmp}/{name}/outbox", f"{tmp}/{name}/states"), 0
+        for batch_id, size in enumerate(sizes):
+            batch = spark.createDataFrame(rows[at : at + size], TRAFFIC_OBS)
+            write(batch, batch_id)
+            write(batch, batch_id)
+            at += size
+        found.append(sorted((r.key, r.value) for r in read_outbox(spark, f"{tmp}/{name}/outbox").collect()))
+    last, want = {}, []
+    for i, cid, light, _, seen, _, sensor in sorted(rows, key=lambda r: (r[5], r[0])):
+        action = {"green": "proceed", "red": "stop", "yellow": None if cid is None else "stop" if cid else "accelerate"}.get(light)
+        if action and (sensor not in last or seen > last[sensor][0]):
+            if sensor not in last or last[sensor][1] != action:
+                want.append((sensor, f"{action},{i}"))
+            last[sensor] = seen, action
+    assert found[0] == found[1] == sorted(want)
+
+
+def test_a_batch_is_published_once(spark, tmp):
+    from rulefold.streaming.outbox import publish_once, read_outbox
+
+    records = spark.createDataFrame([("a", "1"), ("a", "1"), (None, "2")], "key string, value string")
+    for batch_id in (0, 1, 1):
+        publish_once(records, "t", batch_id, f"{tmp}/t")
+    assert sorted(map(str, (tuple(r) for r in read_outbox(spark, f"{tmp}/t").collect()))) == sorted(str((*r, "t")) for r in [("a", "1"), ("a", "1"), (None, "2")] * 2)
