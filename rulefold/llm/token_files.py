@@ -8,6 +8,7 @@ few documents skips all other stripes, and a reader of everything splits files b
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -51,10 +52,9 @@ def _cuts(data: np.ndarray) -> np.ndarray:
 
 
 @cache
-def word_encoder(tokenizer_file: str) -> SpanEncoder:
-    """Encodes words with a byte-level tokenizer file, loaded once in each worker."""
+def word_encoder(tokenizer_file: str) -> tuple[SpanEncoder, re.Pattern | None]:
+    """Encodes words with a byte-level tokenizer file, loaded once in each worker; with its special strings."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     vocabulary = tokenizer.get_vocab()
     # A byte-level token is written with one character for each byte.
     width = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -70,11 +70,15 @@ def word_encoder(tokenizer_file: str) -> SpanEncoder:
         single = iter(tokenizer.encode_batch_fast([w for w, a in zip(words, apart) if not a], add_special_tokens=False))
         return [next(joined) if a else next(single).ids for a in apart]
 
-    return SpanEncoder(encode, REMEMBERED)
+    special = [re.escape(token.content.encode()) for token in tokenizer.get_added_tokens_decoder().values()]
+    return SpanEncoder(encode, REMEMBERED), re.compile(b"|".join(sorted(special, key=len, reverse=True))) if special else None
 
 
-def encode_texts(texts: pa.Array, words: SpanEncoder) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts in a row, and each text's bounds; each different word is encoded once."""
+def encode_texts(texts: pa.Array, words: SpanEncoder, special: re.Pattern | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts in a row, and each text's bounds; each different word is encoded once.
+
+    A ``special`` string is a word of its own.
+    """
     texts = texts.fill_null("").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -84,6 +88,10 @@ def encode_texts(texts: pa.Array, words: SpanEncoder) -> tuple[np.ndarray, np.nd
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
     first = np.zeros(len(data) + 1, bool)
     first[_cuts(data)] = first[offsets] = True
+    for found in special.finditer(data) if special else ():
+        if np.searchsorted(offsets, found.start(), "right") == np.searchsorted(offsets, found.end()):  # within one text
+            first[found.start() : found.end()] = False
+            first[[found.start(), found.end()]] = True
     start = np.flatnonzero(first[:-1])
     ids, ends = words(data, start, np.append(start[1:], len(data)))
     return ids, ends[np.searchsorted(start, offsets)]
@@ -92,10 +100,10 @@ def encode_texts(texts: pa.Array, words: SpanEncoder) -> tuple[np.ndarray, np.nd
 def _encoder(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words, before = word_encoder(path), 0
+        (words, special), before = word_encoder(path), 0
         for batch in batches:
             for at, to in text_slices(batch["text"], 4 * SLICE_BYTES):
-                ids, bounds = encode_texts(batch["text"].slice(at, to - at), words)
+                ids, bounds = encode_texts(batch["text"].slice(at, to - at), words, special)
                 ids = np.insert(ids, bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))
                 yield pa.record_batch({
@@ -113,7 +121,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     Files are numbered in that order (column ``file``); ``file_start`` counts the ids before
     a document in its file. A NULL or empty text yields just the end id. Rows with a NULL
     doc_id come first and rows that share one stay neighbours, ordered by text; an empty
-    table gives no rows. Strings of special tokens in a text are ordinary text. Only
+    table gives no rows. Strings of special tokens in a text get their
+    own ids, as the tokenizers library gives them by default. Only
     ``doc_id`` and ``text`` are read.
     """
     rows = in_small_batches(documents).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 512 * 1024
+#: Ids that a span encoder remembers, but for those of its last slice of text.
+MOST_IDS = 8_000_000
 #: Spans that are Python strings and lists at the same time.
 SPANS_TOGETHER = 16_384
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -149,7 +151,11 @@ def gather(values: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> tuple[n
 
 
 class SpanEncoder:
-    """Encodes spans of text as lists of ids, each different span once; up to ``limit`` are remembered."""
+    """Encodes spans of text as lists of ids, each different span once.
+
+    Up to ``limit`` spans are remembered while they have up to ``MOST_IDS`` ids together, so
+    texts without spaces, where a span is a whole text, do not fill the memory.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 600_000):
         self.encode, self.limit = encode, limit
@@ -163,7 +169,7 @@ class SpanEncoder:
         """The ids of ascending spans of UTF-8 ``data`` in a row, and the bounds of each span's."""
         h = bytes_hash(data, start, end) ^ mix((end - start).astype(np.uint64))
         h, first, which = np.unique(h, return_index=True, return_inverse=True)
-        if len(self.known) + len(h) > self.limit:
+        if len(self.known) + len(h) > self.limit or len(self.ids) > MOST_IDS:
             self.forget()
         at = np.searchsorted(self.known, h)
         new = np.ones(len(h), bool)
