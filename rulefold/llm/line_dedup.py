@@ -21,9 +21,6 @@ from rulefold.llm.frames import in_small_batches
 from rulefold.llm.words import BYTE_CODES, Words, mix, second_hash, spans_hash, text_slices
 from rulefold.session import broadcast_if_bounded, reliable_checkpoint
 
-#: Two lines that are both shorter are only compared for equality: one edit makes too many of them alike.
-NEAR_CHARS = 20
-
 LINES = "doc_id long, content long, line int, hash1 long, hash2 long, halves array<long>"
 VARIANTS = "doc_id long, line int, cut int, variant long"
 _BASE = 0x9E3779B97F4A7C15
@@ -49,17 +46,14 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
             low, high = np.searchsorted(chars, start), np.searchsorted(chars, end)
             size = high - low
-            # A line one character too short can still have a longer partner.
-            close = size >= NEAR_CHARS - 1
-            near = np.flatnonzero(close)
             codes = BYTE_CODES[data]
             keys = []
             # A partner has as many characters, or one more or less; the shorter length sets the half.
-            for short in (size[near], size[near] - 1):
-                for a, b in ((low[near], low[near] + short // 2), (high[near] - short // 2, high[near])):
+            for short in (size, size - 1):
+                for a, b in ((low, low + short // 2), (high - short // 2, high)):
                     keys.append(mix(spans_hash(codes, chars[a], chars[b]) + (2 * short + len(keys) % 2).astype(np.uint64) * np.uint64(_BASE)))
             halves = np.stack(keys, 1).ravel().view(np.int64)
-            bounds = np.concatenate(([0], np.cumsum(4 * close))).astype(np.int32)
+            bounds = 4 * np.arange(len(size) + 1, dtype=np.int32)
             yield pa.record_batch([
                 part["doc_id"].take(pa.array(owner)), part["content"].take(pa.array(owner)), pa.array(number.astype(np.int32)), pa.array(spans_hash(codes, start, end).view(np.int64)),
                 pa.array(second_hash(codes, start, end).view(np.int64)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(halves)),
@@ -85,6 +79,14 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part["doc_id"].take(row), part["line"].take(row), pa.array(cut), pa.array(np.concatenate(keys).view(np.int64))], ["doc_id", "line", "cut", "variant"])
 
 
+def _picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted lines of each text, which is split once."""
+    for batch in batches:
+        for i, (text, wanted) in enumerate(zip(batch["text"].to_pylist(), batch["lines"].to_pylist())):
+            lines, row = text.split("\n"), pa.array(np.full(len(wanted), i))
+            yield pa.record_batch([batch["doc_id"].take(row), pa.array(wanted, pa.int32()), pa.array([lines[k] for k in wanted], pa.string())], ["doc_id", "line", "text"])
+
+
 def _near_repeats(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """First occurrences (``doc_id``, ``line``) of lines one edit away from an earlier line."""
     keyed = lines.select("hash1", F.explode("halves").alias("half"))
@@ -93,8 +95,7 @@ def _near_repeats(lines: DataFrame, texts: DataFrame) -> DataFrame:
     firsts = lines.join(broadcast_if_bounded(suspects), "hash1", "left_semi").groupBy("hash1", "hash2").agg(F.min(F.struct("doc_id", "line", "content")).alias("first"))
     wanted = reliable_checkpoint(firsts.select("first.*").groupBy("doc_id", "content").agg(F.collect_list("line").alias("lines")))
     own = texts.join(broadcast_if_bounded(wanted), ["doc_id", "content"]).dropDuplicates(["doc_id", "content"])
-    own = own.select("doc_id", F.split("text", "\n", -1).alias("every"), F.explode("lines").alias("line"))
-    lines = reliable_checkpoint(own.select("doc_id", "line", F.col("every")[F.col("line")].alias("text")))
+    lines = reliable_checkpoint(own.select("doc_id", "text", "lines").mapInArrow(_picked, "doc_id long, line int, text string"))
     variants = reliable_checkpoint(lines.mapInArrow(_variants, VARIANTS))
 
     place = F.struct("doc_id", "line")
@@ -105,7 +106,6 @@ def _near_repeats(lines: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = swapped.union(longer).where("one != other").select(F.least("one", "other").alias("earlier"), F.greatest("one", "other").alias("later")).distinct()
     side = lambda name: lines.select(place.alias(name), F.col("text").alias(f"{name}_text"))
     alike = pairs.join(side("earlier"), "earlier").join(side("later"), "later").where(F.levenshtein("earlier_text", "later_text", 1) >= 0)
-    alike = alike.where(F.greatest(F.length("earlier_text"), F.length("later_text")) >= NEAR_CHARS)
     return alike.select("later.*").distinct()
 
 
@@ -125,9 +125,9 @@ def remove_repeated_lines(documents: DataFrame, keep: list[str]) -> DataFrame:
     """Drop every line that an earlier line equals, or differs from by one inserted, deleted or replaced character.
 
     Earlier means a smaller ``doc_id`` or the same document and a smaller line number. Lines
-    are judged on the texts as given, so a line also goes if its earlier partner does. Of two
-    lines that both have fewer than ``NEAR_CHARS`` characters, the later goes only if equal;
-    blank lines stay. Lines end at line feeds. Returns ``document``, a struct of the columns named in ``keep``, with
+    are judged on the texts as given, so a line also goes if its earlier partner does: of
+    numbered lines such as log entries, the first stays. Blank lines stay. Lines end at line
+    feeds. Returns ``document``, a struct of the columns named in ``keep``, with
     ``n_lines``, ``n_removed`` and the remaining ``text``.
 
     A NULL text stays NULL and has no lines. Rows with a NULL doc_id come first. Repeated

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -49,13 +50,13 @@ def one_edit(a, b):
 
 def test_lines_match_brute_force(spark):
     base = "the quick brown fox jumps over"
-    texts = [f"{base}\nshort\n\nabc", f"{base[:-1]}\n{base}!\nshort\nshirt", f"thé{base[3:]}", f"x{base[:-1]}\n {base}\n\n", base.replace("quick", "slow"), None, "", base[:19], base[:20], f"{base[:18]}!"]
+    texts = [f"{base}\nshort\n\nabc", f"{base[:-1]}\n{base}!\nshort\nshirt", f"thé{base[3:]}", f"x{base[:-1]}\n {base}\n\n", base.replace("quick", "slow"), None, "", base[:19], base[:20], f"{base[:18]}!", "a\nb\n\nab\nxyz", "é\nxy\nxz\nabd"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     earlier, expected = [], {}
     for i, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            near = [x for x in earlier if x == line or max(len(x), len(line)) >= line_dedup.NEAR_CHARS and one_edit(x, line)]
+            near = [x for x in earlier if x.strip() and (x == line or one_edit(x, line))]
             if not near or not line.strip():
                 kept.append(line)
             earlier.append(line)
@@ -64,6 +65,15 @@ def test_lines_match_brute_force(spark):
     assert {r.document.doc_id: r.text for r in got} == expected
 
 
+def test_a_text_of_many_similar_lines_is_split_once(spark):
+    text = "\n".join(f"entry number {i:05d} done" for i in range(20_000))
+    frame = spark.createDataFrame([(1, text), (2, "entry number 1999 done\nanother line")], "doc_id long, text string")
+    started = time.monotonic()
+    got = {r.document.doc_id: r.text for r in line_dedup.remove_repeated_lines(frame, ["doc_id"]).collect()}
+    assert got == {1: "entry number 00000 done", 2: "another line"}
+    assert time.monotonic() - started < 60
+
+
 def test_lines_of_odd_rows(documents):
     got = line_dedup.remove_repeated_lines(documents, documents.columns)
     assert got.count() == documents.count()
