@@ -22,7 +22,7 @@ from rulefold.llm.words import Words, text_slices
 
 #: Training reads at most about this many passages of each language, one from a document.
 PASSAGES, PASSAGE_CHARS = 600, 600
-#: Words of one chain; longer texts are several chains.
+#: Words that are worked through one after the other; the parts of a longer text are joined by their products.
 CHAIN_WORDS = 64
 #: Words after which training passages switch language, on average.
 SWITCH_WORDS = 16
@@ -86,25 +86,58 @@ class _Features:
 
 
 def _marginals(scores: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over all chains at once: each word's language odds, and expected counts of the steps."""
+    """Forward-backward over all texts at once: each word's language odds, and expected counts of the steps.
+
+    Texts are cut into chains of ``CHAIN_WORDS``. The product of a chain's factors carries
+    what is known from the words before it to its end, and from those after it to its
+    start, so the odds are those of the whole text. Steps are counted within chains.
+    """
     counts = np.diff(rows)
-    chains = -(-counts // CHAIN_WORDS)
+    parts = -(-counts // CHAIN_WORDS)
+    # The first chains of all texts come first, then the second ones, texts with more chains ahead.
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(-parts, kind="stable")] = np.arange(len(counts))
+    held = np.array([np.count_nonzero(parts > c) for c in range(parts.max(initial=0))], np.int64)
+    begin = np.concatenate(([0], np.cumsum(held)))
     row = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(scores)) - rows[row]
-    chain, at = (np.cumsum(chains) - chains)[row] + place // CHAIN_WORDS, place % CHAIN_WORDS
-    n, k = int(chains.sum()), scores.shape[1]
+    chain, at = begin[place // CHAIN_WORDS] + rank[row], place % CHAIN_WORDS
+    n, k = int(begin[-1]), scores.shape[1]
     fit = np.ones((CHAIN_WORDS, n, k), np.float32)
     fit[at, chain] = np.exp(scores - scores.max(1, keepdims=True))
     there = np.zeros((CHAIN_WORDS + 1, n, 1), bool)
     there[at, chain] = True
     step = np.exp(steps - steps.max()).astype(np.float32)
+
+    before, after = np.ones((n, k), np.float32), np.ones((n, k), np.float32)
+    if len(held) > 1:
+        # whole[i, a, b]: chain i ends in language b if the word before it is in a; a text's first word has none before.
+        whole = np.tile(np.eye(k, dtype=np.float32), (n, 1, 1))
+        for t in range(CHAIN_WORDS):
+            onward = (whole.reshape(-1, k) @ step).reshape(n, k, k)
+            if t == 0:
+                onward[: held[0]] = whole[: held[0]]
+            onward *= fit[t][:, None, :]
+            whole = np.where(there[t][:, None], onward / onward.sum((1, 2), keepdims=True), whole)
+        for c in range(1, len(held)):
+            here, last = slice(begin[c], begin[c + 1]), slice(begin[c - 1], begin[c - 1] + held[c])
+            came = np.einsum("ia,iab->ib", before[last], whole[last])
+            before[here] = came / came.sum(1, keepdims=True)
+        for c in range(len(held) - 1, 0, -1):
+            here, last = slice(begin[c], begin[c + 1]), slice(begin[c - 1], begin[c - 1] + held[c])
+            comes = np.einsum("iab,ib->ia", whole[here], after[here])
+            after[last] = comes / comes.sum(1, keepdims=True)
+
     ahead, back = np.empty_like(fit), np.ones_like(fit)
     for t in range(CHAIN_WORDS):
-        ahead[t] = fit[t] if t == 0 else (ahead[t - 1] @ step) * fit[t]
+        ahead[t] = ((ahead[t - 1] if t else before) @ step) * fit[t]
+        if t == 0:
+            ahead[0, : held[0] if len(held) else 0] = fit[0, : held[0] if len(held) else 0]
         ahead[t] /= ahead[t].sum(1, keepdims=True)
+    back[-1] = after
     for t in range(CHAIN_WORDS - 2, -1, -1):
-        before = (fit[t + 1] * back[t + 1]) @ step.T
-        back[t] = np.where(there[t + 1], before / before.sum(1, keepdims=True), 1)
+        comes = (fit[t + 1] * back[t + 1]) @ step.T
+        back[t] = np.where(there[t + 1], comes / comes.sum(1, keepdims=True), 1)
     odds = ahead * back
     odds /= odds.sum(2, keepdims=True)
     taken = np.zeros((k, k))
@@ -140,9 +173,10 @@ def fit(passages: list[tuple[str, str]], seed: int = 5) -> Model:
     inside = np.arange(1, len(label)) % CHAIN_WORDS != 0
     real = np.zeros((k, k))
     np.add.at(real, (label[:-1][inside], label[1:][inside]), 1)
+    chains = np.append(np.arange(0, len(label), CHAIN_WORDS), len(label))
     seen, seen_steps = np.full_like(weights, 1e-8), np.full((k, k), 1e-8)
     for _ in range(STEPS):
-        odds, taken = _marginals(features.scores(weights)[features.which], np.array([0, len(label)]), steps)
+        odds, taken = _marginals(features.scores(weights)[features.which], chains, steps)
         slope = features.gradient(truth - odds) / len(label) - DECAY * weights
         slope_steps = (real - taken) / len(label) - DECAY * steps
         seen += slope**2

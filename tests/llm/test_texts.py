@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
+from itertools import product
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from rulefold.llm import decontamination, languages, pieces, quality, token_files
+from rulefold.llm import decontamination, languages, pieces, quality, token_files, words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -97,6 +99,29 @@ def test_languages_of_held_out_and_mixed_texts(spark, data_dir):
     assert named[:40].count("de") >= 36 and named[-40:].count("fr") >= 36
 
 
+def test_word_odds_equal_plain_sums():
+    rng = np.random.default_rng(4)
+    steps = rng.normal(0, 2, (3, 3))
+    rows = np.cumsum([0, 5, 0, 200, 64, 1, 65, 130])
+    scores = rng.normal(0, 1, (rows[-1], 3))
+    odds = languages._marginals(scores, rows, steps)[0]
+    # All label sequences of the short text, one by one.
+    sums = np.zeros((5, 3))
+    for labels in product(range(3), repeat=5):
+        weight = np.exp(sum(scores[i, x] for i, x in enumerate(labels)) + sum(steps[a, b] for a, b in zip(labels, labels[1:])))
+        sums[range(5), labels] += weight
+    assert np.allclose(odds[:5], sums / sums.sum(1, keepdims=True), atol=1e-5)
+    for a, b in zip(rows, rows[1:]):
+        ahead, back = np.exp(scores[a:b]), np.ones((b - a, 3))
+        for i in range(1, b - a):
+            ahead[i] *= ahead[i - 1] @ np.exp(steps) / ahead[i - 1].sum()
+        for i in range(b - a - 2, -1, -1):
+            back[i] = np.exp(steps) @ (np.exp(scores[a + i + 1]) * back[i + 1])
+            back[i] /= back[i].sum()
+        want = ahead * back
+        assert np.allclose(odds[a:b], want / want.sum(1, keepdims=True), atol=1e-4)
+
+
 def test_short_texts_and_texts_without_spaces_teach(spark):
     han = "".join(chr(0x4E00 + i * 7 % 900) for i in range(2_000))
     rows = [(i, "guten Morgen", "de") for i in range(20)] + [(20 + i, "hello", "en") for i in range(20)] + [(40 + i, han, "zh") for i in range(20)]
@@ -126,7 +151,8 @@ def test_token_files_return_every_text(spark, documents, tmp, tokenizer_dir, mon
     monkeypatch.setattr(token_files, "FILE_BYTES", 50_000)
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    marked = ["a<|endoftext|> b", "<|endoftext|><|endoftext|>", "!<|endof", "text|> x", "<|endoftext"]
+    documents = documents.union(spark.createDataFrame([(2000 + i, t, None, None, None, 0, None) for i, t in enumerate(marked)], documents.schema)).coalesce(2)
     token_files.write_token_files(documents, f"{tmp}/t", path)
     got = sorted(token_files.read_token_files(spark, f"{tmp}/t").collect(), key=lambda r: r.start)
     rows = sorted(((r.doc_id, r.text or "") for r in documents.collect()))
@@ -140,6 +166,18 @@ def test_token_files_return_every_text(spark, documents, tmp, tokenizer_dir, mon
     assert [(r.doc_id, r.start) for r in one] == [(r.doc_id, r.start) for r in got if r.doc_id == 7]
 
 
+def test_texts_without_spaces_do_not_fill_the_encoder(monkeypatch):
+    monkeypatch.setattr(words, "MOST_IDS", 50_000)
+    encoder = words.SpanEncoder(lambda spans: [[ord(c) for c in s] for s in spans])
+    for i in range(200):
+        texts = [f"{i}-{k}-" + "字" * 200 for k in range(100)]
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        ends = np.cumsum([len(t.encode()) for t in texts])
+        ids, bounds = encoder(data, np.append(0, ends[:-1]), ends)
+        assert [chr(c) for c in ids[bounds[7] : bounds[8]]] == list(texts[7])
+        assert encoder.ids.nbytes < 500_000
+
+
 def test_pieces_equal_the_library(spark, documents, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
