@@ -86,6 +86,25 @@ def test_documents_without_known_languages_stay(spark, documents, data_dir):
     assert len(lettered) > 300 and Counter(left.collect()) == Counter(lettered)
 
 
+def test_stages_allow_columns_with_names_of_their_own(spark, documents, data_dir):
+    docs = documents.select("*", *[F.lit("own").alias(c) for c in ("lang_pred", "left_text", "ids", "hits")])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, f"{data_dir}/sf0.001")
+    assert docs.where("lang_pred != 'own' or left_text != 'own'").count() == 0
+    assert docs.schema["ids"].dataType.simpleString() == "array<int>" and docs.count() > 0
+
+
+def test_near_copies_leave_no_fragments(spark, data_dir):
+    """Made-up texts of ten lines; each near copy changes one word."""
+    line = lambda i, k: " ".join(f"word{i}x{k}x{n}" for n in range(12))
+    texts = [[line(i, k) for k in range(10)] for i in range(30)]
+    copies = [[*t[:4], t[4].replace("x7", "other thing"), *t[5:]] for t in texts]
+    docs = spark.createDataFrame([(i, "\n".join(t), "en", "s", 0) for i, t in enumerate(texts + copies)], "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, data_dir)
+    assert sorted(r.doc_id for r in docs.collect()) == list(range(30))
+
+
 def test_pipeline_runs_over_a_whole_table(spark, data_dir):
     out = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     total = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").count()
