@@ -6,7 +6,7 @@ columns of that table, so stages can be left out or run on their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulefold.llm.decontamination import find_benchmark_passages
@@ -17,8 +17,17 @@ from rulefold.llm.pieces import encode_pieces, model_path
 from rulefold.session import broadcast_if_bounded, reliable_checkpoint, work_dir
 
 
+#: A document that loses more than this share of its text to repeated lines is a near copy, not a text of its own.
+REPEATED_SHARE = 0.8
+
+
+def _changed(docs: DataFrame, **columns: Column) -> list[Column]:
+    """The columns of ``docs`` out of the struct ``document``, some of them replaced."""
+    return [columns.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns]
+
+
 def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language of the text; documents without text or letters go.
+    """Fill in a missing ``lang`` from the text; documents without text or letters go.
 
     If no document with text names its language, none can be learned and ``lang`` stays as it is.
     """
@@ -26,15 +35,20 @@ def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, model, docs.columns).where(F.col("lang_pred") != UNKNOWN)
-    return found.select("document.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return found.select(_changed(docs, lang=F.coalesce("document.lang", "lang_pred")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that earlier documents have; a document of which no line is left goes."""
+    """Cut lines that earlier documents have; a document that mostly consists of them goes.
+
+    Else the few changed lines of a near copy would stay as a document of their own. NULL
+    and empty texts lose nothing and stay.
+    """
     cut = remove_repeated_lines(docs, docs.columns)
-    cut = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    text = cut.select("document.*", F.col("text").alias("left_text"))
-    return text.withColumn("text", F.col("left_text")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    left = F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", ""))
+    whole = F.length(F.regexp_replace("document.text", r"[\x20\x09-\x0D]+", ""))
+    cut = cut.where((F.col("n_removed") == 0) | ((left > 0) & (left >= (1 - REPEATED_SHARE) * whole)))
+    return cut.select(_changed(docs, text=F.col("text"), n_chars=F.length("text").cast("long")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,14 +61,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the table ``benchmark``."""
+    """Drop documents that hold a passage of the table ``benchmark``.
+
+    NULL and empty texts hold none and stay, repeated rows go or stay together, and an empty
+    table on either side drops nothing.
+    """
     found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), docs.columns)
-    return found.where(F.size("hits") == 0).select("document.*")
+    return found.where(F.size("hits") == 0).select(_changed(docs))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the piece ids of each text."""
-    return encode_pieces(docs, model_path(), docs.columns).select("document.*", "ids")
+    """Add the piece ids of each text as ``ids``, in place of a column of that name.
+
+    NULL and empty texts have no ids; repeated rows are encoded alike, and an empty table
+    stays empty.
+    """
+    kept = [c for c in docs.columns if c.lower() != "ids"]
+    return encode_pieces(docs, model_path(), kept).select(*[F.col(f"document.`{c}`") for c in kept], "ids")
 
 
 STAGES = [
