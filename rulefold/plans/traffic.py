@@ -318,6 +318,36 @@ SELECT bound_hours::INTEGER AS bound_hours, count(hour) AS n_dropped, count(DIST
 FROM (SELECT unnest([1, 6, 24, 72]) AS bound_hours) LEFT JOIN late ON behind >= bound_hours * 3600000000 GROUP BY 1
 """
 
+
+SILENCE_MICROS = 30 * 60 * 1_000_000
+
+
+def sensor_outages(spark: SparkSession, root: str) -> DataFrame:
+    """The periods of more than 30 minutes in which a sensor reported nothing, by time of observation.
+
+    A silence lasts from one observation to the sensor's next, or is still open (NULL end) if
+    its last observation is that much older than the newest of all. Two observations in the same
+    half hour have no silence between them, so only the first and last of each half hour are
+    compared, and a busy sensor sends few rows to the window.
+    """
+    slot = F.floor(F.unix_micros("observed_at") / F.lit(SILENCE_MICROS))
+    slots = _obs(spark, root).groupBy("sensor_id", slot.alias("slot")).agg(F.min("observed_at").alias("first"), F.max("observed_at").alias("last"))
+    slots = reliable_checkpoint(slots)
+    newest = slots.agg(F.max("last")).first()[0]
+    until = F.lead("first").over(Window.partitionBy("sensor_id").orderBy("slot"))
+    silences = slots.select("sensor_id", F.col("last").alias("silent_from"), until.alias("silent_until"))
+    end = F.coalesce("silent_until", F.lit(newest).cast("timestamp"))
+    return silences.where(F.unix_micros(end) - F.unix_micros("silent_from") > SILENCE_MICROS)
+
+
+SENSOR_OUTAGES_SQL = """
+WITH o AS (SELECT DISTINCT sensor_id, observed_at FROM traffic_obs),
+s AS (
+  SELECT sensor_id, observed_at AS silent_from, lead(observed_at) OVER (PARTITION BY sensor_id ORDER BY observed_at) AS silent_until FROM o)
+SELECT * FROM s
+WHERE coalesce(silent_until, (SELECT max(observed_at) FROM traffic_obs)) - silent_from > INTERVAL 30 MINUTE
+"""
+
 # ---------------------------------------------------------------- validation before the rules
 
 KNOWN_LIGHTS = ["green", "red", "yellow"]

@@ -37,6 +37,7 @@ QUERIES = [
     (traffic.traffic_action_counts_by_city, traffic.TRAFFIC_ACTION_COUNTS_BY_CITY_SQL),
     (traffic.traffic_style_mismatch, traffic.TRAFFIC_STYLE_MISMATCH_SQL),
     (traffic.traffic_ingest_lag, traffic.TRAFFIC_INGEST_LAG_SQL),
+    (traffic.sensor_outages, traffic.SENSOR_OUTAGES_SQL),
     (traffic.traffic_hourly_late_drops, traffic.TRAFFIC_HOURLY_LATE_DROPS_SQL),
     (people.people_master_job, people.PEOPLE_MASTER_JOB_SQL),
     (loads.trailer_table_daily_load, loads.TRAILER_TABLE_DAILY_LOAD_SQL),
