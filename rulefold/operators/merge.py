@@ -13,7 +13,7 @@ rewrites only the buckets that its rows fall into.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +93,8 @@ def upsert_latest(
     keys: Sequence[str],
     order: Sequence[str],
     buckets: int = BUCKETS,
+    bucket_by: Sequence[str] | None = None,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into the table at ``target``: newer rows replace older ones per key.
 
@@ -100,12 +102,16 @@ def upsert_latest(
     version folder has a ``_SUCCESS`` marker, so a failed one leaves the previous version in
     place. Merging the same batch again, or batches in another order, yields the same
     table. ``buckets`` holds for a new table; an existing one keeps its number.
+
+    ``derive`` fills columns that depend on several keys, such as the end of a version. It
+    sees all rows of each bucket it is given and must keep the columns and their types;
+    ``bucket_by`` names the keys whose rows it needs together (all keys by default).
     """
     current = current_version(spark, target)
     if current:
         batch = batch.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in current.schema])
     written_by = list(current.written_by) if current else [None] * buckets
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(len(written_by))).cast("int")
+    bucket = F.pmod(F.xxhash64(*(bucket_by or keys)), F.lit(len(written_by))).cast("int")
     fresh = reliable_checkpoint(latest_per_key(batch, keys, order))
     touched = {row[0] for row in fresh.select(bucket).distinct().collect()}
 
@@ -113,6 +119,7 @@ def upsert_latest(
     n = 1 + max(_numbers(spark, target) + _numbers(spark, f"{target}/rows"), default=0)
     if touched:
         rows = latest_per_key(current.read(spark, touched).unionByName(fresh), keys, order) if current else fresh
+        rows = derive(rows) if derive else rows
         rows = rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
         rows.write.mode("error").partitionBy(BUCKET).parquet(f"{target}/rows/v={n:010d}")
     version = Version(target, n, current.schema if current else fresh.schema, tuple(n if k in touched else old for k, old in enumerate(written_by)))

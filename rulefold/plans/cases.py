@@ -253,19 +253,24 @@ FROM case_reports WHERE lower(Country_Region) = 'india' AND lower(Target) = 'con
 """
 
 
+def _latest_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """The latest report of each region, UTC day and target, under names that ignore case and outer spaces."""
+    cases = _cases(spark, root).select(
+        "Id", F.lower(F.trim("Country_Region")).alias("country"), F.col("Province_State").alias("province"), F.col("County").alias("county"),
+        F.lower("Target").alias("target"), F.floor(F.unix_seconds("Date") / 86400).cast("int").alias("day"),
+        F.col("Population").alias("population"), "TargetValue",
+    )
+    return latest_per_key(cases, ["country", "province", "county", "target", "day"], ["Id"])
+
+
 def case_incidence_7day(spark: SparkSession, root: str) -> DataFrame:
     """New values of the last seven days per region, day and target, also per 100,000 inhabitants.
 
     Only the latest report of each region, day and target counts. One region has one row a
     day, so its window stays small however many regions report.
     """
-    cases = read_table(spark, root, "case_reports", CASE_REPORTS).select(
-        "Id", F.lower(F.trim("Country_Region")).alias("country"), F.col("Province_State").alias("province"), F.col("County").alias("county"),
-        F.lower("Target").alias("target"), F.floor(F.unix_seconds("Date") / 86400).cast("int").alias("day"),
-        F.col("Population").alias("population"), "TargetValue",
-    )
     region = ["country", "province", "county", "target"]
-    latest = latest_per_key(cases, [*region, "day"], ["Id"])
+    latest = _latest_by_region(spark, root)
     week = Window.partitionBy(*region).orderBy("day").rangeBetween(-6, 0)
     summed = latest.withColumn("new_7d", F.sum("TargetValue").over(week))
     per_100k = F.when(F.col("population") != 0, F.col("new_7d") * 100000 / F.col("population"))
@@ -285,3 +290,47 @@ SELECT country, province, county, target, date, population, new_7d,
        CASE WHEN population <> 0 THEN new_7d * 100000 / population END AS per_100k
 FROM s
 """
+
+
+def case_national_curve(spark: SparkSession, root: str) -> DataFrame:
+    """New and cumulative values per country, target and day, counting no region twice.
+
+    Reports come at three levels. A region's own value counts if it reported one, else the sum
+    of the regions below it: counties make up a province, and provinces and the counties
+    without a province make up a country. Each level is an aggregate with partial sums in
+    every task. What is left for the running total is one row a day.
+    """
+    latest = _latest_by_region(spark, root)
+    day = ["country", "target", "day"]
+    value, county, province = F.col("TargetValue"), F.col("county"), F.col("province")
+    provinces = latest.groupBy(*day, "province").agg(
+        F.max(F.when(county.isNull(), value)).alias("own"), F.sum(F.when(county.isNotNull(), value)).alias("counties")
+    )
+    part = F.when(province.isNull(), F.col("counties")).otherwise(F.coalesce("own", "counties"))
+    national = provinces.groupBy(*day).agg(F.coalesce(F.max(F.when(province.isNull(), F.col("own"))), F.sum(part)).alias("new_value"))
+    so_far = Window.partitionBy("country", "target").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return national.select("country", "target", F.date_from_unix_date("day").alias("date"), "new_value", F.sum("new_value").over(so_far).alias("total"))
+
+
+CASE_NATIONAL_CURVE_SQL = """
+WITH k AS (
+  SELECT Id, lower(trim(Country_Region, ' ')) AS country, Province_State AS province, County AS county,
+         lower(Target) AS target, Date::TIMESTAMP::DATE AS date, TargetValue AS v
+  FROM case_reports),
+r AS (SELECT DISTINCT ON (country, province, county, target, date) * FROM k
+      ORDER BY country, province, county, target, date, Id DESC),
+days AS (SELECT DISTINCT country, target, date FROM r),
+counties AS (
+  SELECT country, target, date, province, sum(v) AS v FROM r WHERE county IS NOT NULL GROUP BY ALL),
+own AS (SELECT country, target, date, province, v FROM r WHERE county IS NULL AND province IS NOT NULL),
+provinces AS (
+  SELECT country, target, date, coalesce(o.v, c.v) AS v
+  FROM own o FULL JOIN (SELECT * FROM counties WHERE province IS NOT NULL) c USING (country, target, date, province)
+  UNION ALL SELECT country, target, date, v FROM counties WHERE province IS NULL),
+sums AS (SELECT country, target, date, sum(v) AS v FROM provinces GROUP BY ALL),
+national AS (SELECT country, target, date, v FROM r WHERE county IS NULL AND province IS NULL),
+n AS (SELECT country, target, date, coalesce(n.v, s.v) AS new_value
+      FROM days LEFT JOIN national n USING (country, target, date) LEFT JOIN sums s USING (country, target, date))
+SELECT country, target, date, new_value, sum(new_value) OVER (PARTITION BY country, target ORDER BY date) AS total
+FROM n
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -391,3 +392,45 @@ WITH v AS (
 b AS (SELECT *, lag(band) OVER (PARTITION BY person_id ORDER BY row_start_dt) AS from_band FROM v)
 SELECT person_id, row_start_dt AS changed_at, from_band, band AS to_band FROM b WHERE from_band <> band
 """
+
+
+# ---------------------------------------------------------------- rule changes
+
+
+def compare_rule_sets(versions: DataFrame, old: list, new: list, output: str) -> DataFrame:
+    """Label each distinct version by two rule sets and report how many change, before the new one goes live.
+
+    Both sets start from the stored row. The versions whose label changes are written to
+    ``output``/changed with ``old_label`` and ``new_label``, and the number of versions and
+    people for each pair of labels, equal ones too, to ``output``/pairs, which is returned.
+    """
+    spark = versions.sparkSession
+    stored = versions.distinct().withColumn("stored", F.col("classification"))
+    labelled = apply_rules(stored, old).withColumn("old_label", F.col("classification")).withColumn("classification", F.col("stored"))
+    labelled = apply_rules(labelled, new).withColumn("new_label", F.col("classification")).withColumn("classification", F.col("stored"))
+    labelled = labelled.drop("stored").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        labelled.where(~F.col("old_label").eqNullSafe(F.col("new_label"))).write.mode("error").parquet(f"{output}/changed")
+        pairs = labelled.groupBy("old_label", "new_label").agg(F.count("*").alias("n_versions"), F.count_distinct("person_id").alias("n_people"))
+        pairs.write.mode("error").parquet(f"{output}/pairs")
+    finally:
+        labelled.unpersist()
+    return spark.read.parquet(f"{output}/pairs")
+
+
+def person_ruleset_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What changes if the five age bands replace the four: versions and people for each pair of labels."""
+    return compare_rule_sets(_persons(spark, root), rs.age_bands(), rs.five_bands(), work_dir(spark, "ruleset_impact"))
+
+
+PERSON_RULESET_IMPACT_SQL = """
+WITH v AS (SELECT DISTINCT * FROM persons),
+l AS (
+  SELECT person_id,
+         CASE WHEN age IS NULL THEN classification WHEN age < 5 THEN 'INFANT' WHEN age < 18 THEN 'CHILD'
+              WHEN age < 60 THEN 'ADULT' ELSE 'SENIOR' END AS old_label,
+         CASE WHEN age IS NULL THEN classification WHEN age < 5 THEN 'INFANT' WHEN age < 18 THEN 'CHILD'
+              WHEN age < 60 THEN 'ADULT' WHEN age < 75 THEN 'SENIOR' ELSE 'SUPER SENIOR' END AS new_label
+  FROM v)
+SELECT old_label, new_label, count(*) AS n_versions, count(DISTINCT person_id) AS n_people FROM l GROUP BY 1, 2
+"""

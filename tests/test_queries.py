@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rulefold.operators.joins import null_safe_join
-from rulefold.plans import cases, files, forecast, loads, people, streams, topics, traffic
+from rulefold.plans import cases, files, forecast, loads, people, people_history, streams, topics, traffic
 
 QUERIES = [
     (people.people_band_counts, people.PEOPLE_BAND_COUNTS_SQL),
@@ -40,6 +40,10 @@ QUERIES = [
     (traffic.sensor_outages, traffic.SENSOR_OUTAGES_SQL),
     (traffic.traffic_hourly_late_drops, traffic.TRAFFIC_HOURLY_LATE_DROPS_SQL),
     (people.people_master_job, people.PEOPLE_MASTER_JOB_SQL),
+    (people_history.people_history_merge, people_history.PEOPLE_HISTORY_MERGE_SQL),
+    (people_history.people_erase_job, people_history.PEOPLE_ERASE_JOB_SQL),
+    (people.person_ruleset_impact, people.PERSON_RULESET_IMPACT_SQL),
+    (cases.case_national_curve, cases.CASE_NATIONAL_CURVE_SQL),
     (loads.trailer_table_daily_load, loads.TRAILER_TABLE_DAILY_LOAD_SQL),
     (streams.topic_archive_stream, streams.TOPIC_ARCHIVE_SQL),
     (streams.sensor_action_publish_stream, streams.SENSOR_ACTION_PUBLISH_SQL),
