@@ -7,7 +7,9 @@ probability that its similarity reaches the threshold, given the matches so far,
 a chosen bound. What survives is decided on the full sets.
 
 Links are wanted only as far as they join components, so the copies of one text that make up
-a large group need one comparison each, not one for every pair.
+a large group need one comparison each, not one for every pair. A group too large for one
+task is split: first each block meets the member that holds the group together, and then
+only members of different components meet.
 """
 
 from __future__ import annotations
@@ -124,22 +126,50 @@ def _linker(percent: int) -> Callable[[pa.Table], pa.Table]:
     return link
 
 
-def _links(groups: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Compare the members of each group (``group``, ``doc_id``, ``component``, ``tested``).
+MEMBER_BYTES = "octet_length(signature) + octet_length(shingles)"
 
-    Members with the same ``tested`` of 0 or more have been compared before.
-    """
+
+def _with_sets(groups: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
+    """The members of groups (``group``, ``doc_id``, ``component``, ``tested``) with signatures and full sets."""
     needed = reliable_checkpoint(groups.select("doc_id").distinct())
     sets = texts.join(broadcast_if_bounded(needed), "doc_id", "left_semi").mapInArrow(_summaries(shingle, True), SUMMARY + ", shingles binary")
-    members = groups.join(sets, "doc_id")
-    size = F.octet_length("signature") + F.octet_length("shingles")
-    members = reliable_checkpoint(members.select("group", "doc_id", "component", "tested", "signature", "shingles"))
-    blocks = members.groupBy("group").agg(F.ceil(F.sum(size) / GROUP_BYTES).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return reliable_checkpoint(groups.join(sets, "doc_id").select("group", "doc_id", "component", "tested", "signature", "shingles"))
+
+
+def _compare(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between members; each meets those of its ``block`` in the tasks that ``others`` names."""
+    tasks = members.withColumn("other", F.explode("others")).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    tasks = tasks.select("group", "low", "high", "doc_id", "component", "tested", "signature", "shingles", "block")
+    return tasks.groupBy("group", "low", "high").applyInArrow(_linker(percent), "a long, b long")
+
+
+def _hub_blocks(members: DataFrame) -> DataFrame:
+    """Split large groups into blocks that each hold the group's hub, so work grows with the members."""
+    blocks = members.groupBy("group").agg(F.ceil(F.sum(F.expr(MEMBER_BYTES)) / GROUP_BYTES).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    # A split group becomes one task for each pair of blocks: the blocks themselves, then each two of them.
-    tasks = members.join(blocks, "group").withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tasks = tasks.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    return tasks.select("group", "low", "high", "doc_id", "component", "tested", "signature", "shingles", "block").groupBy("group", "low", "high").applyInArrow(_linker(percent), "a long, b long")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    # The hub counts as a member of each block, not as a block of its own.
+    at = F.explode(F.when(F.col("doc_id") == F.col("group"), every).otherwise(F.array(own)))
+    return members.join(blocks, "group").withColumn("block", at).withColumn("others", F.array("block"))
+
+
+def _component_blocks(members: DataFrame) -> DataFrame:
+    """Split large groups into blocks and pair them up, but for blocks of the group's largest component.
+
+    Its members are linked already. So if a few others join a huge component in a group, each
+    of its members is sent once for each block of those few.
+    """
+    parts = members.groupBy("group", "component").agg(F.sum(F.expr(MEMBER_BYTES)).alias("bytes"))
+    groups = parts.groupBy("group").agg(F.sum("bytes").alias("total"), F.max(F.struct("bytes", "component")).alias("most"))
+    small = F.col("total") <= GROUP_BYTES
+    groups = groups.select(
+        "group", F.col("most.component").alias("largest"), small.alias("small"),
+        F.ceil(F.col("most.bytes") / GROUP_BYTES).cast("int").alias("ours"), F.ceil((F.col("total") - F.col("most.bytes")) / GROUP_BYTES).cast("int").alias("rest"),
+    )
+    linked, key, last = F.col("component") == F.col("largest"), F.xxhash64("doc_id"), F.col("ours") + F.col("rest") - 1
+    block = F.when(F.col("small"), 0).when(linked, F.pmod(key, "ours")).otherwise(F.col("ours") + F.pmod(key, "rest")).cast("int")
+    others = F.when(F.col("small"), F.array(F.lit(0))).when(linked, F.sequence("ours", last)).otherwise(F.sequence(F.lit(0), last))
+    return members.join(groups, "group").withColumn("block", block).withColumn("others", others)
 
 
 def near_duplicate_components(documents: DataFrame, shingle: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -173,18 +203,20 @@ def near_duplicate_components(documents: DataFrame, shingle: int = SHINGLE_WORDS
     # First each candidate meets the least member of the bands it shares most often.
     hubs = shared.groupBy("doc_id", "hub").count().groupBy("doc_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("group"))
     hubs = reliable_checkpoint(hubs.union(hubs.select("group", "group")).distinct())
-    first = reliable_checkpoint(_links(hubs.select("group", "doc_id", F.col("doc_id").alias("component"), F.lit(-1).cast("long").alias("tested")), texts, shingle, percent))
+    groups = hubs.select("group", "doc_id", F.col("doc_id").alias("component"), F.lit(-1).cast("long").alias("tested"))
+    blocks = _hub_blocks(_with_sets(groups, texts, shingle))
+    first = reliable_checkpoint(_compare(blocks, percent))
     found = first.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("component"))
 
     # Then the bands whose members are still apart, but for pairs that have met.
-    met = hubs.where("doc_id != group").select("doc_id", F.col("group").alias("tested"))
+    met = blocks.where("doc_id != group").select("doc_id", F.when(F.col("blocks") == 1, F.col("group")).otherwise(F.xxhash64("group", "block")).alias("tested"))
     apart = (
         shared.select("doc_id", "band").join(found, "doc_id", "left").join(met, "doc_id", "left")
         .select(F.col("band").alias("group"), "doc_id", F.coalesce("component", "doc_id").alias("component"), F.coalesce("tested", "doc_id").alias("tested"))
     )
     open_bands = apart.groupBy("group").agg(F.min("component").alias("c1"), F.max("component").alias("c2"), F.min("tested").alias("t1"), F.max("tested").alias("t2"))
     open_bands = open_bands.where("c1 != c2 and t1 != t2").select("group")
-    second = _links(apart.join(open_bands, "group"), texts, shingle, percent)
+    second = _compare(_component_blocks(_with_sets(apart.join(open_bands, "group"), texts, shingle)), percent)
 
     everything = classed.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).union(first).union(second)
     component = connected_components(everything).withColumnRenamed("node", "doc_id")

@@ -105,6 +105,19 @@ def test_near_duplicates_match_brute_force(documents, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), find(i)) for i in sets}
 
 
+def test_a_hot_group_is_sent_in_proportion_to_its_size(spark, monkeypatch):
+    """One long text with one word changed in each copy, and a few that differ more: all in the same bands."""
+    words = [f"w{i}" for i in range(120)]
+    changed = lambda i, n: " ".join(f"x{i}" if at in {(i * 7 + 31 * j) % 120 for j in range(n)} else w for at, w in enumerate(words))
+    rows = [(i, changed(i, 1)) for i in range(400)] + [(400 + i, changed(i, 3)) for i in range(5)]
+    sent, compare = [], near_dedup._compare
+    monkeypatch.setattr(near_dedup, "GROUP_BYTES", 30_000)
+    monkeypatch.setattr(near_dedup, "_compare", lambda members, percent: sent.append(members.agg(F.sum(F.size("others"))).first()[0] or 0) or compare(members, percent))
+    got = near_dedup.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+    assert len(rows) <= sent[0] < 2 * len(rows) and sent[1] < near_dedup.BANDS * 2 * len(rows)
+
+
 def test_dropping_pairs_follows_the_posterior():
     fewest = [near_dedup.fewest_matches(n, 0.8, 1e-6) for n in (25, 75, 150)]
     assert fewest == sorted(fewest) and fewest[-1] < 0.8 * 150
