@@ -12,35 +12,47 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from rulefold.session import broadcast_if_bounded, reliable_checkpoint
 
 SHARDS = 8
 SEED = 17
-#: Rows that one task permutes after the exchange.
+#: Rows, and bytes of text, that one task permutes after the exchange.
 BLOCK_ROWS = 65_536
-#: The hypergeometric generator takes no larger populations.
-MOST_ROWS = 10**9 - 1
+BLOCK_BYTES = 64 * 1024 * 1024
 
 
-def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarray:
-    """Rows that each partition sends to each shard, for shards whose sizes differ by one at most.
+def hypergeometric(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
+    """How many of ``n`` rows drawn without replacement from ``good`` and ``bad`` ones are good.
 
-    While more than ``MOST_ROWS`` rows are left, draws are made with replacement, which
-    changes the odds by less than a partition's share of the rows; the sizes stay exact.
+    The chances are summed up within 12 standard deviations and 40 rows of the mean; what lies
+    beyond is less likely than a double can tell from zero. Any number of rows will do.
     """
+    total = good + bad
+    if not (n and good):
+        return 0
+    mean = n * (good / total)
+    reach = 40 + 12 * (mean * (bad / total) * ((total - n) / max(total - 1, 1))) ** 0.5
+    k = np.arange(max(0, n - bad, int(mean - reach)), min(n, good, int(mean + reach)) + 1)
+    up = k[:-1].astype(np.float64)
+    log = np.concatenate(([0.0], np.cumsum(np.log((good - up) / (up + 1)) + np.log((n - up) / (bad - n + up + 1)))))
+    chances = np.cumsum(np.exp(log - log.max()))
+    return int(k[np.searchsorted(chances, rng.random() * chances[-1], "right")])
+
+
+def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarray:
+    """Rows that each partition sends to each shard, for shards whose sizes differ by one at most."""
     rng, total = np.random.default_rng(seed), sum(counts)
-    left = np.full(shards, total // shards, np.int64)
-    left[: total % shards] += 1
+    left = [total // shards + (s < total % shards) for s in range(shards)]
     matrix = np.zeros((len(counts), shards), np.int64)
     for p, n in enumerate(counts):
-        if left.sum() <= MOST_ROWS:
-            matrix[p] = rng.multivariate_hypergeometric(left, n)
-        else:
-            matrix[p] = np.minimum(rng.multinomial(n, left / left.sum()), left)
-            while short := n - matrix[p].sum():
-                matrix[p] += np.minimum(rng.multinomial(short, (left - matrix[p]) / (left - matrix[p]).sum()), left - matrix[p])
-        left -= matrix[p]
+        open_rows = sum(left)
+        for s in range(shards):
+            open_rows -= left[s]
+            matrix[p, s] = hypergeometric(rng, left[s], open_rows, n)
+            n -= int(matrix[p, s])
+            left[s] -= int(matrix[p, s])
     return matrix
 
 
@@ -55,7 +67,10 @@ def shuffle_into_shards(documents: DataFrame, shards: int = SHARDS, seed: int =
     """
     columns = [F.col(f"`{c}`") for c in documents.columns]
     rows = reliable_checkpoint(documents.select(F.struct(*columns).alias("document"), F.monotonically_increasing_id().alias("row")))
-    sizes = {r["part"]: r["count"] for r in rows.groupBy(F.shiftright("row", 33).alias("part")).count().collect()}
+    texts = [F.coalesce(F.octet_length(F.col("document").getField(f.name)), F.lit(0)) for f in documents.schema if isinstance(f.dataType, StringType | BinaryType)]
+    size = F.sum(sum(texts, F.lit(0)).cast("long"))
+    parts_found = rows.groupBy(F.shiftright("row", 33).alias("part")).agg(F.count("*").alias("n"), size.alias("bytes")).collect()
+    sizes = {r["part"]: r["n"] for r in parts_found}
     parts = sorted(sizes)
     matrix = dict(zip(parts, communication_matrix([sizes[p] for p in parts], shards, seed)))
     dealt: dict[int, np.ndarray] = {}
@@ -71,7 +86,7 @@ def shuffle_into_shards(documents: DataFrame, shards: int = SHARDS, seed: int =
             out[part == p] = dealt[p][index[part == p]]
         return pd.Series(out)
 
-    blocks = 1 + sum(sizes.values()) // shards // BLOCK_ROWS
+    blocks = 1 + max(sum(sizes.values()) // BLOCK_ROWS, sum(r["bytes"] for r in parts_found) // BLOCK_BYTES) // shards
     key = F.xxhash64(F.lit(seed), "row")
     placed = rows.withColumn("shard", shard("row")).withColumn("key", key).withColumn("block", F.pmod("key", F.lit(blocks)))
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter, defaultdict
+from math import comb
 
 import corpus_pipeline
 import numpy as np
@@ -15,7 +16,7 @@ from rulefold.llm import sharding, warc
 
 
 def test_shards_have_exact_sizes_and_gapless_slots(documents, monkeypatch):
-    monkeypatch.setattr(sharding, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(sharding, "BLOCK_BYTES", 20_000)
     got = sharding.shuffle_into_shards(documents).collect()
     slots = defaultdict(list)
     for r in got:
@@ -37,14 +38,27 @@ def test_documents_are_dealt_whole(spark, data_dir, monkeypatch):
     assert Counter((r.doc_id, r.size, r.text_crc32) for r in got) == Counter((i, len(t) + 1, zlib.crc32(t)) for i, t in texts)
 
 
-def test_communication_matrix_is_exact_and_uniform(monkeypatch):
+def test_communication_matrix_is_exact_and_uniform():
     drawn = np.array([sharding.communication_matrix([40, 0, 25], 4, seed) for seed in range(2000)])
     assert (drawn.sum(2) == [40, 0, 25]).all() and (drawn.sum(1) == [17, 16, 16, 16]).all()
     # The variance of a hypergeometric count: n K/N (1 - K/N) (N - n)/(N - 1).
     n, k, total = 40, 16, 65
     assert abs(drawn[:, 0, 1].var() - n * k / total * (1 - k / total) * (total - n) / (total - 1)) < 0.4
-    monkeypatch.setattr(sharding, "MOST_ROWS", 30)
-    assert (sharding.communication_matrix([40, 0, 25], 4, 1).sum(0) == [17, 16, 16, 16]).all()
+
+
+def test_counts_follow_the_hypergeometric_distribution_at_any_size():
+    rng = np.random.default_rng(5)
+    for good, bad, n in ((3, 4, 5), (1, 60, 30), (7, 0, 4), (0, 5, 2), (5, 5, 10)):
+        drawn = Counter(sharding.hypergeometric(rng, good, bad, n) for _ in range(20_000))
+        for k in range(n + 1):
+            chance = comb(good, k) * comb(bad, n - k) / comb(good + bad, n)
+            assert abs(drawn[k] / 20_000 - chance) < 0.02 and (chance or not drawn[k])
+    good, bad, n = 4 * 10**10, 6 * 10**10, 10**7
+    drawn = np.array([sharding.hypergeometric(rng, good, bad, n) for _ in range(500)])
+    spread = (n * 0.4 * 0.6) ** 0.5
+    assert abs(drawn.mean() - 0.4 * n) < spread / 4 and 0.85 < drawn.std() / spread < 1.15
+    matrix = sharding.communication_matrix([10**9, 0, 3 * 10**9 + 1], 3, 1)
+    assert (matrix.sum(1) == [10**9, 0, 3 * 10**9 + 1]).all() and matrix.sum(0).max() - matrix.sum(0).min() == 1
 
 
 def test_archives_return_every_page(spark, tmp, monkeypatch):
