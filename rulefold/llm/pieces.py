@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
 
@@ -30,11 +31,57 @@ MARK = "▁"
 PAIRS = 131_072
 
 
+def message_fields(message: bytes) -> dict[int, list]:
+    """The fields of a protocol buffer message by number, each with its values in order."""
+    found, at = defaultdict(list), 0
+
+    def number() -> int:
+        nonlocal at
+        value = shift = 0
+        while True:
+            value, shift, more, at = value | (message[at] & 127) << shift, shift + 7, message[at] > 127, at + 1
+            if not more:
+                return value
+
+    while at < len(message):
+        key = number()
+        if key & 7 == 0:
+            found[key >> 3].append(number())
+        else:
+            size = {1: 8, 5: 4}.get(key & 7) or number()
+            found[key >> 3].append(message[at : at + size])
+            at += size
+    return found
+
+
+def refuse_unsupported(model: SentencePieceProcessor) -> None:
+    """Raise ValueError unless merging ranked pairs of the text as it stands gives the model's ids.
+
+    Field numbers and defaults are those of SentencePiece's model file format.
+    """
+    parts = message_fields(model.serialized_model_proto())
+    trainer, normalizer = (message_fields(b"".join(parts[i])) for i in (2, 3))
+    last = lambda fields, i, default: fields[i][-1] if fields[i] else default
+    faults = {
+        "it is not a byte-pair model": last(trainer, 3, 1) != 2,
+        "it has no byte fallback": not last(trainer, 35, 0),
+        "it marks spaces after words": last(trainer, 24, 0),
+        "it rewrites characters": last(normalizer, 2, b""),
+        "it adds no space in front": not last(normalizer, 3, 1),
+        "it removes repeated spaces": last(normalizer, 4, 1),
+        "it does not mark spaces": not last(normalizer, 5, 1),
+        "it has pieces that are never split": any(last(message_fields(piece), 3, 1) == 4 for piece in parts[1]),
+    }
+    if found := [fault for fault, holds in faults.items() if holds]:
+        raise ValueError(f"unsupported SentencePiece model: {', '.join(found)}")
+
+
 class Transducer:
     """A compiled byte-pair SentencePiece model with byte fallback and the identity normaliser."""
 
     def __init__(self, model_file: str):
         model = SentencePieceProcessor(model_file=model_file)
+        refuse_unsupported(model)
         size = model.get_piece_size()
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i))]
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in range(size) if model.is_byte(i)}
@@ -159,6 +206,7 @@ def encode_pieces(documents: DataFrame, model_file: str, keep: list[str]) -> Dat
     ``round_trip`` tells whether decoding the ids gives the text again. The ids equal those of the SentencePiece library for the same byte-pair model; no
     begin or end ids are added. NULL and empty texts have no ids. Repeated rows are encoded
     alike, and an empty table gives an empty result. All executors must have the model file.
+    A model of another kind, or one that rewrites texts, is refused.
     """
     rows = with_text(documents, keep)
     return rows.mapInArrow(_encoder(model_file), rows.select("document", F.expr("cast(array() as array<int>)").alias("ids"), F.lit(True).alias("round_trip")).schema)

@@ -9,6 +9,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -188,3 +189,14 @@ def test_pieces_equal_the_library(spark, documents, tokenizer_dir):
         text = r.document.text or ""
         assert r["ids"] == library.encode(text)
         assert r.back == text.replace("▁", " ") and r.round_trip == ("▁" not in text)
+
+
+def test_models_of_another_kind_are_refused(tokenizer_dir, tmp):
+    """Later fields of a message replace earlier ones, so settings appended to the file change it."""
+    with open(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    for setting, fault in ((b"\x12\x02\x18\x01", "not a byte-pair model"), (b"\x1a\x02\x20\x01", "removes repeated spaces")):
+        with open(f"{tmp}/other.model", "wb") as file:
+            file.write(model + setting)
+        with pytest.raises(ValueError, match=fault):
+            pieces.Transducer(f"{tmp}/other.model")
