@@ -23,6 +23,9 @@ from rulefold.session import work_dir
 
 #: Text that makes up one shard; a longer document has its own.
 SHARD_BYTES = 4 * 1024 * 1024
+#: Parquet is written and read by row groups and looks at their size every 100 rows; a row here is a
+#: whole shard, so each is looked at, and memory holds a few shards however many a file has.
+SHARD_FILE_OPTIONS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
 
 CODED = "shard long, bucket int, word_ids array<int>, first_new int, new_words array<string>"
 CODED_NAMES = ["shard", "bucket", "word_ids", "first_new", "new_words"]
@@ -114,7 +117,9 @@ def _renumbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.lexsort((words, np.repeat(np.arange(len(starts) - 1), np.diff(starts))))
             bounds = pa.array([0, len(order)], pa.int32())
             word, count = (pa.ListArray.from_arrays(bounds, pa.array(x[order])) for x in (words, counts))
-            yield pa.RecordBatch.from_arrays([one["shard"], one["documents"], one["starts"], word, count], ["shard", "documents", "starts", "words", "counts"])
+            total = pa.array(np.diff(np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))[starts]))
+            totals = pa.ListArray.from_arrays(pa.array([0, len(total)], pa.int32()), total)
+            yield pa.RecordBatch.from_arrays([one["shard"], one["documents"], one["starts"], word, count, totals], ["shard", "documents", "starts", "words", "counts", "totals"])
 
 
 def term_matrix(documents: DataFrame, keep: list[str], shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, DataFrame]:
@@ -123,7 +128,8 @@ def term_matrix(documents: DataFrame, keep: list[str], shard_bytes: int = SHARD_
     Each row of the matrix is a shard in compressed sparse rows: ``documents``, an array of
     structs of the columns named in ``keep``; ``starts``, where each document's entries
     begin, with the end of the last; ``words`` and ``counts``, the word ids of each
-    document, ascending, and how often it holds them. Ids are unique but leave gaps.
+    document, ascending, and how often it holds them; ``totals``, the sum of each document's
+    counts. Ids are unique but leave gaps.
 
     Words are runs of characters other than ASCII white space, case kept. A NULL or empty
     text is a document without entries; repeated rows are documents of their own. An empty
@@ -136,7 +142,7 @@ def term_matrix(documents: DataFrame, keep: list[str], shard_bytes: int = SHARD_
     shard, arrays = StructType.fromDDL("shard long"), StructType.fromDDL("starts array<int>, codes array<int>, counts array<int>, words array<array<string>>")
     path = work_dir(spark, "term_matrix")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts.mapInArrow(_shards(shard_bytes, buckets), StructType([*shard, rows, *arrays])).write.parquet(path)
+    texts.mapInArrow(_shards(shard_bytes, buckets), StructType([*shard, rows, *arrays])).write.options(**SHARD_FILE_OPTIONS).parquet(path)
     shards = spark.read.parquet(path)
 
     held = shards.select("shard", F.posexplode("words").alias("bucket", "words")).where(F.size("words") > 0)
@@ -144,21 +150,13 @@ def term_matrix(documents: DataFrame, keep: list[str], shard_bytes: int = SHARD_
     new = coded.select("bucket", "first_new", F.posexplode("new_words").alias("place", "word"))
     dictionary = new.select("word", (F.shiftleft(F.col("bucket").cast("long"), 32) + F.col("first_new") + F.col("place")).alias("word_id"))
     lists = coded.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("bucket", "word_ids"))).alias("coded"))
-    entries = StructType.fromDDL("starts array<int>, words array<long>, counts array<int>")
+    entries = StructType.fromDDL("starts array<int>, words array<long>, counts array<int>, totals array<long>")
     matrix = shards.drop("words").join(lists, "shard", "left").mapInArrow(_renumbered, StructType([*shard, rows, *entries]))
     return matrix, dictionary
 
 
-def _row_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(len(batch)):
-            one = batch.slice(i, 1)
-            starts, counts = one["starts"].flatten().to_numpy(), one["counts"].flatten().to_numpy()
-            total = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))[starts]
-            yield pa.RecordBatch.from_arrays([one["documents"].flatten(), pa.array(np.diff(total)), pa.array(np.diff(starts).astype(np.int64))], ["document", "n_words", "n_distinct"])
-
-
 def word_totals(matrix: DataFrame) -> DataFrame:
     """For each ``document`` of a matrix its row sum ``n_words`` and its number of entries ``n_distinct``."""
-    document = StructField("document", matrix.schema["documents"].dataType.elementType)
-    return matrix.mapInArrow(_row_totals, StructType([document, *StructType.fromDDL("n_words long, n_distinct long")]))
+    each = matrix.select(F.posexplode("documents").alias("row", "document"), "starts", "totals")
+    distinct = F.get("starts", F.col("row") + 1) - F.get("starts", F.col("row"))
+    return each.select("document", F.get("totals", F.col("row")).alias("n_words"), distinct.cast("long").alias("n_distinct"))

@@ -6,6 +6,8 @@ import re
 from collections import Counter
 
 import duckdb
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from rulefold.llm.filter_audit import DOCUMENT_FILTER_AUDIT_SQL, document_filter_audit
 from rulefold.llm.term_matrix import term_matrix
@@ -25,6 +27,15 @@ def test_matrix_holds_each_documents_word_counts(spark, documents):
     assert len(shards) > 5
 
 
+def test_a_file_of_many_shards_is_written_and_read_in_small_parts(spark):
+    rows = spark.range(0, 24, 1, 1).select("id", F.expr("array_join(transform(sequence(1, 16000), i -> sha2(concat(id, ' ', i), 256)), ' ')").alias("text"))
+    matrix, _ = term_matrix(rows, ["id"])
+    files = [pq.read_metadata(f.removeprefix("file:")) for f in matrix.inputFiles()]
+    sizes = [f.row_group(i).total_byte_size for f in files for i in range(f.num_row_groups)]
+    assert len(files) == 1 and len(sizes) > 1
+    assert max(sizes) < 32 * 1024 * 1024
+
+
 def test_audit_equals_its_sql(spark, documents, tmp):
     # The SQL has no rule for rows without an id, so they are tested apart.
     documents.write.parquet(f"{tmp}/documents.parquet")
