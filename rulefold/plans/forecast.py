@@ -7,8 +7,9 @@ sample; the 5th, 50th and 95th percentiles of the samples per target and horizon
 are the model. A forecast ``h`` days after a region's last training value is
 ``max(0, max(last, 1) * ratio_q(h))``, so the three quantiles never cross.
 
-Everything is equi-joins and mergeable aggregates: the horizon pairs are an
-explode-and-join on (region, day), the ratio quantiles are ``percentile_approx``
+Everything is windows, equi-joins and mergeable aggregates: a window over each region's
+days pairs every day with those a horizon later, so a row crosses the network once,
+however many horizons there are. The ratio quantiles are ``percentile_approx``
 sketches merged across tasks, and the model table (targets x horizons) is tiny.
 """
 
@@ -16,12 +17,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulefold.operators.joins import null_safe_join
 from rulefold.operators.merge import latest_per_key
-from rulefold.session import broadcast_if_bounded, reliable_checkpoint
+from rulefold.session import broadcast_if_bounded, reliable_checkpoint, stored_columns
 from rulefold.sources.tables import CASE_REPORTS, read_table
 
 REGION = ["Country_Region", "Province_State", "County", "target_key"]
@@ -44,12 +45,10 @@ def with_day(df: DataFrame, cutoff: datetime) -> DataFrame:
 def ratio_model(train: DataFrame, horizons: list[int]) -> DataFrame:
     """Percentiles of ``y[o+h] / max(y[o], 1)`` per target and horizon, from every training day."""
     known = train.where(F.col("TargetValue").isNotNull()).select(*REGION, "day", F.col("TargetValue").alias("y"))
-    origins = known.select(
-        *REGION, F.col("day").alias("o"), F.col("y").alias("y0"),
-        F.explode(F.array(*map(F.lit, horizons))).alias("h"),
-    ).withColumn("day", F.col("o") + F.col("h"))
-    pairs = null_safe_join(origins, known.select(*REGION, "day", F.col("y").alias("y1")), REGION + ["day"])
-    ratios = pairs.select("target_key", "h", (F.col("y1") / F.greatest(F.col("y0"), F.lit(1.0))).alias("r"))
+    ahead = Window.partitionBy(*REGION).orderBy("day").rangeBetween(min(horizons), max(horizons))
+    origins = known.select("target_key", F.col("day").alias("o"), F.greatest("y", F.lit(1.0)).alias("y0"), F.collect_list(F.struct("day", "y")).over(ahead).alias("later"))
+    pairs = origins.select("target_key", "o", "y0", F.inline("later").alias("day", "y1"))
+    ratios = pairs.select("target_key", (F.col("day") - F.col("o")).alias("h"), (F.col("y1") / F.col("y0")).alias("r")).where(F.col("h").isin(horizons))
     return ratios.groupBy("target_key", "h").agg(F.percentile_approx("r", LEVELS, 10_000).alias("ratios"))
 
 
@@ -58,17 +57,17 @@ def forecast(cases: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     # The deduplicated rows feed the model, the last values and the rows to score:
     # written once, they are not deduplicated three times.
     needed = cases.select("Id", "Country_Region", "Province_State", "County", "Date", "Target", "TargetValue")
-    rows = reliable_checkpoint(with_day(deduplicated(needed), cutoff))
+    rows = stored_columns(with_day(deduplicated(needed), cutoff).select("Id", *REGION, "day", "TargetValue"))
     train, test = rows.where(F.col("day") < 0), rows.where(F.col("day") >= 0)
     last = latest_per_key(
         train.where(F.col("TargetValue").isNotNull()).select(*REGION, "day", F.col("TargetValue").alias("last")),
         REGION, ["day"],
     ).withColumnRenamed("day", "last_day")
     joined = null_safe_join(test.select("Id", *REGION, "day"), last, REGION, how="left")
-    joined = reliable_checkpoint(
-        joined.withColumn("h", F.col("day") - F.coalesce("last_day", F.lit(-1)))
-        .withColumn("level", F.greatest(F.coalesce(F.col("last"), F.lit(0.0)), F.lit(1.0)))
-    )
+    joined = stored_columns(joined.select(
+        "Id", "target_key", (F.col("day") - F.coalesce("last_day", F.lit(-1))).alias("h"),
+        F.greatest(F.coalesce(F.col("last"), F.lit(0.0)), F.lit(1.0)).alias("level"),
+    ))
     # Days between reports: a few dozen different numbers, whatever the number of regions.
     horizons = sorted(r["h"] for r in joined.select("h").distinct().collect())
     if not horizons:

@@ -6,11 +6,14 @@ The plans are read with adaptive execution off, so the static plan is what is ch
 from __future__ import annotations
 
 import os
+from itertools import product
+from math import ceil
 
 import pytest
 
 from rulefold.operators.analytics import dense_rank_within, word_count
 from rulefold.plans import cases, loads, people, topics, traffic
+from rulefold.plans.forecast import LEVELS, ratio_model
 from rulefold.sources.lines import line_index, scan_lines
 
 
@@ -157,3 +160,21 @@ def test_results_do_not_depend_on_partitioning(spark, root, query):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_forecast_ratios_pair_days_without_shuffling_each_horizon(spark, static_plans):
+    # Case values made up for the test; NULL provinces are one region, and a day may have two reports.
+    days = {("A", None): {-9: [2.0], -8: [4.0], -6: [0.0], -5: [3.0, 5.0], -1: [8.0]}, ("A", "P"): {-7: [1.0], -2: [6.0], -1: [None]}}
+    rows = [(c, p, None, "cases", d, y) for (c, p), series in days.items() for d, ys in series.items() for y in ys]
+    train = spark.createDataFrame(rows, "Country_Region string, Province_State string, County string, target_key string, day int, TargetValue double")
+    horizons, want = [1, 3, 5], {}
+    for series in days.values():
+        for (o, first), (d, later) in product(series.items(), repeat=2):
+            if d - o in horizons:
+                want.setdefault(d - o, []).extend(b / max(a, 1.0) for a, b in product(first, later) if None not in (a, b))
+    model = ratio_model(train, horizons)
+    got = {r.h: r.ratios for r in model.collect()}
+    assert got == {h: [sorted(v)[ceil(q * len(v)) - 1] for q in LEVELS] for h, v in want.items() if v}
+    # The pairs are made above the window: no row is multiplied before it is shuffled.
+    above, _, below = plan(model).partition("Window [")
+    assert "Generate" in above and "Exchange" in below and "Generate" not in below
