@@ -1,9 +1,10 @@
 """Merge part files into one named file, keeping one header, under the usual save modes.
 
 Parts are read as numbered lines (:mod:`rulefold.sources.lines`), ordered by path
-and line with a parallel range sort, and written by one final task, which is what
-a single output file requires. The result is written to a staging folder first and
-renamed into place, so a failed merge leaves the target as it was.
+and line with a parallel range sort, written in that order by many tasks, and joined
+(:mod:`rulefold.sources.parts`); one task writes them only where the store cannot join
+files. The result is written to a staging folder first and renamed into place, so a
+failed merge leaves the target as it was.
 
 Source folders are never deleted here: the caller removes its input once the merge
 has returned.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from rulefold.session import reliable_checkpoint
 from rulefold.sources import fs
 from rulefold.sources.lines import line_index, read_single_file_lines, scan_lines, split_offsets
+from rulefold.sources.parts import can_join, join_parts
 
 SAVE_MODES = ("error", "errorifexists", "ignore", "overwrite", "append")
 
@@ -77,10 +79,17 @@ def compact_files(
         ordered = old.select(F.lit(0).alias("__src"), F.lit("").alias("file_path"), "line_no", "line").unionByName(ordered)
     parent = target.rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex}"
-    # One partition sorted in place: the order of the file does not depend on how
-    # partitions of a global sort would be grouped into the single writing task.
-    ordered.repartition(1).sortWithinPartitions("__src", "file_path", "line_no").select("line").write.text(staging)
+    order = ("__src", "file_path", "line_no")
+    joins = can_join(spark, target)
+    # Without a join of parts, one partition is sorted in place: the order of the file must not
+    # depend on how partitions of a global sort would be grouped into the single writing task.
+    ordered = ordered.sort(*order) if joins else ordered.repartition(1).sortWithinPartitions(*order)
+    ordered.select("line").write.text(staging)
     parts = fs.data_files(spark, staging, ".txt")
+    if joins:
+        # Part files are named by partition, so their names follow the order of the lines.
+        join_parts(spark, parts, f"{staging}/merged.txt")
+        parts = [f"{staging}/merged.txt"]
     if len(parts) > 1:
         raise OSError(f"expected one merged part, found {len(parts)}")
     if not parts:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rulefold.session import broadcast_if_bounded, reliable_checkpoint
+from rulefold.session import broadcast_if_bounded, reliable_checkpoint, stored_columns
 from rulefold.sources.csv import CORRUPT_COLUMN
 from rulefold.sources.lines import scan_lines
 
@@ -27,7 +27,7 @@ def quoted_records(spark: SparkSession, root: str) -> DataFrame:
     A quote that is never closed makes the rest of its file no record.
     """
     scan = scan_lines(spark, root, keep_returns=True)
-    scan = reliable_checkpoint(scan.withColumn("__odd", (F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))) % 2))
+    scan = stored_columns(scan.withColumn("__odd", (F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))) % 2))
     splits = reliable_checkpoint(scan.groupBy("file_path", "__block").agg(F.sum("__odd").alias("__turns"), F.min("__id").alias("__min")))
     earlier = Window.partitionBy("file_path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("file_path")

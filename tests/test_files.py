@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rulefold.plans import files as jobs
+from rulefold.sources import compact, fs, parts, sinks
 from rulefold.sources.compact import TargetExistsError, compact_files
 from rulefold.sources.lines import line_index, read_single_file_lines, scan_lines, skip_header_footer
-from rulefold.sources.tables import LANDED_FILES
+from rulefold.sources.tables import LANDED_FILES, schema
 
 
 def body_lines(body: str) -> list[str]:
@@ -33,6 +34,13 @@ def write_files(root: str, files: dict[str, str]) -> None:
             fh.write(body.encode("utf-8"))
 
 
+def parts_joined(monkeypatch, module) -> list[int]:
+    """How many part files each later join in ``module`` puts together."""
+    counts, join = [], module.join_parts
+    monkeypatch.setattr(module, "join_parts", lambda spark, names, target: counts.append(len(names)) or join(spark, names, target))
+    return counts
+
+
 @contextmanager
 def tiny_splits(spark, size: int):
     keys = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
@@ -230,6 +238,61 @@ def test_compact_files_and_modes(spark, tmp):
     assert [n for n in os.listdir(os.path.dirname(target)) if not n.startswith(".")] == ["merged.csv"]
 
 
+def test_joined_files_keep_the_order_of_their_parts(spark, tmp, monkeypatch):
+    monkeypatch.setattr(parts, "SLICE_BYTES", 1000)
+    write_files(tmp, {"a": "x" * 2500 + "\n", "b": "", "c": "é" * 600, "d": "\n"})
+    names, whole = [os.path.join(tmp, n) for n in "abcd"], "x" * 2500 + "\n" + "é" * 600 + "\n"
+    assert [s[3] for s in parts.slices([2501, 0, 1200, 1], 1000)] == [1000, 1000, 501, 1000, 200, 1]
+    parts.join_parts(spark, names, os.path.join(tmp, "joined"))
+    assert open(os.path.join(tmp, "joined"), encoding="utf-8").read() == whole
+    # Without checksums, Hadoop's local file system joins files itself, as HDFS does.
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    conf.set("fs.file.impl.disable.cache", "true")
+    monkeypatch.setattr(fs, "is_local", lambda *_: False)
+    try:
+        assert parts.can_join(spark, tmp)
+        parts.join_parts(spark, names, os.path.join(tmp, "by_store"))
+    finally:
+        conf.unset("fs.file.impl")
+        conf.unset("fs.file.impl.disable.cache")
+    assert open(os.path.join(tmp, "by_store"), encoding="utf-8").read() == whole
+
+
+def test_many_tasks_write_a_merged_file(spark, tmp, monkeypatch):
+    write_files(tmp, {f"p/part-{i}.csv": "h\n" + "".join(f"{i} {j}\n" for j in range(3000)) for i in range(3)})
+    target = os.path.join(tmp, "merged.csv")
+    joined, whole = parts_joined(monkeypatch, compact), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(whole, "false")
+    try:
+        compact_files(spark, os.path.join(tmp, "p"), target, mode="overwrite")
+    finally:
+        spark.conf.unset(whole)
+    want = ["h", *(f"{i} {j}" for i in range(3) for j in range(3000))]
+    assert [r.line for r in read_single_file_lines(spark, target).orderBy("line_no").collect()] == want
+    assert joined[0] > 1
+    # A file that Hadoop wrote has checksums beside it, which must not meet other content.
+    spark.range(9).coalesce(1).write.csv(os.path.join(tmp, "old"))
+    fs.replace(spark, fs.data_files(spark, os.path.join(tmp, "old"), ".csv")[0], target)
+    compact_files(spark, os.path.join(tmp, "p"), target, mode="overwrite")
+    assert read_single_file_lines(spark, target).count() == len(want)
+
+
+@pytest.mark.parametrize("text", ["'a, \"b'", "'a\n\n\"b\r\n'"])
+def test_many_tasks_write_and_read_a_single_csv(spark, tmp, monkeypatch, text):
+    df = spark.range(0, 4000, 1, 4).select("id", F.when(F.col("id") % 7 == 0, text).otherwise(" x").alias("t"))
+    joined = parts_joined(monkeypatch, sinks)
+    for rows in (df.limit(5), df):
+        path = sinks.write_single_csv(rows, os.path.join(tmp, "out"), **sinks.ROUND_TRIP_OPTIONS)
+    assert joined[-1] == 5
+    assert fs.data_files(spark, os.path.join(tmp, "out")) == [path]
+    assert os.listdir(tmp) == ["out"]
+    with tiny_splits(spark, 4096):
+        back = sinks.read_csv_round_trip(spark, path, schema("id BIGINT, t STRING"))
+        assert back.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
 def test_line_index_reads_gzip_files_whole(spark, tmp):
     import gzip
 
