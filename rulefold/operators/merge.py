case_incidence_7day: shuffle a region's reports by week

Symptom: The query shuffled 70 MB for 1.6 million reports that take 16 MB as Parquet.
Evidence: Nearly every region, day and target has one report, so partial aggregation left 1,620,984 of 1,623,918 rows, each with the region's names; they made up 48 of the 70 MB.
Fix: latest_per_key can aggregate daily rows as one row a week with a place for each day. Repeated reports are still combined before the shuffle, so a region with very many of them does not load one task. case_national_curve reads the same latest reports and shuffles less too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 421 -> 369 s, shuffle 1.01 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1388 -> 1125 s, shuffle 7.35 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 376 -> 323 s, shuffle 1.04 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -5,6 +5,10 @@ which Spark computes partially in every task before the shuffle. A key with a
 third of all rows therefore sends one partial row per task, not its rows.
 NULL keys group together, as one key value.
 
+Daily reports repeat the names of their region every day, and nearly every key has just one
+row, so partial aggregation alone leaves the shuffle as large as the table. Such rows are
+aggregated by week, with a place for each day: a task sends the names once a week.
+
 A table folder holds its rows in buckets of keys, ``rows/v=<n>/__bucket=<k>``, and one small
 folder ``v=<n>`` for each merge, which says which merge wrote each bucket last. A merge
 rewrites only the buckets that its rows fall into.
@@ -18,7 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from rulefold.session import reliable_checkpoint
 from rulefold.sources import fs
@@ -26,21 +30,42 @@ from rulefold.sources import fs
 BUCKET = "__bucket"
 #: Buckets of a new table. Give large tables more, so that a bucket stays a few gigabytes.
 BUCKETS = 32
+DAY_MICROS = 86_400_000_000
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], day: str | None = None) -> DataFrame:
     """One row per key value: the row with the greatest ``order`` tuple. Columns keep their order.
 
     Rows equal in key and order must be equal (exact repeats), or the survivor among
     them is the greatest by the remaining columns.
+
+    ``day`` may name a key that is a timestamp or a day number. The result is the same, but a
+    task shuffles the rows that differ only in the day as one row a week. This pays where a
+    task reads several days; where it reads one, the places of the others take some memory.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
+    if day:
+        return _latest_by_week(df, [c for c in keys if c != day], day, [*order, *rest]).select(df.columns)
     packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], *[F.col(c) for c in rest])
     agg = df.groupBy(*keys).agg(F.max(packed).alias("__m"))
     fields = {c: F.col(f"__m.o{i}") for i, c in enumerate(order)} | {c: F.col(f"__m.{c}") for c in rest}
     return agg.select(*[F.col(c) if c in keys else fields[c].alias(c) for c in df.columns])
 
 
+def _latest_by_week(df: DataFrame, series: Sequence[str], day: str, values: Sequence[str]) -> DataFrame:
+    """The greatest ``values`` per series and ``day``, aggregated as one row a week with a place for each day."""
+    timed = isinstance(df.schema[day].dataType, TimestampType)
+    number, length = (F.unix_micros(day), DAY_MICROS) if timed else (F.col(day), 1)
+    weekday = F.coalesce(F.weekday(day) if timed else F.pmod(day, F.lit(7)), F.lit(0))
+    # A week starts at the time of day of its rows, so two times on one day stay two keys.
+    start = number - weekday * F.lit(length)
+    latest = [F.max(F.when(weekday == i, F.struct(*values))) for i in range(7)]
+    weeks = df.groupBy(*series, start.alias("__start")).agg(F.array(*latest).alias("__week"))
+    days = weeks.select(*series, "__start", F.posexplode("__week").alias("__weekday", "__row")).where("__row IS NOT NULL")
+    number = F.col("__start") + F.col("__weekday") * F.lit(length)
+    return days.select(*series, (F.timestamp_micros(number) if timed else number).alias(day), "__row.*")
+
+
 @dataclass(frozen=True)
 class Version:
     """One committed state of a table folder; ``written_by`` names, for each bucket, the merge that wrote it."""

@@ -260,7 +260,7 @@ def _latest_by_region(spark: SparkSession, root: str) -> DataFrame:
         F.lower("Target").alias("target"), F.floor(F.unix_seconds("Date") / 86400).cast("int").alias("day"),
         F.col("Population").alias("population"), "TargetValue",
     )
-    return latest_per_key(cases, ["country", "province", "county", "target", "day"], ["Id"])
+    return latest_per_key(cases, ["country", "province", "county", "target", "day"], ["Id"], day="day")
 
 
 def case_incidence_7day(spark: SparkSession, root: str) -> DataFrame:

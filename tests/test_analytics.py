@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import statistics
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -61,6 +62,26 @@ def test_approx_distinct_within_five_percent(spark):
     assert abs(est - 7001) / 7001 < 0.05
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_latest_per_day_equals_latest_per_key(spark, zone):
+    # Reports made up for the test: gaps, two times on one day, days before 1970, NULL in every key and value,
+    # corrections, copies, and two rows of one id that differ. Clocks in New York change on day 18330 (2020-03-08).
+    names, days = [("A", "P"), ("A", None), (None, None)], [None, -8, -1, 0, 6, 7, 18329, 18330, 18331]
+    rows = [(i % 40 or None, r, p, d, h, None if i % 5 == 0 else i * 1.5) for i, ((r, p), d, h, _) in enumerate(product(names, days, [0, 7, 30], range(2)))]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        reports = spark.createDataFrame(rows + rows[::7], "id long, region string, part string, day int, hour int, value double").repartition(5)
+        reports = reports.withColumn("time", F.timestamp_seconds(F.col("day") * 86400 + F.col("hour") * 3600))
+        for day, df in (("day", reports.drop("time", "hour")), ("time", reports.drop("day", "hour")), ("day", reports.drop("time", "hour").limit(0))):
+            keys = ["region", day, "part"]
+            got, want = latest_per_key(df, keys, ["id"], day=day), latest_per_key(df, keys, ["id"])
+            assert got.dtypes == want.dtypes == df.dtypes
+            assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
 def test_latest_per_key_and_upsert_laws(spark, tmp):
     cols = "k string, ts long, src string, v string"
     a = spark.createDataFrame([("x", 1, "f1", "old"), ("x", 2, "f1", "new"), (None, 1, "f1", "n1"), ("y", 5, "f2", "y5")], cols)

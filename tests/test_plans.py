@@ -10,6 +10,7 @@ from itertools import product
 from math import ceil
 
 import pytest
+from pyspark.sql import functions as F
 
 from rulefold.operators.analytics import dense_rank_within, word_count
 from rulefold.plans import cases, loads, people, topics, traffic
@@ -119,6 +120,32 @@ def test_latest_per_key_combines_before_the_shuffle(spark, static_plans):
     assert got[0] == (299, "v299") and got[10] == (10, "v10")
 
 
+def first_shuffle_rows(df) -> int:
+    """Rows written to the shuffle nearest to the scan, after running the query."""
+    df.collect()
+    node, found = df._jdf.queryExecution().executedPlan(), None
+    while node.children().size():
+        if node.nodeName() == "Exchange":
+            found = node.metrics().apply("shuffleRecordsWritten").value()
+        node = node.children().head()
+    return found
+
+
+@pytest.fixture(scope="module")
+def four_weeks(spark, tmp_path_factory):
+    """Made-up reports of two regions on 28 days, one value a day, in one file."""
+    folder = str(tmp_path_factory.mktemp("reports"))
+    rows = [(2 * d + r, f"county {r}", "P", "A", 1000, 1.0, 1_580_000_000 // 86400 * 86400 + d * 86400, "cases", 1.0) for d in range(28) for r in range(2)]
+    df = spark.createDataFrame(rows, "Id long, County string, Province_State string, Country_Region string, Population int, Weight double, Date long, Target string, TargetValue double")
+    df.withColumn("Date", F.timestamp_seconds("Date")).coalesce(1).write.parquet(f"{folder}/case_reports.parquet")
+    return folder
+
+
+def test_incidence_shuffles_a_region_once_a_week(spark, four_weeks, static_plans):
+    df = cases.case_incidence_7day(spark, four_weeks)
+    assert first_shuffle_rows(df) <= 2 * 5
+    assert df.count() == 2 * 28 and df.agg(F.max("new_7d")).first()[0] == 7.0
+
 
 def test_ingest_lag_combines_before_each_shuffle(spark, root, static_plans):
     p = plan(traffic.traffic_ingest_lag(spark, root))
