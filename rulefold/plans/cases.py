case_reports_latest: shuffle a region's reports by week

Symptom: The query shuffled 55 MB for 1.6 million reports that take 16 MB as Parquet.
Evidence: Nearly every key has one report, so partial aggregation left 1,620,984 of 1,623,918 rows, and each carried the names, population and weight of its region.
Fix: Aggregate the reports of a region and target as one row a week before the shuffle, with a place for each day. Dates are still compared with their time of day, and repeated reports are still combined before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 292 -> 307 s, shuffle 0.88 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 1015 -> 831 s, shuffle 5.23 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 298 -> 298 s, shuffle 0.88 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -78,7 +78,7 @@ FROM case_reports GROUP BY 1, 2
 
 def latest_reports(cases: DataFrame) -> DataFrame:
     """The report with the greatest Id per natural key (NULL key parts compare equal)."""
-    return latest_per_key(cases, NATURAL_KEY, ["Id"])
+    return latest_per_key(cases, NATURAL_KEY, ["Id"], day="Date")
 
 
 def case_reports_latest(spark: SparkSession, root: str) -> DataFrame:

@@ -147,6 +147,12 @@ def test_incidence_shuffles_a_region_once_a_week(spark, four_weeks, static_plans
     assert df.count() == 2 * 28 and df.agg(F.max("new_7d")).first()[0] == 7.0
 
 
+def test_latest_reports_shuffle_a_region_once_a_week(spark, four_weeks, static_plans):
+    df = cases.case_reports_latest(spark, four_weeks)
+    assert first_shuffle_rows(df) <= 2 * 5
+    assert sorted(df.collect()) == sorted(spark.read.parquet(f"{four_weeks}/case_reports.parquet").collect())
+
+
 def test_ingest_lag_combines_before_each_shuffle(spark, root, static_plans):
     p = plan(traffic.traffic_ingest_lag(spark, root))
     assert p.count("Exchange hashpartitioning") == 2
