@@ -147,6 +147,12 @@ def test_incidence_shuffles_a_region_once_a_week(spark, four_weeks, static_plans
     assert df.count() == 2 * 28 and df.agg(F.max("new_7d")).first()[0] == 7.0
 
 
+def test_national_curve_shuffles_a_region_once_a_week(spark, four_weeks, static_plans):
+    df = cases.case_national_curve(spark, four_weeks)
+    assert first_shuffle_rows(df) <= 2 * 5
+    assert sorted((r.new_value, r.total) for r in df.collect()) == [(2.0, 2.0 * n) for n in range(1, 29)]
+
+
 def test_latest_reports_shuffle_a_region_once_a_week(spark, four_weeks, static_plans):
     df = cases.case_reports_latest(spark, four_weeks)
     assert first_shuffle_rows(df) <= 2 * 5
