case_reports_latest: work out the weekday once per report

Symptom: Over 16.2 million reports the aggregation by week spilled 286 MB, where the aggregation by key had spilled 250 MB.
Evidence: The sort before the shuffle held both the week's start and the full date, and the weekday was worked out from the date for each of the seven places.
Fix: Select the week's start and the weekday first, so that the date isn't sorted along.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 292 -> 307 s, shuffle 0.88 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 1015 -> 831 s, shuffle 5.23 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 298 -> 298 s, shuffle 0.88 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -59,8 +59,9 @@ def _latest_by_week(df: DataFrame, series: Sequence[str], day: str, values: Sequ
     weekday = F.coalesce(F.weekday(day) if timed else F.pmod(day, F.lit(7)), F.lit(0))
     # A week starts at the time of day of its rows, so two times on one day stay two keys.
     start = number - weekday * F.lit(length)
-    latest = [F.max(F.when(weekday == i, F.struct(*values))) for i in range(7)]
-    weeks = df.groupBy(*series, start.alias("__start")).agg(F.array(*latest).alias("__week"))
+    placed = df.select(*series, *values, start.alias("__start"), weekday.alias("__weekday"))
+    latest = [F.max(F.when(F.col("__weekday") == i, F.struct(*values))) for i in range(7)]
+    weeks = placed.groupBy(*series, "__start").agg(F.array(*latest).alias("__week"))
     days = weeks.select(*series, "__start", F.posexplode("__week").alias("__weekday", "__row")).where("__row IS NOT NULL")
     number = F.col("__start") + F.col("__weekday") * F.lit(length)
     return days.select(*series, (F.timestamp_micros(number) if timed else number).alias(day), "__row.*")
